@@ -27,9 +27,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def absolute(self) -> str:
-        return self._files.makeQualified(self._path).toString()
-
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringledger.days import RUN_AFTER_HOURS
 
-# Earlier than every time, so that integer division always rounds down.
+# Earlier than every time, so that integer division always takes the floor.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"

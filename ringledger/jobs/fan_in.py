@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.expressions import named, sums
-from ringledger.operators.logs import LOG_NAME, both_logs
+from ringledger.operators.logs import LOG_NAME
 from ringledger.operators.sites import active_sites
-from ringledger.schemas import DATE, LOG_TIMES, TABLES, extended
-from ringledger.sinks.published import SiteDayTable
+from ringledger.schemas import LOG_TIMES
 from ringledger.sources.site_folders import read_sites
+from ringledger.sources.tables import open_log, read_both_logs
 
 
-def log_table(spark: SparkSession, logs_path: str, log_name: str) -> SiteDayTable:
-    """The gathered ``call_log`` or ``agent_log``, with ``log_date``."""
-    schema = extended(TABLES[log_name], log_date=DATE)
-    return SiteDayTable(spark, f"{logs_path}/{log_name}", schema)
-
-
-def gather_logs(registry: DataFrame, sites_root: str, logs_path: str) -> None:
-    """Copy every row in the active sites' folders, unchanged and stamped with its site.
+def gather_logs(registry: DataFrame, sites_root: str, data_dir: str) -> None:
+    """Copy every row in the active sites' folders to ``data_dir``, stamped with its site.
 
     A site-day found in the folders replaces the stored one, so a rerun doubles nothing, and what a
     site no longer delivers stays stored. The rows are not shuffled: a file has one site and few
@@ -27,16 +21,15 @@ def gather_logs(registry: DataFrame, sites_root: str, logs_path: str) -> None:
     spark = registry.sparkSession
     sites = [site.call_center for site in active_sites(registry)]
     for log_name, time_column in LOG_TIMES.items():
-        table = log_table(spark, logs_path, log_name)
+        table = open_log(spark, data_dir, log_name)
         rows = read_sites(spark, sites_root, log_name, sites)
         table.replace_site_days(rows.withColumn("log_date", F.to_date(time_column)))
 
 
-def log_inventory(spark: SparkSession, logs_path: str) -> DataFrame:
+def log_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per log, site and day, to hold against what the sites say they sent."""
-    calls, events = (log_table(spark, logs_path, name).read().drop("log_date") for name in LOG_TIMES)
     per_status = (
-        both_logs(calls, events)
+        read_both_logs(spark, data_dir)
         .groupBy(*named(log_name=LOG_NAME), "call_center", "log_date", "status")
         .agg(
             *named(

@@ -9,7 +9,7 @@ from ringledger.operators.report import daily_report
 from ringledger.operators.sites import active_sites
 from ringledger.schemas import REPORT
 from ringledger.sinks.central import CentralTable
-from ringledger.sinks.published import SiteDayTable, days_of
+from ringledger.sinks.published import SiteDayTable
 
 
 def report_table(spark: SparkSession, path: str) -> SiteDayTable:
@@ -26,10 +26,10 @@ def backfill(
     # Ranges give every task an equal share and few folders, and split a site-day only if it is big.
     tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
     staged = table.stage(report.repartitionByRange(tasks, "log_date", "call_center", "agent_id"))
-    table.publish(staged, table.folders_of(day for day in days_of(table.folders) if day in days))
+    table.publish(staged, table.folders_of(table.days_within(days)))
 
 
-def upsert(dialer: Dialer, central: CentralTable, days: DayRange = DayRange()) -> None:
+def upsert(dialer: Dialer, central: CentralTable) -> None:
     """Merge fresh figures into the central table, with each agent under their smallest name."""
     names = agent_attribute(dialer.dialer_users, "full_name")
-    central.merge(daily_report(dialer.on(days), names))
+    central.merge(daily_report(dialer, names))

@@ -18,7 +18,7 @@ RULES = {
 }
 
 
-def judge_events(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
+def check_events(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
     """Each event once, with its ``copies`` and the rules that it breaks as ``reasons``."""
     events = conform(agent_log, AGENT_LOG, "agent log").withColumn("login", fold("agent_id"))
     directory = listed_agents(dialer_users).withColumnRenamed("agent_id", "login")
@@ -39,8 +39,8 @@ class ValidatedLog:
         self._tables = PublishedTable(spark, path, schema, partition_by=["verdict"])
 
     def refresh(self, agent_log: DataFrame, dialer_users: DataFrame) -> None:
-        judged = judge_events(agent_log, dialer_users)
-        split = judged.selectExpr("*", "IF(reasons = '', 'clean', 'quarantine') AS verdict")
+        checked = check_events(agent_log, dialer_users)
+        split = checked.selectExpr("*", "IF(reasons = '', 'clean', 'quarantine') AS verdict")
         self._tables.publish(self._tables.stage(split), self._tables.folders)
 
     def clean(self) -> DataFrame:

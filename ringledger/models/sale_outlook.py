@@ -9,16 +9,16 @@ from ringledger.functions.expressions import named
 from ringledger.operators.logs import LEAD, dated_lead_calls, distinct_calls
 from ringledger.operators.ordering import with_next
 from ringledger.operators.statuses import with_flags
-from ringledger.schemas import BIGINT, DOUBLE, TEXT, struct
 from ringledger.sources.tables import read_flags, read_table
 
-_OUTLOOK = struct(call_center=TEXT, status=TEXT, calls=BIGINT, last_calls=BIGINT, sale_chance=DOUBLE)
+_OUTLOOK = "call_center STRING, status STRING, calls BIGINT, last_calls BIGINT, sale_chance DOUBLE"
 
 
 def status_transitions(call_log: DataFrame) -> DataFrame:
     """How often, per site, a lead's ``status`` was followed by ``next_status`` or by nothing."""
     calls = dated_lead_calls(call_log).where("status IS NOT NULL")
-    once = distinct_calls(calls.withColumn("status", fold("status")), "lead_id", "call_date", "status")
+    calls = calls.withColumn("status", fold("status"))
+    once = distinct_calls(calls, "lead_id", "call_date", "status")
     return (
         with_next(once, LEAD, "call_date", "call_id", "status")
         .groupBy("call_center", "status", "next_status")

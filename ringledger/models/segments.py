@@ -5,6 +5,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import materialize
+from ringledger.frames import from_records
+from ringledger.schemas import INT, extended
 from ringledger.functions.expressions import named
 from ringledger.functions.times import is_sound_duration
 from ringledger.operators.directory import AGENT, by_agent
@@ -32,8 +34,12 @@ def agent_segments(
     """Cluster the agents of all sites into working styles, by k-means on standardized means."""
     agent_log = read_table(spark, data_dir, "agent_log")
     profiles = materialize(agent_profiles(agent_log, min_events), "profiles")
-    if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS segment")
+    styles = profiles.select(*_MEANS).distinct()
+    if len(few := styles.take(segments + 1)) <= segments:
+        # K-means needs more points than segments. Short of that, each point is its own segment.
+        records = [{**style.asDict(), "segment": n} for n, style in enumerate(sorted(few))]
+        numbered = from_records(spark, records, extended(styles.schema, segment=INT))
+        return profiles.join(numbered, list(_MEANS)).select(*profiles.columns, "segment")
     points = VectorAssembler(inputCols=list(_MEANS), outputCol="means").transform(profiles)
     scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True)
     standardized = scaler.fit(points).transform(points)

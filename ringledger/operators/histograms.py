@@ -31,7 +31,7 @@ def _value_at(keys: Sequence[str], value: str, position: str) -> str:
 
 
 def with_median(frequencies: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the median of a group's non-null values: for an even count, the mean of the middle two."""
+    """Add the median of a group's non-null values; with two middle values, it is their mean."""
     lower = _value_at(keys, value, "(_size + 1) DIV 2")
     upper = _value_at(keys, value, "_size DIV 2 + 1")
     return _with_running_count(frequencies, keys, value).selectExpr(

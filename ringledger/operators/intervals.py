@@ -7,6 +7,7 @@ cut into blocks, and rows are reduced within their block first.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringledger.functions.expressions import named, sums
 from ringledger.functions.times import time_slot
@@ -81,11 +82,11 @@ def with_open_members(
     A span is open from its start, included, to its end, excluded. Null keys form a group.
     """
     block = [*keys, "block"]
-    # Every block gets its own copy of the spans that touch it, so blocks need nothing of each other.
+    # Every block gets its own copy of the spans that touch it, so the blocks are independent.
+    touched = F.sequence(time_slot("start_at", BLOCK_SEC), time_slot("end_at", BLOCK_SEC))
     pieces = (
         spans.where("start_at < end_at")
-        .withColumns({f"{edge}_block": time_slot(edge, BLOCK_SEC) for edge in ("start_at", "end_at")})
-        .selectExpr("*", "explode(sequence(start_at_block, end_at_block)) AS block")
+        .withColumn("block", F.explode(touched))
         .groupBy(*block, member, "start_at")
         .agg(*named(end_at="max(end_at)"))
     )

@@ -35,13 +35,16 @@ def _quotient(dividend: str, divisor: str) -> str:
     return f"round(try_divide(CAST({dividend} AS DECIMAL(20)), CAST({divisor} AS DECIMAL(20))), 4)"
 
 
-def report_entries(dialer: Dialer) -> DataFrame:
+def flagged_entries(call_log: DataFrame, agent_log: DataFrame, flags: DataFrame) -> DataFrame:
     """The rows of both logs that have an agent and a day, with the flags of their status."""
-    entries = both_logs(dialer.call_log, dialer.agent_log)
-    return with_flags(
-        entries.where("agent_id IS NOT NULL AND logged_at IS NOT NULL"),
-        flags_by_status(dialer.system_statuses, dialer.campaign_statuses),
-    )
+    entries = both_logs(call_log, agent_log)
+    return with_flags(entries.where("agent_id IS NOT NULL AND logged_at IS NOT NULL"), flags)
+
+
+def report_entries(dialer: Dialer) -> DataFrame:
+    """The `flagged_entries` of a dialer, by its own status lists."""
+    flags = flags_by_status(dialer.system_statuses, dialer.campaign_statuses)
+    return flagged_entries(dialer.call_log, dialer.agent_log, flags)
 
 
 def agent_day_totals(entries: DataFrame) -> DataFrame:

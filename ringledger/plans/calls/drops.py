@@ -13,7 +13,7 @@ from ringledger.sources.tables import read_system_flags, read_table
 
 
 def rolling_drop_rate(spark: SparkSession, data_dir: str, limit_percent: int = 3) -> DataFrame:
-    """Each campaign's share of answered calls that were dropped over seven days, against a limit."""
+    """The share of each campaign's answered calls dropped over seven days, against a limit."""
     calls = read_table(spark, data_dir, "call_log").where("call_date IS NOT NULL")
     dated = calls.selectExpr("*", "to_date(call_date) AS log_date")
     once = distinct_calls(dated, "campaign_id", "log_date", "status")
@@ -40,8 +40,8 @@ def drops_with_waiting_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     # A row counts site-wide, under the null scope, and once more within its campaign.
     scopes = "explode(array_distinct(array(NULL, campaign_id))) AS scope"
     calls = read_table(spark, data_dir, "call_log").withColumn("status", fold("status"))
-    dropped = calls.where(f"{IS_DROP} AND call_date IS NOT NULL")
-    drops = distinct_calls(dropped, "call_date", "campaign_id").selectExpr(*CALL, "call_date", scopes)
+    dropped = calls.where(f"{IS_DROP} AND call_date IS NOT NULL").selectExpr("*", scopes)
+    drops = distinct_calls(dropped, "call_date", "scope")
     waits = (
         timed_work(read_table(spark, data_dir, "agent_log"))
         .withColumn("start_at", plus_seconds("event_time", "pause_sec"))

@@ -24,7 +24,9 @@ def lead_attempt_funnel(spark: SparkSession, data_dir: str, last_attempt: int =
         dated_lead_calls(read_table(spark, data_dir, "call_log")), read_flags(spark, data_dir)
     )
     calls = distinct_calls(flagged, "lead_id", "call_date", "is_human", "is_sale")
-    counts = named(calls="count(*)", human_calls="count_if(is_human)", sale_calls="count_if(is_sale)")
+    counts = named(
+        calls="count(*)", human_calls="count_if(is_human)", sale_calls="count_if(is_sale)"
+    )
     contacts_so_far = "count_if(is_human) OVER (PARTITION BY call_center, lead_id ORDER BY attempt)"
     early = (
         first_rows(calls, LEAD, ["call_date", "call_id"], last_attempt - 1, "attempt")

@@ -24,7 +24,7 @@ def report_reconciliation(
     """Hold stored calls and bookings against the logs: same, different, or on one side only."""
     history = read_table(spark, data_dir, "report_history")
     stored = latest_rows(history.where(F.col("log_date").between(first_day, last_day)))
-    computed = reported_agent_days(read_dialer(spark, data_dir).on(DayRange(first_day, last_day)))
+    computed = reported_agent_days(read_dialer(spark, data_dir, DayRange(first_day, last_day)))
     figures = "struct(total_calls, booked_calls)"
     verdict = """CASE WHEN computed IS NULL THEN 'stored_only'
                       WHEN stored IS NULL THEN 'computed_only'
@@ -47,7 +47,7 @@ def report_reconciliation(
 
 
 def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days on which an active site has no stored row, and how many an outage explains."""
+    """The runs of days on which an active site has no stored row, and how many outages explain."""
     history = read_table(spark, data_dir, "report_history")
     calendar = history.selectExpr("sequence(min(log_date), max(log_date))").scalar()
     missing = (

@@ -7,7 +7,7 @@ WITH dialed AS (
     FROM coded_calls
     WHERE log_date IS NOT NULL
     GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT e.*,
            EXISTS (
                SELECT 1 FROM sale_codes s
@@ -22,7 +22,7 @@ WITH dialed AS (
     SELECT call_center, campaign_id, log_date,
            count(*) FILTER (is_sale) AS booked,
            count(*) FILTER (is_own) AS own
-    FROM judged
+    FROM marked
     WHERE log_date IS NOT NULL
     GROUP BY ALL
 )

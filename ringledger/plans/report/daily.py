@@ -18,7 +18,7 @@ def agent_performance(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Eight call and time figures for every agent who worked on a day, at every site."""
-    return daily_report(read_dialer(spark, data_dir).on(DayRange.of(report_date)))
+    return daily_report(read_dialer(spark, data_dir, DayRange.of(report_date)))
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def previous_day_window(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE + timedelta(days=1)
 ) -> DataFrame:
     """The rows of both logs that a run on ``run_date`` reports on: those of the day before."""
-    dialer = read_dialer(spark, data_dir).on(DayRange.of(run_date - timedelta(days=1)))
+    dialer = read_dialer(spark, data_dir, DayRange.of(run_date - timedelta(days=1)))
     return both_logs(dialer.call_log, dialer.agent_log).selectExpr(
         f"{LOG_NAME} AS log_name", "call_center", "agent_id", "logged_at", "status"
     )

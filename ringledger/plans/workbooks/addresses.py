@@ -37,8 +37,7 @@ def report_url_manifest(
 ) -> DataFrame:
     """The export address for every active site and day, naming the campaigns that dialed on it."""
     campaigns = (
-        read_table(spark, data_dir, "call_log")
-        .where(DayRange(first_day, last_day).condition("call_date"))
+        read_table(spark, data_dir, "call_log", days=DayRange(first_day, last_day))
         .selectExpr("call_center", "to_date(call_date) AS log_date", "campaign_id")
         .distinct()
         .groupBy("call_center", "log_date")

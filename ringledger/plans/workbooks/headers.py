@@ -30,7 +30,7 @@ def registry_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header cell of every export, as ``declared``, ``blank`` or ``unknown``."""
-    verdict = f"CASE WHEN {_IS_UNKNOWN} THEN 'unknown' WHEN cell != '' THEN 'declared' ELSE 'blank' END"
+    verdict = f"IF({_IS_UNKNOWN}, 'unknown', IF(cell != '', 'declared', 'blank'))"
     return (
         _registry_headers(spark, data_dir)
         .selectExpr("*", "posexplode(cells) AS (cell_index, cell)")

@@ -1,5 +1,7 @@
 """Monthly workbooks and their daily tabs."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import scratch_folder
@@ -8,6 +10,8 @@ from ringledger.operators.ordering import with_position
 from ringledger.sinks.workbooks import Workbooks
 from ringledger.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def monthly_report_export(
     spark: SparkSession, data_dir: str, base_title: str = "Agents", path: str | None = None
@@ -15,6 +19,7 @@ def monthly_report_export(
     """Export the central table as monthly CSV workbooks under ``path``, and list their tabs."""
     workbooks = Workbooks(spark, path or scratch_folder(spark, "workbooks"))
     workbooks.export(read_table(spark, data_dir, "report_history"), base_title)
+    logger.info("the current workbooks are %s", workbooks.locations())
     return workbooks.contents()
 
 

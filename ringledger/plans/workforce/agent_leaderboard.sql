@@ -1,5 +1,6 @@
 -- uses: booked_event_details
-SELECT *, rank() OVER (PARTITION BY call_center, week_start ORDER BY booked_calls DESC)::INT AS place
+SELECT *,
+       rank() OVER (PARTITION BY call_center, week_start ORDER BY booked_calls DESC)::INT AS place
 FROM (
     SELECT call_center, date_trunc('week', event_time)::DATE AS week_start, agent_id, full_name,
            count(*) AS booked_calls

@@ -13,7 +13,7 @@ SELECT call_center,
        make_timestamp(slot * 1000000) AS slot_start,
        count(DISTINCT login) AS agents,
        sum(least(begins + logged, slot + 1800) - greatest(begins, slot))::BIGINT AS logged_sec,
-       sum(greatest(least(talk_begins + talked, slot + 1800) - greatest(talk_begins, slot), 0))::BIGINT
-           AS talk_sec
+       sum(greatest(least(talk_begins + talked, slot + 1800) - greatest(talk_begins, slot), 0))
+           ::BIGINT AS talk_sec
 FROM spread
 GROUP BY call_center, slot

@@ -2,16 +2,15 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.days import DayRange
-from ringledger.files import SharedPath
 from ringledger.operators.history import merged, without_copies
-from ringledger.schemas import REPORT, REPORT_HISTORY, TEXT, extended
+from ringledger.schemas import REPORT, REPORT_HISTORY, TEXT, conform, extended
 from ringledger.sinks.published import PublishedTable, days_in
-from ringledger.sources.tables import read_parquet
 
 _STORED = extended(REPORT_HISTORY, merge_action=TEXT)
 
@@ -36,28 +35,22 @@ def _on_days(days: Iterable[date | str]) -> str:
 
 
 class CentralTable:
-    """Every change is published whole or not at all, and rewrites only the days that it touches."""
+    """Every change is published whole or not at all, and rewrites only the days that it touches.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PublishedTable(spark, path, _STORED)
+    A table can continue an existing ``history``, which is neither copied nor changed: its rows
+    count until their day is rewritten. Such a table must always be opened with the same history.
+    """
 
-    @classmethod
-    def adopt(cls, spark: SparkSession, path: str, history_path: str) -> "CentralTable":
-        """Start a table from an existing Parquet history, which is neither copied nor changed."""
-        central = cls(spark, path)
-        if central._table.version:
-            raise FileExistsError(f"there is a table at {path} already")
-        central._table.publish(
-            [],
-            history=SharedPath(spark, history_path).absolute(),
-            last_id=highest_id(read_parquet(spark, history_path, REPORT_HISTORY)),
-        )
-        return central
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+        self._table = PublishedTable(spark, path, _STORED)
+        self._history = None if history is None else conform(history, REPORT_HISTORY, "history")
+        if self._table.version and self._table.notes["has_history"] != (history is not None):
+            raise ValueError(f"{path} must be opened with the history that it was started from")
 
-    @property
+    @cached_property
     def last_id(self) -> int:
         """The highest id that the table has ever held."""
-        return self._table.notes.get("last_id", 0)
+        return self._table.notes["last_id"] if self._table.version else highest_id(self.read())
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows, of all days or of some."""
@@ -65,14 +58,13 @@ class CentralTable:
 
     def read_with_actions(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows with ``merge_action``, which is null unless a merge wrote the row."""
-        rows, notes = self._table.read(days), self._table.notes
-        if "history" not in notes:
+        rows = self._table.read(days)
+        if self._history is None:
             return rows
-        history = read_parquet(self._table.spark, notes["history"], REPORT_HISTORY)
-        history = history.where(f"NOT {_on_days(notes.get('rewritten_days', []))}")
+        inherited = self._history.where(f"NOT {_on_days(self._rewritten_days())}")
         if days is not None:
-            history = history.where(_on_days(days))
-        return rows.unionByName(history, allowMissingColumns=True)
+            inherited = inherited.where(_on_days(days))
+        return rows.unionByName(inherited, allowMissingColumns=True)
 
     def append(self, report: DataFrame) -> None:
         """Add report rows under new ids, whatever is stored already."""
@@ -87,7 +79,7 @@ class CentralTable:
         self._write(rows, replacing=dates)
 
     def merge(self, report: DataFrame) -> None:
-        """Update the stored agent-days that ``report`` has, under their ids, and insert the rest."""
+        """Update the stored agent-days that ``report`` has, keeping their ids; insert the rest."""
         report.persist()
         try:
             dates = days_in(report)
@@ -108,9 +100,14 @@ class CentralTable:
             rows = rows.selectExpr("*", "CAST(NULL AS STRING) AS merge_action")
         arranged = table.balanced(rows).sortWithinPartitions("log_date", "call_center")
         staged = table.stage(with_ids(arranged, self.last_id))
+        self.last_id = max(self.last_id, highest_id(table.read_folders(staged)))
         table.publish(
             staged,
             table.folders_of(replacing),
-            last_id=max(self.last_id, highest_id(table.read_folders(staged))),
-            rewritten_days=sorted({*table.notes.get("rewritten_days", []), *map(str, replacing)}),
+            last_id=self.last_id,
+            has_history=self._history is not None,
+            rewritten_days=sorted({*self._rewritten_days(), *map(str, replacing)}),
         )
+
+    def _rewritten_days(self) -> list[str]:
+        return self._table.notes.get("rewritten_days", [])

@@ -20,10 +20,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ringledger.days import DayRange
 from ringledger.files import NO_VALUE, SharedPath, partition_folder
 from ringledger.formats import PARQUET, FileFormat
+from ringledger.frames import no_rows
 from ringledger.schemas import TEXT, extended
-from ringledger.sources.tables import no_rows
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been published at ``path``."""
+    return SharedPath(spark, f"{path}/_versions").last_match("*.json") is not None
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -101,7 +107,7 @@ class PublishedTable:
         return self._folders_in(write)
 
     def publish(self, staged: Sequence[str], retired: Iterable[str] = (), **notes: Any) -> None:
-        """In one step, add the ``staged`` folders to the table and take the ``retired`` ones out."""
+        """In one step, add the ``staged`` folders to the table and take out the ``retired``."""
         state = {
             "folders": sorted(set(self.folders).difference(retired).union(staged)),
             "notes": {**self.notes, **notes},
@@ -117,7 +123,7 @@ class PublishedTable:
     def replace(
         self, rows: DataFrame, partitions: Iterable[object] | None = None, **notes: Any
     ) -> None:
-        """Put rows in place of some partitions, or of all. A partition without new rows is emptied."""
+        """Put rows in place of some partitions, or of all; those without new rows are emptied."""
         self.publish(self.stage(self.balanced(rows)), self.folders_of(partitions), **notes)
 
     def _folders_in(self, write: str) -> list[str]:
@@ -137,6 +143,10 @@ class SiteDayTable(PublishedTable):
         # A folder name cannot tell empty text from null, and every row here has a site.
         return super().read_folders(folders).fillna("", "call_center")
 
+    def days_within(self, days: DayRange) -> list[date]:
+        """The days of a range that have rows."""
+        return [day for day in days_of(self.folders) if day and day in days]
+
     def replace_site_days(self, rows: DataFrame) -> None:
         """Store rows as they are arranged, in place of exactly the site-days that they have."""
         staged = self.stage(rows)

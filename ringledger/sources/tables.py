@@ -1,53 +1,66 @@
-"""A folder of Parquet tables, each stored as ``<name>.parquet`` and holding every site's rows."""
+"""The data folder, in which each declared table holds the rows of all sites.
 
-from collections.abc import Iterable, Mapping, Sequence
+A table is plain Parquet at ``<name>.parquet``. The logs and the report history can also be kept by
+this library's jobs, under ``<name>``, and are then read from there.
+"""
+
+from collections.abc import Iterable
 from functools import lru_cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ringledger import schemas
+from ringledger.days import DayRange
 from ringledger.files import SharedPath
 from ringledger.operators.dialer import REPORT_INPUTS, Dialer
 from ringledger.operators.logs import both_logs
 from ringledger.operators.statuses import flags_by_status
+from ringledger.schemas import DATE, LOG_TIMES, TABLES, conform, extended, subset
+from ringledger.sinks.central import CentralTable
+from ringledger.sinks.published import SiteDayTable, is_published
 
 
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
-    """Finding a table's schema takes a Spark job, so it is done again only after a change."""
-    return spark.read.parquet(path).schema
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a file or folder, failing at once if any does not fit."""
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(path)
-    stored = _stored_schema(spark, path, location.modified_at())
-    return schemas.conform(spark.read.schema(stored).parquet(path), schema, path)
+def open_central(spark: SparkSession, data_dir: str) -> CentralTable:
+    """The central report table, which continues ``report_history.parquet`` if there is one."""
+    path = f"{data_dir}/report_history"
+    if SharedPath(spark, f"{path}.parquet").exists():
+        return CentralTable(spark, path, _read_parquet(spark, f"{path}.parquet"))
+    return CentralTable(spark, path)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def open_log(spark: SparkSession, data_dir: str, name: str) -> SiteDayTable:
+    """The gathered ``call_log`` or ``agent_log``, laid out by ``log_date`` and site."""
+    return SiteDayTable(spark, f"{data_dir}/{name}", extended(TABLES[name], log_date=DATE))
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Iterable[str] | None = None,
+    days: DayRange | None = None,
 ) -> DataFrame:
-    """Read one of the declared tables. With ``columns``, only those have to be present."""
-    schema = schemas.TABLES[name]
-    needed = schemas.subset(schema, columns or schema.names)
-    return read_parquet(spark, table_path(data_dir, name), needed)
-
-
-def read_dialer(spark: SparkSession, data_dir: str) -> Dialer:
+    """Read a table with its declared schema, failing at once if a column is missing or mistyped.
+
+    With ``columns``, only those are needed. With ``days``, a log is cut to those days.
+    """
+    path = f"{data_dir}/{name}"
+    if name in LOG_TIMES and is_published(spark, path):
+        log = open_log(spark, data_dir, name)
+        rows = log.read(log.days_within(days) if days else None)
+    elif name == "report_history" and is_published(spark, path):
+        rows = open_central(spark, data_dir).read()
+    else:
+        rows = _read_parquet(spark, f"{path}.parquet")
+    rows = conform(rows, subset(TABLES[name], columns or TABLES[name].names), name)
+    return rows.where(days.condition(LOG_TIMES[name])) if days and name in LOG_TIMES else rows
+
+
+def read_dialer(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> Dialer:
     """The five dialer tables, with the columns that the daily report needs."""
     return Dialer(
         **{
-            name: read_table(spark, data_dir, name, ("call_center", *columns))
+            name: read_table(spark, data_dir, name, ("call_center", *columns), days)
             for name, columns in REPORT_INPUTS.items()
         }
     )
@@ -64,7 +77,7 @@ def read_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site's status codes mean, by its system and campaign lists."""
     return flags_by_status(
         read_table(spark, data_dir, "system_statuses"),
-        read_table(spark, data_dir, "campaign_statuses"),
+        read_table(spark, data_dir, "campaign_statuses", ("call_center", "status", "sale")),
     )
 
 
@@ -73,14 +86,15 @@ def read_system_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags_by_status(read_table(spark, data_dir, "system_statuses"))
 
 
-def from_records(
-    spark: SparkSession, records: Sequence[Mapping[str, object]], schema: StructType
-) -> DataFrame:
-    """A few rows of bookkeeping as a local relation, whose size the optimizer knows."""
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    # Reading straight into the declared schema would fill a missing column with nulls unnoticed.
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
+    return spark.read.schema(_stored_schema(spark, path, location.modified_at())).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimizer removes from the joins and unions that use it."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Finding a table's schema takes a Spark job, so it is done again only after a change."""
+    return spark.read.parquet(path).schema

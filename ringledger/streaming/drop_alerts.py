@@ -62,11 +62,11 @@ class DropAlerts:
         self, call_log: DataFrame, flags: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         rule = self.rule
-        timely = call_log.where(f"abs(written_at - call_date) <= INTERVAL {rule.max_lag_sec} SECONDS")
+        is_timely = f"abs(written_at - call_date) <= INTERVAL {rule.max_lag_sec:d} SECONDS"
         # The newest call can be a full lag ahead of its writing, and the oldest a full lag behind.
         delay_sec = 2 * rule.max_lag_sec + self.disorder_sec + 1
         windows = (
-            with_flags(timely, flags)
+            with_flags(call_log.where(is_timely), flags)
             .where(f"is_human OR {IS_DROP}")
             .withColumn("instant", as_instant("call_date"))
             .select(*CALL, "instant", "status")

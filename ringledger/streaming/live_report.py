@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import fold
-from ringledger.operators.dialer import Dialer
 from ringledger.operators.directory import AGENT, agent_names
-from ringledger.operators.report import agent_day_totals, as_report, report_entries
+from ringledger.operators.report import agent_day_totals, as_report, flagged_entries
 from ringledger.schemas import REPORT
 from ringledger.sinks.published import PublishedTable, days_in
 from ringledger.streaming.runner import run_batches
@@ -24,10 +23,16 @@ class LiveReport:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PublishedTable(spark, path, REPORT)
 
-    def start(self, dialer: Dialer, every: str | None = None) -> StreamingQuery:
-        """The two logs of ``dialer`` are streams, and its other tables are static."""
-        totals = agent_day_totals(report_entries(dialer))
-        store = partial(self._store, agent_names(dialer.dialer_users))
+    def start(
+        self,
+        call_log: DataFrame,
+        agent_log: DataFrame,
+        dialer_users: DataFrame,
+        flags: DataFrame,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        totals = agent_day_totals(flagged_entries(call_log, agent_log, flags))
+        store = partial(self._store, agent_names(dialer_users))
         return run_batches(totals, self.table, store, every)
 
     def read(self) -> DataFrame:
