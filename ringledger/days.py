@@ -45,8 +45,7 @@ class DayRange:
     def condition(self, time_column: str) -> str:
         """A Spark SQL predicate for the rows dated in the range; null times are in no range.
 
-        It compares the bare column with half-open bounds, so that it reaches the Parquet or JDBC
-        scan and keeps the fractions of a day's last second.
+        The bounds are half-open, which keeps the fractions of a day's last second.
         """
         terms = [f"{time_column} IS NOT NULL"]
         if self.first:

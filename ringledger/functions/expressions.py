@@ -1,4 +1,6 @@
-"""Small building blocks for select lists and aggregations."""
+"""Small building blocks for select lists, aggregations and windows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,11 @@ def named(**expressions: str) -> list[Column]:
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return named(**{column: f"sum({column})" for column in columns})
+
+
+def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
+    """The ``OVER`` clause for the groups of ``keys``, which are given from coarse to fine.
+
+    The finest key is put first, since Spark sorts fastest when the first column tells rows apart.
+    """
+    return f"OVER (PARTITION BY {', '.join(reversed(keys))} {order and 'ORDER BY'} {order} {frame})"

@@ -21,9 +21,9 @@ def gather_logs(registry: DataFrame, sites_root: str, data_dir: str) -> None:
     spark = registry.sparkSession
     sites = [site.call_center for site in active_sites(registry)]
     for log_name, time_column in LOG_TIMES.items():
-        table = open_log(spark, data_dir, log_name)
         rows = read_sites(spark, sites_root, log_name, sites)
-        table.replace_site_days(rows.withColumn("log_date", F.to_date(time_column)))
+        dated = rows.withColumn("log_date", F.to_date(time_column))
+        open_log(spark, data_dir, log_name).upsert(dated, key=["log_date", "call_center"])
 
 
 def log_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from ringledger.functions.codes import fold
 from ringledger.functions.expressions import named
 from ringledger.functions.times import is_sound_duration
 from ringledger.operators.directory import listed_agents
+from ringledger.operators.joins import salted_lookup
 from ringledger.schemas import AGENT_LOG, BIGINT, DURATIONS, TEXT, conform, extended
 from ringledger.sinks.published import PublishedTable
 
@@ -24,10 +25,9 @@ def check_events(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
     directory = listed_agents(dialer_users).withColumnRenamed("agent_id", "login")
     broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in RULES.items())
     return (
-        events.groupBy(*events.columns)
+        salted_lookup(events, directory, ["call_center", "login"], "left")
+        .groupBy(*AGENT_LOG.names, *named(reasons=f"concat_ws(',', {broken})"))
         .agg(*named(copies="count(*)"))
-        .join(directory, ["call_center", "login"], "left")
-        .selectExpr(*AGENT_LOG.names, f"concat_ws(',', {broken}) AS reasons", "copies")
     )
 
 

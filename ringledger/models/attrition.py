@@ -10,6 +10,7 @@ from ringledger.functions.expressions import named
 from ringledger.models import logistic
 from ringledger.operators.directory import AGENT
 from ringledger.operators.history import latest_rows
+from ringledger.operators.joins import lookup
 from ringledger.periods import AGENTS_SCORED_AT
 from ringledger.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def agent_features(history: DataFrame, last_cut: date) -> DataFrame:
         .agg(*named(**{f"site_{name}": total for name, total in presence.items()}))
     )
     return (
-        agents.join(sites, ["call_center", "cut"])
+        lookup(agents, sites, ["call_center", "cut"])
         .where("recent_days > 0 AND site_later_days > 0")
         .selectExpr(
             *AGENT,
@@ -84,7 +85,8 @@ def agent_attrition_model(
     history = read_table(spark, data_dir, "report_history")
     examples = materialize(agent_features(history, scored_at), "features")
     settled = examples.where(f"cut <= DATE '{scored_at - timedelta(days=SPAN_DAYS)}'")
-    logistic.train(settled, FEATURES, "has_left", path, slots=128)
+    cases = settled.selectExpr(*FEATURES, "double(has_left) AS share", "1L AS weight")
+    logistic.train(cases, FEATURES, path, slots=128)
     scored = logistic.score(examples.where(f"cut = DATE '{scored_at}'"), path, "risk")
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)

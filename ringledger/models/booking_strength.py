@@ -1,9 +1,11 @@
 """Agents' booking strength, with the ease of their campaigns taken out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.files import materialize
-from ringledger.functions.expressions import named
+from ringledger.frames import cached
+from ringledger.functions.expressions import named, over
 from ringledger.operators.directory import AGENT, by_agent
 from ringledger.operators.logs import distinct_events
 from ringledger.operators.statuses import with_flags
@@ -11,6 +13,7 @@ from ringledger.sources.tables import read_flags, read_table
 
 _CAMPAIGN = ["call_center", "campaign_id"]
 _PASSES_PER_PLAN = 5
+_MAX_BROADCAST_CAMPAIGNS = 200_000
 
 
 def _campaign_rates(cells: DataFrame) -> DataFrame:
@@ -19,7 +22,7 @@ def _campaign_rates(cells: DataFrame) -> DataFrame:
 
 
 def _with_strength(cells: DataFrame, rates: DataFrame) -> DataFrame:
-    of_agent = "OVER (PARTITION BY call_center, agent_id)"
+    of_agent = over(AGENT)
     return cells.join(rates, _CAMPAIGN).selectExpr(
         "*", f"(sum(bookings) {of_agent} + 1) / (sum(events * rate) {of_agent} + 1) AS strength"
     )
@@ -42,16 +45,16 @@ def campaign_adjusted_bookings(spark: SparkSession, data_dir: str, passes: int =
         .agg(*named(events="count(*)", bookings="count_if(is_sale)")),
         "cells",
     )
-    # Cached by agent, the cells need no further shuffle while the rates are small enough to send.
-    by_agents = cells.repartition(*AGENT).sortWithinPartitions(*AGENT).persist()
-    try:
+    # Cached by agent, the cells are not shuffled again as long as the rates can be sent to them.
+    # Spark cannot estimate the size of rates that it has yet to compute, so they are counted.
+    with cached(cells.repartition(*AGENT)) as by_agents:
         rates = _campaign_rates(by_agents.selectExpr("*", "1D AS strength"))
+        are_few = rates.count() <= _MAX_BROADCAST_CAMPAIGNS
         for done in range(2, passes + 1):
-            rates = _campaign_rates(_with_strength(by_agents, rates))
+            rated = _with_strength(by_agents, F.broadcast(rates) if are_few else rates)
+            rates = _campaign_rates(rated)
             if done % _PASSES_PER_PLAN == 0 or done == passes:
                 rates = materialize(rates, "rates")
-    finally:
-        by_agents.unpersist()
     return (
         cells.join(rates, _CAMPAIGN)
         .groupBy(*AGENT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.files import materialize
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.operators.grids import fill_steps
 from ringledger.operators.logs import distinct_calls
 from ringledger.periods import CALLS_SCORED_FROM
@@ -39,14 +39,14 @@ def site_volume_forecast(
         f"IF(log_date < DATE '{first_day}', calls, NULL) AS known",
     )
     # One row per site and day is left, so these windows are as small as the calendar.
-    own, pooled = "OVER (PARTITION BY call_center, weekday)", "OVER (PARTITION BY weekday)"
+    own, pooled = over(["call_center", "weekday"]), over(["weekday"])
     rhythm = f"try_divide(avg(known) {pooled}, avg(baseline) {pooled})"
     forecast = (
         f"(coalesce(sum(known) {own}, 0) + {_POOLED_WEEKS} * baseline * coalesce({rhythm}, 1))"
         f" / (count(known) {own} + {_POOLED_WEEKS})"
     )
     return (
-        series.selectExpr("*", "avg(known) OVER (PARTITION BY call_center) AS baseline")
+        series.selectExpr("*", f"avg(known) {over(['call_center'])} AS baseline")
         .where("baseline > 0")
         .selectExpr(
             "call_center",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.files import materialize, scratch_folder
 from ringledger.functions.expressions import named
 from ringledger.models import logistic
+from ringledger.operators.joins import lookup
 from ringledger.operators.logs import CALL, LEAD, distinct_calls
 from ringledger.operators.ordering import with_earlier
 from ringledger.operators.statuses import with_flags
@@ -21,8 +22,9 @@ def call_features(call_log: DataFrame, flags: DataFrame) -> DataFrame:
 
     ``lead_record`` is a category like ``1 of 3``: how many of the lead's earlier calls got through.
     """
-    flagged = with_flags(call_log.where("call_date IS NOT NULL"), flags)
-    calls = distinct_calls(flagged, "lead_id", "campaign_id", "call_date", "is_human")
+    dated = call_log.where("call_date IS NOT NULL")
+    once = distinct_calls(dated, "lead_id", "campaign_id", "call_date", "status")
+    calls = with_flags(once, flags)
     of_leads = with_earlier(
         calls.where("lead_id IS NOT NULL"),
         LEAD,
@@ -56,18 +58,31 @@ def human_answer_model(
     features = call_features(
         read_table(spark, data_dir, "call_log"), read_system_flags(spark, data_dir)
     )
-    calls = materialize(features, "features")
-    is_earlier = f"call_date < TIMESTAMP_NTZ '{scored_from}'"
-    earlier = calls.where(is_earlier)
-    logistic.train(earlier, FEATURES, "is_human", path, slots=512)
-    scored = logistic.score(calls.where(f"NOT {is_earlier}"), path, "probability")
+    calls = materialize(
+        features.selectExpr(
+            *CALL,
+            "is_human",
+            f"struct({', '.join(FEATURES)}) AS kind",
+            f"call_date >= TIMESTAMP_NTZ '{scored_from}' AS is_scored",
+        ),
+        "features",
+    )
+    # All features are categories, so the model only ever has to see each kind of call once.
+    counted = calls.groupBy("kind", "is_scored").agg(
+        *named(share="avg(double(is_human))", weight="count(*)")
+    )
+    cases = materialize(counted, "cases").select("*", "kind.*")
+    logistic.train(cases.where("NOT is_scored"), FEATURES, path, slots=512)
+    scored = logistic.score(cases.where("is_scored"), path, "probability")
 
-    baseline = earlier.selectExpr("avg(double(is_human))").scalar()
+    baseline = cases.where("NOT is_scored").selectExpr("sum(weight * share) / sum(weight)").scalar()
     losses = scored.withColumn("baseline", baseline).agg(
-        *named(
-            log_loss="-avg(ln(IF(is_human, probability, 1 - probability)))",
-            baseline_log_loss="-avg(ln(IF(is_human, baseline, 1 - baseline)))",
-        )
+        *named(log_loss=_log_loss("probability"), baseline_log_loss=_log_loss("baseline"))
     )
     logistic.report_quality(spark, path, **losses.first().asDict())
-    return scored.select(*CALL, "is_human", "probability")
+    chances = scored.select("kind", "probability")
+    return lookup(calls.where("is_scored"), chances, ["kind"]).drop("kind", "is_scored")
+
+
+def _log_loss(chance: str) -> str:
+    return f"-sum(weight * (share * ln({chance}) + (1 - share) * ln(1 - {chance}))) / sum(weight)"

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import SharedPath
-from ringledger.functions.expressions import named
+from ringledger.frames import cached
 
 logger = logging.getLogger(__name__)
 
@@ -18,18 +18,15 @@ logger = logging.getLogger(__name__)
 _MARGIN = 1e-6
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str, path: str, slots: int) -> None:
-    """Fit a model to a true-or-false ``label`` and save it in the new folder ``path``.
+def train(cases: DataFrame, features: Sequence[str], path: str, slots: int) -> None:
+    """Fit a model and save it in the new folder ``path``.
 
-    Text features are categories and are hashed into ``slots`` coefficients, so null and unseen
-    values need no special case. Examples with equal features become one weighted row first, which
-    keeps the few passes of the fit short however many examples there are.
+    A case stands for ``weight`` examples with the same features, of which ``share`` came out yes.
+    Text features are categories. All features are hashed into ``slots`` coefficients, so null and
+    unseen values need no special handling.
     """
-    grouped = examples.groupBy(*features).agg(
-        *named(share=f"avg(double({label}))", weight="count(*)")
-    )
     # One undecided example acts as a prior: the fit exists even if the data shows only one outcome.
-    prior = examples.sparkSession.sql("SELECT 0.5D AS share, 1L AS weight")
+    prior = cases.sparkSession.sql("SELECT 0.5D AS share, 1L AS weight")
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="share",
@@ -39,11 +36,8 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str, s
         tol=1e-2,
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
-    weighted = grouped.unionByName(prior, allowMissingColumns=True).persist()
-    try:
+    with cached(cases.unionByName(prior, allowMissingColumns=True)) as weighted:
         Pipeline(stages=[hasher, regression]).fit(weighted).save(f"{path}/model")
-    finally:
-        weighted.unpersist()
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:

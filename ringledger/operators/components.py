@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from ringledger.files import materialize
 from ringledger.functions.expressions import named
+from ringledger.operators.joins import lookup
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reconnect each node's larger neighbours to the smallest node that it can see."""
     lowest = edges.groupBy("node").agg(*named(lowest="min(root)")).withColumnRenamed("node", "root")
     return (
-        edges.join(lowest, "root", "left")
+        lookup(edges, lowest, ["root"], "left")
         .selectExpr("node", "coalesce(lowest, root) AS root")
         .distinct()
     )
@@ -24,7 +25,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Reconnect each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(*named(lowest="min(root)"))
-    return edges.join(lowest, "node").selectExpr(
+    return lookup(edges, lowest, ["node"]).selectExpr(
         "IF(root = lowest, node, root) AS node", "lowest AS root"
     )
 

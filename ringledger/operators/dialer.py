@@ -2,11 +2,13 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.days import DayRange
+from ringledger.operators.statuses import flags_by_status
 
 # The columns that the daily report needs from each table of a site.
 REPORT_INPUTS = {
@@ -37,6 +39,11 @@ class Dialer:
     system_statuses: DataFrame
     campaign_statuses: DataFrame
 
+    @cached_property
+    def flags(self) -> DataFrame:
+        """What each site's status codes mean."""
+        return flags_by_status(self.system_statuses, self.campaign_statuses)
+
     def on(self, days: DayRange) -> "Dialer":
         """Keep the log rows of some days."""
         return replace(

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
+from ringledger.operators.joins import lookup
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -18,16 +19,13 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def _with_running_count(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counted = f"sum(IF({value} IS NULL, 0, frequency))"
-    group = f"PARTITION BY {', '.join(keys)}"
     return frequencies.selectExpr(
-        "*",
-        f"{counted} OVER ({group} ORDER BY {value}) AS _through",
-        f"{counted} OVER ({group}) AS _size",
+        "*", f"{counted} {over(keys, value)} AS _through", f"{counted} {over(keys)} AS _size"
     )
 
 
 def _value_at(keys: Sequence[str], value: str, position: str) -> str:
-    return f"min(IF(_through >= {position}, {value}, NULL)) OVER (PARTITION BY {', '.join(keys)})"
+    return f"min(IF(_through >= {position}, {value}, NULL)) {over(keys)}"
 
 
 def with_median(frequencies: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -61,4 +59,4 @@ def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         "_size - _through + 1 AS place",
         "(_through - frequency) / _size AS share_below",
     )
-    return rows.join(standings, [*keys, value])
+    return lookup(rows, standings, [*keys, value])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ringledger.functions.codes import fold
 from ringledger.functions.expressions import named
 from ringledger.operators.directory import AGENT_DAY, by_agent
+from ringledger.operators.joins import lookup
 from ringledger.schemas import FIGURES, REPORT, REPORT_HISTORY
 
 
@@ -50,7 +51,7 @@ def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     row = f"struct({', '.join(REPORT.names)})"
     old = stored.withColumn("login", fold("agent_id")).selectExpr(*key, "id", f"{row} AS old")
     new = fresh.withColumn("login", fold("agent_id")).selectExpr(*key, f"{row} AS new")
-    overlaid = old.join(new, key, "left").selectExpr(
+    overlaid = lookup(old, new, key, "left").selectExpr(
         "id", "coalesce(new, old) AS report", "IF(new IS NULL, 'kept', 'updated') AS merge_action"
     )
     inserted = new.join(old.select(*key).distinct(), key, "left_anti").selectExpr(

@@ -9,15 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.expressions import named, sums
+from ringledger.files import materialize
+from ringledger.functions.expressions import named, over, sums
 from ringledger.functions.times import time_slot
 from ringledger.operators.ordering import BLOCK_SEC
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-# A span as two rows: the number of open spans steps up at its start and down at its end.
-_STEPS = "stack(2, start_at, 1, end_at, -1) AS (moment, step)"
-
 
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], gap_sec: int, totals: Sequence[str]
@@ -30,14 +26,13 @@ def merge_spans(
     if gap_sec < 1:
         raise ValueError("the gap must be at least one second")
     merged = [*named(start_at="min(start_at)", end_at="max(end_at)"), *sums(*totals)]
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY start_at"
     # Spans that start in the same slot of gap_sec always merge, which leaves the window below at
     # most one row per slot.
     pieces = spans.groupBy(*keys, time_slot("start_at", gap_sec)).agg(*merged)
-    reach = f"max(end_at) OVER ({in_order} {_EARLIER_ROWS}) + INTERVAL {gap_sec:d} SECONDS"
+    reach = f"{_latest_earlier_end(keys)} + INTERVAL {gap_sec:d} SECONDS"
     return (
         pieces.selectExpr("*", f"start_at > {reach} AS _after_gap")
-        .selectExpr("*", f"count_if(_after_gap) OVER ({in_order}) AS _run")
+        .selectExpr("*", f"count_if(_after_gap) {over(keys, 'start_at')} AS _run")
         .groupBy(*keys, "_run")
         .agg(*merged)
         .drop("_run")
@@ -49,20 +44,19 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``peak_at`` is the first start that reaches the peak. A span is no longer open at its end.
     """
-    group = ", ".join(keys)
     moments = (
-        spans.selectExpr(*keys, _STEPS)
+        spans.selectExpr(*keys, "stack(2, start_at, 1, end_at, -1) AS (moment, step)")
         .groupBy(*keys, "moment")
         .agg(*named(change="sum(step)", starts="count_if(step > 0)"))
         .withColumn("block", time_slot("moment", BLOCK_SEC))
-        .selectExpr("*", f"sum(change) OVER (PARTITION BY {group}, block ORDER BY moment) AS rise")
+        .selectExpr("*", f"sum(change) {over([*keys, 'block'], 'moment')} AS rise")
     )
     # A block's highest point does not depend on the level at which the block is entered.
-    blocks = moments.groupBy(*keys, "block").agg(
+    blocks = moments.groupBy("block", *reversed(keys)).agg(
         *sums("change", "starts"),
         *named(top="min(IF(starts > 0, struct(-rise AS depth, moment), NULL))"),
     )
-    entry_level = f"sum(change) OVER (PARTITION BY {group} ORDER BY block) - change"
+    entry_level = f"sum(change) {over(keys, 'block')} - change"
     return (
         blocks.selectExpr(*keys, "starts", "top.moment", f"{entry_level} - top.depth AS level")
         .where("starts > 0")
@@ -75,39 +69,54 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_open_members(
-    probes: DataFrame, time: str, spans: DataFrame, keys: Sequence[str], member: str
+    probes: DataFrame, time: str, spans: DataFrame, keys: Sequence[str], member: str, tag: str
 ) -> DataFrame:
-    """Add ``open_members``: how many distinct members of the group have a span open at ``time``.
+    """Count, for each probe, the distinct members of its group with a span open at its ``time``.
 
-    A span is open from its start, included, to its end, excluded. Null keys form a group.
+    ``open_members`` counts all of them, and ``open_with_tag`` those whose open span has the same
+    non-null ``tag`` as the probe. A span is open from its start, included, to its end, excluded.
     """
     block = [*keys, "block"]
+    placed = probes.withColumn("block", time_slot(time, BLOCK_SEC)).selectExpr(
+        "*", f"{time} AS moment", "0 AS step", "0 AS tag_step", "true AS is_probe"
+    )
+    # One row per block says which spans can matter. Once written, Spark knows how small that is.
+    asked = placed.groupBy(*block).agg(*named(earliest="min(moment)", latest="max(moment)"))
     # Every block gets its own copy of the spans that touch it, so the blocks are independent.
     touched = F.sequence(time_slot("start_at", BLOCK_SEC), time_slot("end_at", BLOCK_SEC))
     pieces = (
         spans.where("start_at < end_at")
         .withColumn("block", F.explode(touched))
-        .groupBy(*block, member, "start_at")
+        .join(materialize(asked, "probes"), block)
+        .where("start_at <= latest AND earliest < end_at")
+        .groupBy(*block, member, tag, "start_at")
         .agg(*named(end_at="max(end_at)"))
     )
+
     # Without the parts that a member's earlier spans cover, counting spans is counting members.
-    of_member = f"PARTITION BY {', '.join(block)}, {member} ORDER BY start_at {_EARLIER_ROWS}"
+    def uncovered_from(*group: str) -> str:
+        return f"least(greatest(start_at, {_latest_earlier_end([*group, *block])}), end_at)"
+
+    edges = "stack(3, opens, 1, 0, opens_tag, 0, 1, end_at, -1, -1) AS (moment, step, tag_step)"
     changes = (
-        pieces.selectExpr(
-            *block, f"greatest(start_at, max(end_at) OVER ({of_member})) AS start_at", "end_at"
-        )
-        .where("start_at < end_at")
-        .selectExpr(*block, _STEPS)
-        .groupBy(*block, "moment")
-        .agg(*sums("step"))
+        pieces.selectExpr("*", f"{uncovered_from(member)} AS opens")
+        .selectExpr("*", f"{uncovered_from(tag, member)} AS opens_tag")
+        .selectExpr(*block, tag, edges)
+        .groupBy(*block, tag, "moment")
+        .agg(*sums("step", "tag_step"))
     )
-    placed = probes.withColumn("block", time_slot(time, BLOCK_SEC)).selectExpr(
-        "*", f"{time} AS moment", "0 AS step", "true AS is_probe"
+    levels = named(
+        open_members=f"sum(step) {over(block, 'moment')}",
+        open_with_tag=f"IF({tag} IS NULL, 0, sum(tag_step) {over([tag, *block], 'moment')})",
     )
-    level = f"sum(step) OVER (PARTITION BY {', '.join(block)} ORDER BY moment)"
     return (
         placed.unionByName(changes, allowMissingColumns=True)
-        .selectExpr("*", f"{level} AS open_members")
+        .select(*probes.columns, "is_probe", *levels)
         .where("is_probe")
-        .select(*probes.columns, "open_members")
+        .drop("is_probe")
     )
+
+
+def _latest_earlier_end(keys: Sequence[str]) -> str:
+    earlier_rows = over(keys, "start_at", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return f"max(end_at) {earlier_rows}"

@@ -7,10 +7,10 @@ blocks in parallel, and let only a summary of each block meet the rest of its gr
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.functions.times import MICROS_PER_SECOND, time_slot, to_microsecond
 
 # A group has at most 288 such blocks a day. The size affects the spread of work, never a result.
@@ -32,7 +32,7 @@ def with_earlier(
     """Add aggregates over the rows of the same group that have a strictly earlier time.
 
     An aggregate is ``sum``, ``min`` or ``max`` with a SQL expression, such as ``("sum", "1")``.
-    Over no rows a sum is 0 and the others are null. Keys and times must not be null.
+    Over no rows a sum is 0 and the others are null. Rows with a null key or time are left out.
     """
     return _scan(rows, keys, to_microsecond(time), aggregates)
 
@@ -49,8 +49,8 @@ def _scan(
 ) -> DataFrame:
     block = [*keys, "_block"]
     before = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_block = f"OVER (PARTITION BY {', '.join(block)} ORDER BY _position {before})"
-    in_group = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _block {before})"
+    in_block = over(block, "_position", before)
+    in_group = over(keys, "_block", before)
     totals, nearby, carried, combined = {}, {}, {}, {}
     for name, (function, value) in aggregates.items():
         totals[name] = f"{function}({value})"
@@ -58,13 +58,15 @@ def _scan(
         carried[f"_far_{name}"] = f"{function}({name}) {in_group}"
         combined[name] = _COMBINE[function].format(f"_near_{name}", f"_far_{name}")
 
-    placed = rows.withColumn("_position", position).selectExpr(
-        "*", f"_position DIV {BLOCK_SEC * MICROS_PER_SECOND} AS _block"
+    placed = (
+        rows.withColumn("_position", position)
+        .where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, "_position"]))
+        .selectExpr("*", f"_position DIV {BLOCK_SEC * MICROS_PER_SECOND} AS _block")
     )
     earlier_blocks = placed.groupBy(*block).agg(*named(**totals)).select(*block, *named(**carried))
     return (
         placed.select("*", *named(**nearby))
-        .join(earlier_blocks, block)
+        .join(earlier_blocks, block, "left")
         .select(*rows.columns, *named(**combined))
     )
 
@@ -76,9 +78,8 @@ def with_next(
 
     Only the first and the last row of each block are brought together per group.
     """
-    order = f"ORDER BY {time}, {tiebreak}"
-    in_block = f"OVER (PARTITION BY {', '.join(keys)}, _block {order})"
-    among_edges = f"OVER (PARTITION BY {', '.join(keys)}, _inner_block {order})"
+    in_block = over([*keys, "_block"], f"{time}, {tiebreak}")
+    among_edges = over(["_inner_block", *keys], f"{time}, {tiebreak}")
     return (
         rows.withColumn("_block", time_slot(time, BLOCK_SEC))
         .selectExpr(
@@ -96,33 +97,33 @@ def with_next(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: str
 ) -> DataFrame:
     """Add ``position``, which numbers a group's rows from 0 by ``blocks`` and then by ``order``.
 
     ``blocks`` are the coarse, leading part of the sort order. Like the keys, they must not be null.
     """
     block = [*keys, *blocks]
-    in_group = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(blocks)})"
+    in_group = over(keys, ", ".join(blocks))
     offsets = (
         rows.groupBy(*block)
         .agg(*named(_size="count(*)"))
         .selectExpr(*block, f"sum(_size) {in_group} - _size AS _offset")
     )
     return (
-        rows.withColumn("_number", F.row_number().over(Window.partitionBy(*block).orderBy(*order)))
+        rows.selectExpr("*", f"row_number() {over(block, order)} AS _number")
         .join(offsets, block)
         .selectExpr(*rows.columns, "_offset + _number - 1 AS position")
     )
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, name: str
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies this limit in every task before the shuffle, for counts up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, so a large group is never gathered.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, number).where(f"{name} <= {count:d}")
+    numbered = rows.selectExpr("*", f"row_number() {over(keys, order)} AS {name}")
+    return numbered.where(f"{name} <= {count:d}")

@@ -1,8 +1,8 @@
 """The daily report: eight figures for each agent who worked on a day.
 
 Each log is scanned once and reduced to totals that can be added up, so a busy site or login is
-combined within every task before anything is shuffled. The figures are derived from the totals,
-and the directory is joined last, when only one row per agent and day is left.
+combined within every task before anything is shuffled. The two logs and the directory meet only
+afterwards, when one row per agent and day is left.
 """
 
 from pyspark.sql import DataFrame
@@ -11,58 +11,84 @@ from ringledger.functions.codes import IS_DISCONNECTED, IS_DROP, IS_MACHINE
 from ringledger.functions.expressions import named, sums
 from ringledger.operators.dialer import Dialer
 from ringledger.operators.directory import AGENT, AGENT_DAY, agent_names, by_agent, listed_agents
-from ringledger.operators.logs import both_logs
-from ringledger.operators.statuses import flags_by_status, with_flags
-from ringledger.schemas import COUNTS, DURATIONS, FIGURES, REPORT, conform
-
-# Bookings and answering machines are outcomes that the agent records, so they come from the agent
-# log, while the other counts come from the call log. The counts do not partition the calls.
-TOTALS = {
-    "total_calls": "count_if(is_call)",
-    "human_answered_calls": "count_if(is_call AND is_human)",
-    "drop_calls": f"count_if(is_call AND {IS_DROP})",
-    "adc_calls": f"count_if(is_call AND {IS_DISCONNECTED})",
-    "events": "count_if(NOT is_call)",
-    "booked_calls": "count_if(NOT is_call AND is_sale)",
-    "answering_machine_calls": f"count_if(NOT is_call AND {IS_MACHINE})",
+from ringledger.operators.statuses import with_flags
+from ringledger.schemas import DURATIONS, FIGURES, REPORT, conform
+
+# The counts do not partition the calls: a dropped call may also be human-answered, and bookings
+# and answering machines are outcomes that the agent records, so they come from the other log.
+CALL_TOTALS = {
+    "total_calls": "count(*)",
+    "human_answered_calls": "count_if(is_human)",
+    "drop_calls": f"count_if({IS_DROP})",
+    "adc_calls": f"count_if({IS_DISCONNECTED})",
+}
+EVENT_TOTALS = {
+    "events": "count(*)",
+    "booked_calls": "count_if(is_sale)",
+    "answering_machine_calls": f"count_if({IS_MACHINE})",
     "waits": "count(wait_sec)",
     **{duration: f"sum({duration})" for duration in DURATIONS},
 }
 
+# The same totals over the rows of `both_logs`.
+TOTALS = {
+    **{name: f"{total} FILTER (WHERE is_call)" for name, total in CALL_TOTALS.items()},
+    **{name: f"{total} FILTER (WHERE NOT is_call)" for name, total in EVENT_TOTALS.items()},
+}
 
-def _quotient(dividend: str, divisor: str) -> str:
-    """Division to four decimals, halves away from zero. Doubles would misplace exact halves."""
-    return f"round(try_divide(CAST({dividend} AS DECIMAL(20)), CAST({divisor} AS DECIMAL(20))), 4)"
 
+def daily_report(dialer: Dialer, names: DataFrame | None = None) -> DataFrame:
+    """The report for every site and day in the logs.
 
-def flagged_entries(call_log: DataFrame, agent_log: DataFrame, flags: DataFrame) -> DataFrame:
-    """The rows of both logs that have an agent and a day, with the flags of their status."""
-    entries = both_logs(call_log, agent_log)
-    return with_flags(entries.where("agent_id IS NOT NULL AND logged_at IS NOT NULL"), flags)
+    An agent is reported once for each of their ``names``: by default all that the directory has.
+    """
+    if names is None:
+        names = agent_names(dialer.dialer_users)
+    # Events are grouped by the login as written, and the few spellings are merged afterwards.
+    # Taking the smallest spelling right away would make Spark sort the log instead of hashing it.
+    events = _entries(dialer.agent_log, "event_time", dialer.flags)
+    worked = merge_spellings(events.groupBy(*AGENT_DAY).agg(*named(**EVENT_TOTALS)))
+    return as_report(worked.join(call_totals(dialer), AGENT_DAY, "left").join(names, AGENT))
 
 
-def report_entries(dialer: Dialer) -> DataFrame:
-    """The `flagged_entries` of a dialer, by its own status lists."""
-    flags = flags_by_status(dialer.system_statuses, dialer.campaign_statuses)
-    return flagged_entries(dialer.call_log, dialer.agent_log, flags)
+def reported_agent_days(dialer: Dialer) -> DataFrame:
+    """The report's figures once per agent and day, under the folded login and without names."""
+    totals = event_totals(dialer).join(call_totals(dialer), AGENT_DAY, "left")
+    reported = totals.join(listed_agents(dialer.dialer_users), AGENT)
+    return zero_filled(with_time_figures(reported)).selectExpr(*AGENT_DAY, *FIGURES)
 
 
-def agent_day_totals(entries: DataFrame) -> DataFrame:
-    """The totals per agent and day in one aggregation, which also works on streams.
+def roster(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
+    """Who is reported on which day: listed agents with an agent-log row, once for each name."""
+    worked = by_agent(agent_log.where("event_time IS NOT NULL")).selectExpr(
+        *AGENT, "to_date(event_time) AS log_date"
+    )
+    return worked.distinct().join(agent_names(dialer_users), AGENT)
 
-    ``spelling`` is the smallest way in which the day's agent log writes the login.
-    """
-    spelled = entries.selectExpr("*", "IF(is_call, NULL, agent_id) AS spelling")
-    return by_agent(spelled).groupBy(*AGENT_DAY).agg(*named(spelling="min(spelling)", **TOTALS))
+
+def call_totals(dialer: Dialer) -> DataFrame:
+    """The `CALL_TOTALS` per folded login and day."""
+    calls = by_agent(_entries(dialer.call_log, "call_date", dialer.flags))
+    return calls.groupBy(*AGENT_DAY).agg(*named(**CALL_TOTALS))
+
+
+def event_totals(dialer: Dialer) -> DataFrame:
+    """The `EVENT_TOTALS` per folded login and day."""
+    events = by_agent(_entries(dialer.agent_log, "event_time", dialer.flags))
+    return events.groupBy(*AGENT_DAY).agg(*named(**EVENT_TOTALS))
 
 
 def merge_spellings(totals: DataFrame, *further_keys: str) -> DataFrame:
-    """Turn totals per spelling of a login into those that `agent_day_totals` gives."""
+    """Add up totals per spelling of a login under the folded login.
+
+    ``spelling`` is the smallest way in which the day's agent log writes it.
+    """
     spelled = totals.selectExpr("*", "IF(events > 0, agent_id, NULL) AS spelling")
+    present = [name for name in TOTALS if name in totals.columns]
     return (
         by_agent(spelled)
         .groupBy(*AGENT_DAY, *further_keys)
-        .agg(*named(spelling="min(spelling)"), *sums(*TOTALS))
+        .agg(*named(spelling="min(spelling)"), *sums(*present))
     )
 
 
@@ -90,46 +116,11 @@ def as_report(named_totals: DataFrame) -> DataFrame:
     return conform(spelled, REPORT, "report")
 
 
-def daily_report(dialer: Dialer, names: DataFrame | None = None) -> DataFrame:
-    """The report for every site and day in the logs.
-
-    An agent is reported once for each of their ``names``: by default all that the directory has.
-    """
-    # The log rows are grouped by the login as written, and the few spellings are merged afterwards.
-    # Taking the smallest spelling right away would make Spark sort the logs instead of hashing.
-    per_spelling = report_entries(dialer).groupBy(*AGENT_DAY).agg(*named(**TOTALS))
-    if names is None:
-        names = agent_names(dialer.dialer_users)
-    return as_report(merge_spellings(per_spelling).join(names, AGENT))
-
-
-def reported_agent_days(dialer: Dialer) -> DataFrame:
-    """The report's figures once per agent and day, under the folded login and without names."""
-    worked = agent_day_totals(report_entries(dialer)).where("events > 0")
-    reported = worked.join(listed_agents(dialer.dialer_users), AGENT, "left_semi")
-    return zero_filled(with_time_figures(reported)).select(*AGENT_DAY, *FIGURES)
-
-
-def call_figures(entries: DataFrame) -> DataFrame:
-    """The four figures that come from the call log, per agent and day that has a call."""
-    totals = agent_day_totals(entries.where("is_call"))
-    return totals.select(*AGENT_DAY, *COUNTS).drop("booked_calls", "answering_machine_calls")
-
-
-def event_figures(entries: DataFrame) -> DataFrame:
-    """The four figures that come from the agent log, per agent and day that has an event."""
-    return with_time_figures(agent_day_totals(entries.where("NOT is_call"))).select(
-        *AGENT_DAY,
-        "booked_calls",
-        "answering_machine_calls",
-        "average_wait_sec",
-        "total_dialer_time",
-    )
+def _entries(log: DataFrame, time: str, flags: DataFrame) -> DataFrame:
+    dated = log.where(f"agent_id IS NOT NULL AND {time} IS NOT NULL")
+    return with_flags(dated.selectExpr("*", f"to_date({time}) AS log_date"), flags)
 
 
-def roster(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
-    """Who is reported on which day: listed agents with an agent-log row, once for each name."""
-    worked = by_agent(agent_log.where("event_time IS NOT NULL")).selectExpr(
-        *AGENT, "to_date(event_time) AS log_date"
-    )
-    return worked.distinct().join(agent_names(dialer_users), AGENT)
+def _quotient(dividend: str, divisor: str) -> str:
+    """Division to four decimals, halves away from zero. Doubles would misplace exact halves."""
+    return f"round(try_divide(CAST({dividend} AS DECIMAL(20)), CAST({divisor} AS DECIMAL(20))), 4)"

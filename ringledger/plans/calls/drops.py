@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.functions.codes import IS_DROP, fold
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.functions.times import plus_seconds, seconds_between
 from ringledger.operators.intervals import with_open_members
 from ringledger.operators.logs import CALL, LEAD, dated_lead_calls, distinct_calls, timed_work
@@ -17,7 +17,7 @@ def rolling_drop_rate(spark: SparkSession, data_dir: str, limit_percent: int = 3
     calls = read_table(spark, data_dir, "call_log").where("call_date IS NOT NULL")
     dated = calls.selectExpr("*", "to_date(call_date) AS log_date")
     once = distinct_calls(dated, "campaign_id", "log_date", "status")
-    week = "OVER (PARTITION BY call_center, campaign_id ORDER BY log_date RANGE 6 PRECEDING)"
+    week = over(["call_center", "campaign_id"], "log_date", "RANGE 6 PRECEDING")
     return (
         with_flags(once, read_system_flags(spark, data_dir))
         .groupBy("call_center", "campaign_id", "log_date")
@@ -37,26 +37,19 @@ def rolling_drop_rate(spark: SparkSession, data_dir: str, limit_percent: int = 3
 
 def drops_with_waiting_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dropped call, the agents who were waiting for a call just then: a routing fault."""
-    # A row counts site-wide, under the null scope, and once more within its campaign.
-    scopes = "explode(array_distinct(array(NULL, campaign_id))) AS scope"
     calls = read_table(spark, data_dir, "call_log").withColumn("status", fold("status"))
-    dropped = calls.where(f"{IS_DROP} AND call_date IS NOT NULL").selectExpr("*", scopes)
-    drops = distinct_calls(dropped, "call_date", "scope")
+    dropped = calls.where(f"{IS_DROP} AND call_date IS NOT NULL")
+    drops = distinct_calls(dropped, "call_date", "campaign_id")
     waits = (
         timed_work(read_table(spark, data_dir, "agent_log"))
         .withColumn("start_at", plus_seconds("event_time", "pause_sec"))
         .withColumn("end_at", plus_seconds("start_at", "wait_sec"))
-        .selectExpr("call_center", "agent_id", "start_at", "end_at", scopes)
     )
-    return (
-        with_open_members(drops, "call_date", waits, ["call_center", "scope"], "agent_id")
-        .groupBy(*CALL, "call_date")
-        .agg(
-            *named(
-                waiting_agents="sum(IF(scope IS NULL, open_members, 0))",
-                same_campaign_agents="sum(IF(scope IS NULL, 0, open_members))",
-            )
-        )
+    counted = with_open_members(
+        drops, "call_date", waits, ["call_center"], member="agent_id", tag="campaign_id"
+    )
+    return counted.drop("campaign_id").withColumnsRenamed(
+        {"open_members": "waiting_agents", "open_with_tag": "same_campaign_agents"}
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import scratch_folder
 from ringledger.functions.codes import IS_DISCONNECTED, fold
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.jobs.lead_sketches import LeadSketches
-from ringledger.operators.logs import CALL, LEAD, dated_lead_calls, distinct_calls
+from ringledger.operators.joins import salted_lookup
+from ringledger.operators.logs import LEAD, dated_lead_calls, distinct_calls
 from ringledger.operators.ordering import first_rows
 from ringledger.operators.statuses import with_flags
 from ringledger.sources.tables import read_flags, read_table
@@ -20,16 +21,15 @@ def lead_attempt_funnel(spark: SparkSession, data_dir: str, last_attempt: int =
     ``last_attempt`` stands for that attempt and all later ones. Their counts are the site's totals
     less the earlier attempts, so a lead's calls never have to be numbered to the end.
     """
-    flagged = with_flags(
-        dated_lead_calls(read_table(spark, data_dir, "call_log")), read_flags(spark, data_dir)
-    )
-    calls = distinct_calls(flagged, "lead_id", "call_date", "is_human", "is_sale")
+    dated = dated_lead_calls(read_table(spark, data_dir, "call_log"))
+    once = distinct_calls(dated, "lead_id", "call_date", "status")
+    calls = with_flags(once, read_flags(spark, data_dir))
     counts = named(
         calls="count(*)", human_calls="count_if(is_human)", sale_calls="count_if(is_sale)"
     )
-    contacts_so_far = "count_if(is_human) OVER (PARTITION BY call_center, lead_id ORDER BY attempt)"
+    contacts_so_far = f"count_if(is_human) {over(LEAD, 'attempt')}"
     early = (
-        first_rows(calls, LEAD, ["call_date", "call_id"], last_attempt - 1, "attempt")
+        first_rows(calls, LEAD, "call_date, call_id", last_attempt - 1, "attempt")
         .selectExpr("*", f"is_human AND {contacts_so_far} = 1 AS is_first_contact")
         .groupBy("call_center", "attempt")
         .agg(*counts, *named(first_contacts="count_if(is_first_contact)"))
@@ -54,9 +54,8 @@ def disconnected_redials(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = dated_lead_calls(read_table(spark, data_dir, "call_log"))
     calls = calls.withColumn("status", fold("status"))
     found = calls.where(IS_DISCONNECTED).groupBy(*LEAD).agg(*named(first_adc_at="min(call_date)"))
-    # Copies are dropped after the join, where few rows are left. As that regroups them by call,
-    # Spark is also free to split a heavily dialed lead over several tasks of the join.
-    redials = calls.join(found, LEAD).where("call_date > first_adc_at").dropDuplicates(CALL)
+    later = salted_lookup(calls, found, LEAD).where("call_date > first_adc_at")
+    redials = distinct_calls(later, "lead_id", "first_adc_at", "call_date", "status")
     return redials.groupBy(*LEAD, "first_adc_at").agg(
         *named(
             redials="count(*)",

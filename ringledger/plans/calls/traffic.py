@@ -65,5 +65,5 @@ def call_review_sample(
     )
     group = [*AGENT, "week_start"]
     sizes = eligible.groupBy(*group).agg(*named(eligible_calls="count(*)"))
-    drawn = first_rows(eligible, group, ["lot", "call_id"], per_week, "pick")
+    drawn = first_rows(eligible, group, "lot, call_id", per_week, "pick")
     return drawn.join(sizes, group).select(*group, "pick", "call_id", "eligible_calls")

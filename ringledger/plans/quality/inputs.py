@@ -7,7 +7,6 @@ from ringledger.functions.codes import IS_DROP, fold
 from ringledger.functions.expressions import named, sums
 from ringledger.jobs.validation import ValidatedLog
 from ringledger.operators.directory import AGENT, AGENT_DAY, by_agent, listed_agents
-from ringledger.operators.logs import CALL
 from ringledger.operators.statuses import STATUS
 from ringledger.sources.tables import read_both_logs, read_flags, read_table
 
@@ -74,7 +73,7 @@ def call_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_both_logs(spark, data_dir)
         .where("call_id IS NOT NULL")
         .withColumn("status", fold("status"))
-        .groupBy(*CALL)
+        .groupBy("call_id", "call_center")
         .agg(
             *named(
                 in_calls="bool_or(is_call)",

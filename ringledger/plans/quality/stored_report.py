@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.days import DayRange
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.functions.times import run_time
 from ringledger.operators.directory import AGENT_DAY
 from ringledger.operators.history import latest_rows
@@ -67,7 +67,7 @@ def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(in_outage="count(outage_id) > 0"))
     )
     # Within a run of consecutive days, the date and the row number rise together.
-    run = "log_date - row_number() OVER (PARTITION BY call_center ORDER BY log_date)"
+    run = f"log_date - row_number() {over(['call_center'], 'log_date')}"
     return (
         explained.selectExpr("*", f"{run} AS run")
         .groupBy("call_center", "run")

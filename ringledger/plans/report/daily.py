@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.days import DayRange
 from ringledger.functions.expressions import named, sums
 from ringledger.operators.directory import AGENT, agent_attribute, by_agent
+from ringledger.operators.joins import salted_lookup
 from ringledger.operators.report import TOTALS, daily_report, reported_agent_days
 from ringledger.operators.statuses import STATUS, flags_by_status, status_listings, with_flags
 from ringledger.periods import REPORT_DATE
@@ -52,20 +53,16 @@ def booked_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = by_agent(read_table(spark, data_dir, "agent_log").where("event_time IS NOT NULL"))
     names = agent_attribute(read_table(spark, data_dir, "dialer_users"), "full_name")
-    return (
-        with_flags(events, read_flags(spark, data_dir))
-        .where("is_sale")
-        .join(names, AGENT)
-        .selectExpr(
-            "call_center",
-            "event_id",
-            "agent_id",
-            "full_name",
-            "event_time",
-            "status",
-            "talk_sec",
-            "IF(is_system_sale, IF(is_campaign_sale, 'both', 'system'), 'campaign') AS flagged_by",
-        )
+    bookings = with_flags(events, read_flags(spark, data_dir)).where("is_sale")
+    return salted_lookup(bookings, names, AGENT).selectExpr(
+        "call_center",
+        "event_id",
+        "agent_id",
+        "full_name",
+        "event_time",
+        "status",
+        "talk_sec",
+        "IF(is_system_sale, IF(is_campaign_sale, 'both', 'system'), 'campaign') AS flagged_by",
     )
 
 

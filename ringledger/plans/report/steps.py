@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.days import DayRange
 from ringledger.operators import report
 from ringledger.operators.directory import AGENT, AGENT_DAY, agent_names, by_agent
+from ringledger.operators.joins import salted_lookup
 from ringledger.operators.logs import LOG_NAME, both_logs
 from ringledger.operators.statuses import keep_flagged, keep_status
 from ringledger.periods import REPORT_DATE
@@ -43,7 +44,7 @@ def agent_directory_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of listed agents, once for each of the agent's names."""
     events = by_agent(read_table(spark, data_dir, "agent_log"))
     names = agent_names(read_table(spark, data_dir, "dialer_users"))
-    return events.join(names, AGENT).select(*AGENT, "full_name", "event_id", "event_time")
+    return salted_lookup(events, names, AGENT).select(*AGENT, "full_name", "event_id", "event_time")
 
 
 def active_agent_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +97,10 @@ def total_dialer_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with all eight figures, left null where the logs have nothing to say."""
     dialer = read_dialer(spark, data_dir)
-    entries = report.report_entries(dialer)
     joined = (
         report.roster(dialer.agent_log, dialer.dialer_users)
-        .join(report.event_figures(entries), AGENT_DAY, "left")
-        .join(report.call_figures(entries), AGENT_DAY, "left")
+        .join(report.with_time_figures(report.event_totals(dialer)), AGENT_DAY, "left")
+        .join(report.call_totals(dialer), AGENT_DAY, "left")
     )
     return conform(joined, REPORT, "figures")
 
@@ -111,13 +111,13 @@ def zero_filled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _call_figure(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
-    entries = report.report_entries(read_dialer(spark, data_dir))
-    return _typed(report.call_figures(entries).select(*AGENT_DAY, figure))
+    totals = report.call_totals(read_dialer(spark, data_dir))
+    return _typed(totals.select(*AGENT_DAY, figure))
 
 
 def _event_figure(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
-    entries = report.report_entries(read_dialer(spark, data_dir))
-    return _typed(report.event_figures(entries).select(*AGENT_DAY, figure))
+    totals = report.event_totals(read_dialer(spark, data_dir))
+    return _typed(report.with_time_figures(totals).select(*AGENT_DAY, figure))
 
 
 def _typed(figures: DataFrame) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.functions.expressions import named, sums
+from ringledger.functions.expressions import named, over, sums
 from ringledger.operators.directory import AGENT, AGENT_DAY
 from ringledger.operators.histograms import histogram, with_median, with_standing
 from ringledger.operators.history import latest_rows
+from ringledger.operators.joins import lookup
 from ringledger.operators.report import zero_filled
 from ringledger.sources.tables import read_table
 
-_BY_DAY = "PARTITION BY call_center, agent_id ORDER BY log_date"
-
 
 def agent_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals and rates per agent, with their standing by bookings across all sites."""
@@ -34,7 +33,7 @@ def agent_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's figures over the seven calendar days up to each of their reported days."""
-    week = f"OVER ({_BY_DAY} RANGE 6 PRECEDING)"
+    week = over(AGENT, "log_date", "RANGE 6 PRECEDING")
     return (
         zero_filled(latest_rows(read_table(spark, data_dir, "report_history")))
         .selectExpr(
@@ -54,8 +53,8 @@ def agent_booking_droughts(spark: SparkSession, data_dir: str, min_days: int = 3
         latest_rows(read_table(spark, data_dir, "report_history"))
         .selectExpr(
             "*",
-            f"count_if(NOT booked_calls <=> 0) OVER ({_BY_DAY}) AS run",
-            f"lead(log_date) OVER ({_BY_DAY}) IS NULL AS is_latest",
+            f"count_if(NOT booked_calls <=> 0) {over(AGENT, 'log_date')} AS run",
+            f"lead(log_date) {over(AGENT, 'log_date')} IS NULL AS is_latest",
         )
         .where("booked_calls = 0")
         .groupBy(*AGENT, "run")
@@ -86,7 +85,7 @@ def agent_day_outliers(spark: SparkSession, data_dir: str, min_score: float = 5.
     distances = centered.selectExpr("*", "abs(total_calls - site_median) AS distance")
     norms = with_median(distances, site, "distance", "site_mad")
     return (
-        days.join(norms.select(*site, "site_median", "site_mad").distinct(), site)
+        lookup(days, norms.select(*site, "site_median", "site_mad").distinct(), site)
         .where(f"site_mad > 0 AND abs(total_calls - site_median) > {min_score} * site_mad")
         .selectExpr("*", "(total_calls - site_median) / site_mad AS score")
     )

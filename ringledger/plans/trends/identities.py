@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import materialize
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.operators.components import component_roots
 from ringledger.operators.directory import AGENT
 from ringledger.operators.history import attributed, latest_rows
+from ringledger.operators.joins import lookup
 from ringledger.sources.tables import read_table
 
 
@@ -15,8 +16,7 @@ def agent_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A version is valid from its first day up to the next version's; the current one has no end.
     """
-    by_day = "OVER (PARTITION BY call_center, agent_id ORDER BY log_date)"
-    by_version = "OVER (PARTITION BY call_center, agent_id ORDER BY version_no)"
+    by_day, by_version = over(AGENT, "log_date"), over(AGENT, "version_no")
     return (
         latest_rows(read_table(spark, data_dir, "report_history"))
         .selectExpr("*", f"NOT struct(full_name) <=> lag(struct(full_name)) {by_day} AS is_change")
@@ -37,7 +37,7 @@ def linked_agent_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     carried = materialize(carried.distinct(), "names")
     # Linking each login to the first one with the same name connects as much as all pairs would.
     firsts = carried.groupBy("name").agg(*named(first_node="min(node)"))
-    roots = component_roots(carried.join(firsts, "name"), "node", "first_node")
+    roots = component_roots(lookup(carried, firsts, ["name"]), "node", "first_node")
     members = (
         carried.selectExpr("node", "node AS root")
         .unionByName(roots)
@@ -47,7 +47,7 @@ def linked_agent_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = members.groupBy("root").agg(
         *named(cluster_logins="count(*)", cluster_sites="count(DISTINCT node.call_center)")
     )
-    return members.join(clusters, "root").selectExpr(
+    return lookup(members, clusters, ["root"]).selectExpr(
         "node.*",
         "root.call_center AS root_call_center",
         "root.agent_id AS root_agent_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.expressions import named, sums
+from ringledger.functions.expressions import named, over, sums
 from ringledger.functions.times import week_start
 from ringledger.operators.directory import AGENT
 from ringledger.operators.grids import fill_steps
@@ -35,13 +35,11 @@ def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's week against the week before: calls, bookings, and agents who came and went."""
-
-    def week_before(keys: str) -> str:
-        frame = "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-        return f"OVER (PARTITION BY {keys} ORDER BY week_start {frame})"
+    week_before = "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
+    site_before = over(["call_center"], "week_start", week_before)
 
     def change(total: str) -> str:
-        earlier = f"sum({total}) {week_before('call_center')}"
+        earlier = f"sum({total}) {site_before}"
         return f"try_divide({total} - {earlier}, {earlier})"
 
     return (
@@ -49,7 +47,7 @@ def site_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("week_start", week_start("log_date"))
         .groupBy(*AGENT, "week_start")
         .agg(*sums("total_calls", "booked_calls"))
-        .selectExpr("*", f"count(*) {week_before('call_center, agent_id')} AS stayed")
+        .selectExpr("*", f"count(*) {over(AGENT, 'week_start', week_before)} AS stayed")
         .groupBy("call_center", "week_start")
         .agg(*sums("total_calls", "booked_calls", "stayed"), *named(agents="count(*)"))
         .selectExpr(
@@ -57,7 +55,7 @@ def site_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{change('total_calls')} AS calls_change",
             f"{change('booked_calls')} AS booked_change",
             "agents - stayed AS agents_joined",
-            f"coalesce(sum(agents) {week_before('call_center')}, 0) - stayed AS agents_left",
+            f"coalesce(sum(agents) {site_before}, 0) - stayed AS agents_left",
         )
     )
 
@@ -71,13 +69,13 @@ def agent_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("week", week_start("log_date"))
         .select(*AGENT, "week")
         .distinct()
-        .selectExpr("*", "min(week) OVER (PARTITION BY call_center, agent_id) AS cohort_week")
+        .selectExpr("*", f"min(week) {over(AGENT)} AS cohort_week")
         .groupBy(*cohort, "week")
         .agg(*named(active_agents="count(*)"))
     )
     last_day = history.selectExpr("max(log_date)").scalar()
     weeks = F.sequence("cohort_week", last_day, F.expr("INTERVAL 7 DAYS"))
-    size = "first(active_agents) OVER (PARTITION BY call_center, cohort_week ORDER BY week)"
+    size = f"first(active_agents) {over(cohort, 'week')}"
     return (
         fill_steps(active, cohort, "week", weeks, ["active_agents"])
         .selectExpr(

@@ -31,7 +31,7 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = tabs.where("snapshot_date IS NOT NULL").selectExpr(
         "*", "-unix_date(snapshot_date) AS age", "shiftright(tab_index, 16) AS stretch"
     )
-    ordered = with_position(dated, ["workbook_id"], ["age", "stretch"], ["tab_index", "tab_id"])
+    ordered = with_position(dated, ["workbook_id"], ["age", "stretch"], "tab_index, tab_id")
     undated = tabs.where("snapshot_date IS NULL")
     return ordered.unionByName(undated, allowMissingColumns=True).selectExpr(
         "tab_id",

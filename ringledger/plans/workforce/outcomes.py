@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.codes import fold
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.functions.times import week_start
 from ringledger.operators.directory import AGENT, agent_attribute, by_agent
 from ringledger.operators.histograms import histogram, with_median, with_standing
@@ -39,19 +39,18 @@ def agent_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*outcome)
         .agg(*named(log_rows="sum(frequency)", median_talk_sec="max(middle)"))
     )
+    # An agent or a site has one row per status by now, so the windows are as small as that list.
     of_sites = (
         events.groupBy(*STATUS)
         .count()
         .selectExpr(
             "call_center AS site",
             "status AS code",
-            "count / sum(count) OVER (PARTITION BY call_center) AS site_share",
+            f"count / sum(count) {over(['call_center'])} AS site_share",
         )
     )
-    return of_agents.join(of_sites, F.expr("call_center = site AND status <=> code")).selectExpr(
-        *outcome,
-        "log_rows",
-        "log_rows / sum(log_rows) OVER (PARTITION BY call_center, agent_id) AS agent_share",
-        "site_share",
-        "median_talk_sec",
+    return (
+        of_agents.selectExpr("*", f"log_rows / sum(log_rows) {over(AGENT)} AS agent_share")
+        .join(of_sites, F.expr("call_center = site AND status <=> code"))
+        .select(*outcome, "log_rows", "agent_share", "site_share", "median_talk_sec")
     )

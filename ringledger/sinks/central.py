@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.days import DayRange
+from ringledger.files import materialize
+from ringledger.frames import cached
 from ringledger.operators.history import merged, without_copies
 from ringledger.schemas import REPORT, REPORT_HISTORY, TEXT, conform, extended
 from ringledger.sinks.published import PublishedTable, days_in
@@ -26,7 +28,7 @@ def with_ids(rows: DataFrame, last_id: int) -> DataFrame:
 
 def highest_id(rows: DataFrame) -> int:
     """The highest ``id``, or 0 without rows."""
-    return rows.agg(F.max("id")).first()[0] or 0
+    return rows.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
 def _on_days(days: Iterable[date | str]) -> str:
@@ -80,16 +82,13 @@ class CentralTable:
 
     def merge(self, report: DataFrame) -> None:
         """Update the stored agent-days that ``report`` has, keeping their ids; insert the rest."""
-        report.persist()
-        try:
+        with cached(report):
             dates = days_in(report)
             self._write(merged(self.read(dates), report), replacing=dates)
-        finally:
-            report.unpersist()
 
     def deduplicate(self) -> DataFrame:
         """Drop the copies left by repeated runs; return the survivors with their ``copies``."""
-        survivors = without_copies(self.read())
+        survivors = materialize(without_copies(self.read()), "survivors")
         if dates := days_in(survivors.where("copies > 1")):
             self._write(survivors.where(_on_days(dates)), replacing=dates)
         return survivors

@@ -17,13 +17,15 @@ from datetime import date
 from posixpath import basename
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringledger.days import DayRange
 from ringledger.files import NO_VALUE, SharedPath, partition_folder
 from ringledger.formats import PARQUET, FileFormat
 from ringledger.frames import no_rows
+from ringledger.operators.joins import lookup
 from ringledger.schemas import TEXT, extended
 
 
@@ -37,10 +39,15 @@ def days_in(rows: DataFrame) -> list[date]:
     return [row.log_date for row in rows.select("log_date").distinct().collect()]
 
 
+def day_of(folder: str) -> date | None:
+    """The day that a folder of a table partitioned by day stands for."""
+    value = folder.rpartition("=")[2]
+    return None if value == NO_VALUE else date.fromisoformat(value)
+
+
 def days_of(folders: Iterable[str]) -> set[date | None]:
-    """The days that folders of a table partitioned by day stand for."""
-    values = (folder.rpartition("=")[2] for folder in folders)
-    return {None if value == NO_VALUE else date.fromisoformat(value) for value in values}
+    """The days of several folders."""
+    return {day_of(folder) for folder in folders}
 
 
 class PublishedTable:
@@ -126,6 +133,18 @@ class PublishedTable:
         """Put rows in place of some partitions, or of all; those without new rows are emptied."""
         self.publish(self.stage(self.balanced(rows)), self.folders_of(partitions), **notes)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str | Column], **notes: Any) -> None:
+        """Put rows, arranged as they are, in place of the stored ones with the same ``key``.
+
+        The key must determine the partition. ``rows`` is computed only once.
+        """
+        staged = self.stage(rows)
+        if retired := self.superseded_by(staged):
+            renewed = self.read_folders(staged).select(F.struct(*key).alias("_key")).distinct()
+            stored = self.read_folders(retired).withColumn("_key", F.struct(*key))
+            staged += self.stage(self.balanced(lookup(stored, renewed, ["_key"], "left_anti")))
+        self.publish(staged, retired, **notes)
+
     def _folders_in(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
@@ -146,13 +165,3 @@ class SiteDayTable(PublishedTable):
     def days_within(self, days: DayRange) -> list[date]:
         """The days of a range that have rows."""
         return [day for day in days_of(self.folders) if day and day in days]
-
-    def replace_site_days(self, rows: DataFrame) -> None:
-        """Store rows as they are arranged, in place of exactly the site-days that they have."""
-        staged = self.stage(rows)
-        if retired := self.superseded_by(staged):
-            site_day = "struct(log_date, call_center) AS site_day"
-            renewed = self.read_folders(staged).selectExpr(site_day).distinct()
-            others = self.read_folders(retired).selectExpr("*", site_day)
-            staged += self.stage(others.join(renewed, "site_day", "left_anti"))
-        self.publish(staged, retired)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.formats import CSV
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, over
 from ringledger.functions.labels import parse_tab_title, tab_title, workbook_title
 from ringledger.schemas import REPORT, TEXT, extended
 from ringledger.sinks.published import PublishedTable
@@ -48,7 +48,7 @@ class Workbooks:
                 name_chars="sum(coalesce(length(full_name), 0))",
             )
         )
-        newest_first = "row_number() OVER (PARTITION BY workbook_title ORDER BY log_date DESC) - 1"
+        newest_first = f"row_number() {over(['workbook_title'], 'log_date DESC')} - 1"
         return tabs.withColumn("log_date", parse_tab_title("tab_title")).selectExpr(
             *_TITLES,
             "log_date",

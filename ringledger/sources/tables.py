@@ -52,8 +52,13 @@ def read_table(
         rows = open_central(spark, data_dir).read()
     else:
         rows = _read_parquet(spark, f"{path}.parquet")
-    rows = conform(rows, subset(TABLES[name], columns or TABLES[name].names), name)
-    return rows.where(days.condition(LOG_TIMES[name])) if days and name in LOG_TIMES else rows
+    schema = subset(TABLES[name], columns or TABLES[name].names)
+    if not days or name not in LOG_TIMES:
+        return conform(rows, schema, name)
+    # Spark skips no Parquet row groups by zoneless times, so only a layout by day saves reading.
+    if "log_date" in rows.columns:
+        rows = rows.where(days.condition("log_date"))
+    return conform(rows, schema, name).where(days.condition(LOG_TIMES[name]))
 
 
 def read_dialer(spark: SparkSession, data_dir: str, days: DayRange | None = None) -> Dialer:

@@ -11,8 +11,8 @@ from ringledger.functions.expressions import named
 from ringledger.functions.times import as_instant, as_local_time
 from ringledger.operators.logs import CALL
 from ringledger.operators.statuses import with_flags
-from ringledger.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, struct
-from ringledger.sinks.published import PublishedTable, days_in
+from ringledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIME, struct
+from ringledger.sinks.published import PublishedTable
 from ringledger.streaming.runner import run_batches
 
 _ALERTS = struct(
@@ -22,6 +22,7 @@ _ALERTS = struct(
     drop_calls=BIGINT,
     answered_calls=BIGINT,
     drop_rate=DOUBLE,
+    over_limit=BOOLEAN,
     log_date=DATE,
 )
 
@@ -43,9 +44,13 @@ class AlertRule:
 class DropAlerts:
     """Sliding windows over watermarked, deduplicated calls, so that the state stays bounded.
 
+    Every window with enough drops is stored. Its alert stands while ``over_limit`` is true, and is
+    withdrawn if later calls bring the window back under the limit.
+
     Rows are expected roughly in the order of ``written_at``. ``disorder_sec`` is how far one may
-    trail the newest row seen, and has to cover the sites' time zones and delivery delays. An alert
-    is withdrawn if later calls bring its window back under the limit.
+    trail the newest row seen, and has to cover the sites' time zones and delivery delays; Spark
+    reports rows beyond it as ``numRowsDroppedByWatermark``. To replay old files in any order, pass
+    None, which keeps all state instead.
     """
 
     def __init__(
@@ -53,7 +58,7 @@ class DropAlerts:
         spark: SparkSession,
         path: str,
         rule: AlertRule = AlertRule(),
-        disorder_sec: int = 7 * 86400,
+        disorder_sec: int | None = 7 * 86400,
     ):
         self.rule, self.disorder_sec = rule, disorder_sec
         self.table = PublishedTable(spark, path, _ALERTS)
@@ -63,35 +68,35 @@ class DropAlerts:
     ) -> StreamingQuery:
         rule = self.rule
         is_timely = f"abs(written_at - call_date) <= INTERVAL {rule.max_lag_sec:d} SECONDS"
-        # The newest call can be a full lag ahead of its writing, and the oldest a full lag behind.
-        delay_sec = 2 * rule.max_lag_sec + self.disorder_sec + 1
-        windows = (
+        answered = (
             with_flags(call_log.where(is_timely), flags)
             .where(f"is_human OR {IS_DROP}")
             .withColumn("instant", as_instant("call_date"))
             .select(*CALL, "instant", "status")
-            .withWatermark("instant", f"{delay_sec} seconds")
-            .dropDuplicates([*CALL, "instant"])
+        )
+        if self.disorder_sec is not None:
+            # The newest call can be a full lag ahead of its writing, and the oldest a lag behind.
+            delay_sec = 2 * rule.max_lag_sec + self.disorder_sec + 1
+            answered = answered.withWatermark("instant", f"{delay_sec} seconds")
+        windows = (
+            answered.dropDuplicates([*CALL, "instant"])
             .groupBy("call_center", F.window("instant", rule.window, rule.slide))
             .agg(*named(drop_calls=f"count_if({IS_DROP})", answered_calls="count(*)"))
+            .where(f"drop_calls >= {rule.min_drops:d}")
+            .withColumns({f"window_{e}": as_local_time(f"window.{e}") for e in ("start", "end")})
+            .selectExpr(
+                "*",
+                "drop_calls / answered_calls AS drop_rate",
+                f"100 * drop_calls > {rule.limit_percent} * answered_calls AS over_limit",
+                "to_date(window_start) AS log_date",
+            )
         )
         return run_batches(windows, self.table, self._store, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("log_date")
+        """The alerts that stand."""
+        return self.table.read().where("over_limit").drop("over_limit", "log_date")
 
     def _store(self, windows: DataFrame, batch_id: int) -> None:
-        changed = windows.withColumns(
-            {f"window_{edge}": as_local_time(f"window.{edge}") for edge in ("start", "end")}
-        ).selectExpr(
-            "* EXCEPT (window)",
-            "drop_calls / answered_calls AS drop_rate",
-            "to_date(window_start) AS log_date",
-        )
-        alerts = changed.where(
-            f"drop_calls >= {self.rule.min_drops}"
-            f" AND 100 * drop_calls > {self.rule.limit_percent} * answered_calls"
-        )
-        if days := days_in(changed):
-            kept = self.table.read(days).join(changed, ["call_center", "window_start"], "left_anti")
-            self.table.replace(kept.unionByName(alerts), days, batch_id=batch_id)
+        key = ["call_center", "window_start"]
+        self.table.upsert(self.table.balanced(windows), key, batch_id=batch_id)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import fold
-from ringledger.operators.directory import AGENT, agent_names
-from ringledger.operators.report import agent_day_totals, as_report, flagged_entries
+from ringledger.functions.expressions import named
+from ringledger.operators.directory import AGENT, agent_names, by_agent
+from ringledger.operators.logs import both_logs
+from ringledger.operators.report import TOTALS, as_report
+from ringledger.operators.statuses import with_flags
 from ringledger.schemas import REPORT
-from ringledger.sinks.published import PublishedTable, days_in
+from ringledger.sinks.published import PublishedTable
 from ringledger.streaming.runner import run_batches
 
 
@@ -31,7 +34,12 @@ class LiveReport:
         flags: DataFrame,
         every: str | None = None,
     ) -> StreamingQuery:
-        totals = agent_day_totals(flagged_entries(call_log, agent_log, flags))
+        logs = both_logs(call_log, agent_log.selectExpr("*", "agent_id AS spelling"))
+        totals = (
+            with_flags(by_agent(logs.where("logged_at IS NOT NULL")), flags)
+            .groupBy("agent_id", "call_center", "log_date")
+            .agg(*named(spelling="min(spelling)", **TOTALS))
+        )
         store = partial(self._store, agent_names(dialer_users))
         return run_batches(totals, self.table, store, every)
 
@@ -39,9 +47,6 @@ class LiveReport:
         return self.table.read()
 
     def _store(self, names: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        days = days_in(changed)
-        outdated = changed.selectExpr("call_center", "log_date", "agent_id AS login")
-        stored = self.table.read(days).withColumn("login", fold("agent_id"))
-        kept = stored.join(outdated, outdated.columns, "left_anti").drop("login")
-        rows = kept.unionByName(as_report(changed.join(names, AGENT)))
-        self.table.replace(rows, days, batch_id=batch_id)
+        rows = as_report(changed.join(names, AGENT))
+        key = ["log_date", "call_center", fold("agent_id")]
+        self.table.upsert(self.table.balanced(rows), key, batch_id=batch_id)

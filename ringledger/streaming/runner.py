@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringledger.frames import no_rows
 from ringledger.functions.expressions import named
 from ringledger.schemas import TABLES
-from ringledger.sinks.published import PublishedTable
+from ringledger.sinks.published import PublishedTable, day_of
 
 
 def read_inbox(
@@ -47,12 +48,10 @@ def run_batches(
         if has_batch(table, batch_id):
             # A replayed batch still has to be computed, since that is what advances Spark's state.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            # A stateful stream's session has adaptive execution switched off. A union belongs to
+            # the session of its first input, so this hands the batch back to the caller's.
+            store(no_rows(table.spark, batch.schema).unionByName(batch), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -69,16 +68,16 @@ def append_unseen(
     """Append the log rows that a table by day does not have yet, and return their folders.
 
     The table itself is the memory of what was seen, so a redelivery is recognized however late it
-    comes. Copies are identical, so only stored rows of the batch's days are looked at, and of
-    those only the files that reach up to the batch's earliest ``written_at``.
+    comes. Copies are identical, so a stored one can only be in a folder of the same day whose rows
+    reach up to its ``written_at``. While rows arrive in order, there is no such folder to read.
     """
     if not has_batch(table, batch_id):
-        per_day = batch.groupBy("log_date").agg(*named(since="min(written_at)"))
-        earliest = dict(per_day.collect())
-        unseen = batch.distinct()
-        if table.folders_of(earliest):
-            recent = f"written_at >= TIMESTAMP_NTZ '{min(earliest.values())}'"
-            unseen = unseen.join(table.read(earliest).where(recent), list(key), "left_anti")
+        times = named(first="string(min(written_at))", last="string(max(written_at))")
+        written = {row.log_date: row for row in batch.groupBy("log_date").agg(*times).collect()}
+        reach = table.notes.get("written_until", {})
+        rivals = [f for f in table.folders_of(written) if reach[f] >= written[day_of(f)].first]
+        unseen = batch.distinct().join(table.read_folders(rivals), list(key), "left_anti")
         staged = table.stage(table.balanced(unseen))
-        table.publish(staged, batch_id=batch_id, batch_folders=staged)
+        reach = {**reach, **{folder: written[day_of(folder)].last for folder in staged}}
+        table.publish(staged, batch_id=batch_id, batch_folders=staged, written_until=reach)
     return table.notes["batch_folders"]

@@ -1,5 +1,7 @@
 """Every plan whose result is fixed gives what its SQL definition gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ringledger.catalog import all_plans
@@ -27,14 +29,38 @@ OPEN_RESULTS = {
     "site_volume_forecast",
     "status_sale_outlook",
 }
+FIXED_RESULTS = sorted(set(PLANS) - OPEN_RESULTS)
+
+
+def check(spark, name, data_dir, is_empty):
+    result = PLANS[name](spark, data_dir)
+    if is_empty:
+        assert result.collect() == []
+    else:
+        sql = definition("daily_report" if name == "report_rows" else name)
+        assert_matches_sql(result, data_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected checks side by side, since one small job leaves most cores idle."""
+    started = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if item.module is request.module:
+                name, data = item.callspec.params["name"], item.callspec.params.get("data", "empty")
+                data_dir = request.getfixturevalue(f"{data}_dir")
+                started[name, data] = pool.submit(check, spark, name, data_dir, data == "empty")
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(set(PLANS) - OPEN_RESULTS))
-def test_plan_matches_its_definition(spark, data_dir, name):
-    sql = definition("daily_report" if name == "report_rows" else name)
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", FIXED_RESULTS)
+def test_plan_matches_its_definition(checks, name, data):
+    checks[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(checks, name):
+    checks[name, "empty"].result()

@@ -70,7 +70,7 @@ def test_next_value(rows, records):
 
 def test_positions(rows, records):
     blocked = rows.selectExpr("*", "to_date(start_at) AS day", "hour(start_at) AS hour")
-    found = ordering.with_position(blocked, ["key"], ["day", "hour"], ["start_at", "id"])
+    found = ordering.with_position(blocked, ["key"], ["day", "hour"], "start_at, id")
     expected = [(r["id"], n) for key in "abc" for n, r in enumerate(group(records, key))]
     assert_same_rows(found.select("id", "position").collect(), expected)
 
@@ -124,11 +124,16 @@ def test_daily_peaks(rows, records):
 
 
 def test_open_members_count_overlapping_spans_once(rows, records):
-    probes = rows.selectExpr("key", "end_at AS asked")
-    found = intervals.with_open_members(probes, "asked", rows.dropna(), ["key"], "value").collect()
+    tagged = rows.selectExpr("*", "nullif(id % 3, 0) AS tag")
+    probes = tagged.selectExpr("key", "tag", "end_at AS asked")
+    spans = tagged.where("value IS NOT NULL")
+    found = intervals.with_open_members(probes, "asked", spans, ["key"], "value", "tag").collect()
     assert len(found) == len(records)
     for row in found:
-        assert row.open_members == len(set(values(open_at(records, row.key, row.asked))))
+        open_spans = open_at(records, row.key, row.asked)
+        assert row.open_members == len(set(values(open_spans)))
+        alike = [r for r in open_spans if r["id"] % 3 == row.tag]
+        assert row.open_with_tag == len(set(values(alike)))
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -40,8 +40,8 @@ def test_the_report_scans_each_log_once_for_one_day_of_few_columns(explain, log,
 
 def test_the_report_reduces_the_logs_by_hashing_before_any_shuffle(explain):
     lines = explain("agent_performance").splitlines()
-    [first] = [line for line in lines if "partial_count(wait_sec" in line]
-    assert "HashAggregate" in first
+    counting = [line for line in lines if "partial_count(1)" in line]
+    assert len(counting) == 2 and all("HashAggregate" in line for line in counting)
 
 
 def test_a_single_figure_reads_only_its_own_log(explain):

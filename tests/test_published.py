@@ -55,8 +55,8 @@ def test_only_the_delivered_site_days_are_replaced(spark, tmp_path):
     table = SiteDayTable(spark, str(tmp_path), SCHEMA)
     kept = [("007", TUESDAY, 1), ("", MONDAY, 1), ("a/b=c %41 ", None, 1)]
     renewed = [("007", MONDAY, 2), ("007", None, 2)]
-    table.replace_site_days(frame(spark, *kept, ("007", MONDAY, 1), ("007", None, 1)))
-    table.replace_site_days(frame(spark, *renewed))
+    table.append(frame(spark, *kept, ("007", MONDAY, 1), ("007", None, 1)))
+    table.upsert(frame(spark, *renewed), key=["log_date", "call_center"])
     assert_same_rows(table.read().collect(), kept + renewed)
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs end up with the batch answer, however the rows arrive and wherever they stop."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -160,6 +161,13 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_outgrown(inbox, flags, con
     assert_same_rows(inbox.deliver([*answered, drops[0]], stops=1), alerts[:1])
 
 
+def test_without_a_watermark_old_files_still_raise_their_alerts(inbox, flags):
+    inbox.feed(partial(DropAlerts, disorder_sec=None), inbox.calls, flags)
+    for key in (1, 2):
+        assert inbox.deliver([call(key, "2024-06-01 09:00", "NI")]) == []
+    assert len(inbox.deliver([call(3, "09:00", "DROP"), call(4, "09:00", "DROP")])) == 4
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job(spark, inbox):
     CallLanding(spark, str(inbox.folder / "job")).table.publish([], batch_id=5)
     inbox.feed(CallLanding, inbox.calls)
