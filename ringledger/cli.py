@@ -19,6 +19,7 @@ from ringledger.jobs.nightly import NightlyLoad, audit_table
 from ringledger.operators.sites import EXCLUSIONS, Site
 from ringledger.session import build_session
 from ringledger.sinks.database import DatabaseTable
+from ringledger.sinks.published import obsolete_folders
 from ringledger.sources import tables
 from ringledger.sources.database import Database, SiteDatabase
 from ringledger.sources.registry import read_registry_export
@@ -75,6 +76,12 @@ def gather(spark: SparkSession, args: argparse.Namespace) -> None:
     gather_logs(_registry(spark, args), args.site_folders, args.data)
 
 
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer uses. Nothing is deleted."""
+    for folder in obsolete_folders(spark, f"{args.data}/{args.table}"):
+        print(folder)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from the log files that arrive in an inbox."""
 
@@ -232,6 +239,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--site-folders", required=True, help="the folder of the sites' folders")
     _add_registry(command)
 
+    add(obsolete).add_argument("table", help="a table below the data folder")
+
     command = add(stream)
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--inbox", required=True, help="holds the folders call_log and agent_log")

@@ -88,8 +88,13 @@ def agent_attrition_model(
     cases = settled.selectExpr(*FEATURES, "double(has_left) AS share", "1L AS weight")
     logistic.train(cases, FEATURES, path, slots=128)
     scored = logistic.score(examples.where(f"cut = DATE '{scored_at}'"), path, "risk")
+    logistic.report_quality(spark, path, area_under_roc=_area_under_roc(scored))
+    return scored.select(*AGENT, "recent_days", "has_left", "risk")
+
 
+def _area_under_roc(scored: DataFrame) -> float | None:
+    """None unless some agents left and some stayed."""
+    if scored.select("has_left").distinct().count() < 2:
+        return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
-    area = evaluator.evaluate(scored.selectExpr("risk", "double(has_left) AS label"))
-    logistic.report_quality(spark, path, area_under_roc=area)
-    return scored.select(*AGENT, "recent_days", "has_left", "risk")
+    return evaluator.evaluate(scored.selectExpr("risk", "double(has_left) AS label"))

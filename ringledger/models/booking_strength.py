@@ -47,7 +47,7 @@ def campaign_adjusted_bookings(spark: SparkSession, data_dir: str, passes: int =
     )
     # Cached by agent, the cells are not shuffled again as long as the rates can be sent to them.
     # Spark cannot estimate the size of rates that it has yet to compute, so they are counted.
-    with cached(cells.repartition(*AGENT)) as by_agents:
+    with cached(cells.repartition(len(cells.inputFiles()) + 1, *AGENT)) as by_agents:
         rates = _campaign_rates(by_agents.selectExpr("*", "1D AS strength"))
         are_few = rates.count() <= _MAX_BROADCAST_CAMPAIGNS
         for done in range(2, passes + 1):

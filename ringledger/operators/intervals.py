@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringledger.files import materialize
 from ringledger.functions.expressions import named, over, sums
-from ringledger.functions.times import time_slot
+from ringledger.functions.times import slot_start, time_slot
 from ringledger.operators.ordering import BLOCK_SEC
 
 
@@ -39,6 +39,22 @@ def merge_spans(
     )
 
 
+def covered_seconds(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the whole seconds during which at least one span is open, as ``covered_sec``."""
+    block = [*keys, "block"]
+    begins = F.greatest("start_at", slot_start("block", BLOCK_SEC))
+    ends = F.least("end_at", slot_start("block + 1", BLOCK_SEC))
+    uncovered = f"end_at - least(greatest(start_at, {_latest_earlier_end(block)}), end_at)"
+    return (
+        _per_block(spans)
+        .groupBy(*block, begins.alias("start_at"))
+        .agg(F.max(ends).alias("end_at"))
+        .selectExpr(*keys, f"{uncovered} AS added")
+        .groupBy(*keys)
+        .agg(*named(covered_sec="sum(added) DIV INTERVAL 1 SECOND"))
+    )
+
+
 def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``log_date``: the ``starts``, and the ``peak`` of open spans at any of them.
 
@@ -82,11 +98,8 @@ def with_open_members(
     )
     # One row per block says which spans can matter. Once written, Spark knows how small that is.
     asked = placed.groupBy(*block).agg(*named(earliest="min(moment)", latest="max(moment)"))
-    # Every block gets its own copy of the spans that touch it, so the blocks are independent.
-    touched = F.sequence(time_slot("start_at", BLOCK_SEC), time_slot("end_at", BLOCK_SEC))
     pieces = (
-        spans.where("start_at < end_at")
-        .withColumn("block", F.explode(touched))
+        _per_block(spans)
         .join(materialize(asked, "probes"), block)
         .where("start_at <= latest AND earliest < end_at")
         .groupBy(*block, member, tag, "start_at")
@@ -117,6 +130,12 @@ def with_open_members(
     )
 
 
+def _per_block(spans: DataFrame) -> DataFrame:
+    """A copy of each span for every ``block`` that it touches, which makes blocks independent."""
+    touched = F.sequence(time_slot("start_at", BLOCK_SEC), time_slot("end_at", BLOCK_SEC))
+    return spans.where("start_at < end_at").withColumn("block", F.explode(touched))
+
+
 def _latest_earlier_end(keys: Sequence[str]) -> str:
     earlier_rows = over(keys, "start_at", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     return f"max(end_at) {earlier_rows}"

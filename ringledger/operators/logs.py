@@ -6,7 +6,7 @@ delivery; jobs that follow calls through time count each call once.
 
 from pyspark.sql import DataFrame
 
-from ringledger.functions.times import sound_duration
+from ringledger.functions.times import plus_seconds, sound_duration
 from ringledger.operators.directory import by_agent
 from ringledger.schemas import DURATIONS
 
@@ -34,9 +34,15 @@ def dated_lead_calls(call_log: DataFrame) -> DataFrame:
 
 
 def timed_work(agent_log: DataFrame) -> DataFrame:
-    """The rows with an agent and a time, with unusable durations set to 0."""
-    return by_agent(agent_log.where("event_time IS NOT NULL")).withColumns(
-        {duration: sound_duration(duration) for duration in DURATIONS}
+    """The rows with an agent and a time, with unusable durations set to 0.
+
+    Each lasts the sum of its durations, ``logged_sec``, from ``start_at`` to ``end_at``.
+    """
+    return (
+        by_agent(agent_log.where("event_time IS NOT NULL"))
+        .withColumns({duration: sound_duration(duration) for duration in DURATIONS})
+        .selectExpr("*", "event_time AS start_at", f"{' + '.join(DURATIONS)} AS logged_sec")
+        .withColumn("end_at", plus_seconds("start_at", "logged_sec"))
     )
 
 

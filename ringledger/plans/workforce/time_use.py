@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.functions.expressions import named, sums
-from ringledger.functions.times import plus_seconds, slot_start, time_slot, week_start
+from ringledger.functions.times import slot_start, time_slot, week_start
 from ringledger.operators.directory import AGENT, agent_attribute
 from ringledger.operators.intervals import merge_spans
 from ringledger.operators.logs import distinct_events, timed_work
 from ringledger.schemas import DURATIONS
 from ringledger.sources.tables import read_table
 
-_LOGGED_SEC = f"{' + '.join(DURATIONS)} AS logged_sec"
-
 
 def agent_shifts(spark: SparkSession, data_dir: str, max_break_sec: int = 1800) -> DataFrame:
     """Each agent's working shifts, for attendance and payroll checks.
@@ -19,11 +17,8 @@ def agent_shifts(spark: SparkSession, data_dir: str, max_break_sec: int = 1800)
     A shift ends with a break of more than ``max_break_sec``, and not at midnight.
     """
     work = timed_work(read_table(spark, data_dir, "agent_log"))
-    work = work.selectExpr("*", "event_time AS start_at", _LOGGED_SEC)
-    spans = distinct_events(work, "agent_id", "start_at", "logged_sec").selectExpr(
-        "*", "1 AS event_count"
-    )
-    spans = spans.withColumn("end_at", plus_seconds("start_at", "logged_sec"))
+    once = distinct_events(work, "agent_id", "start_at", "end_at", "logged_sec")
+    spans = once.selectExpr("*", "1 AS event_count")
     shifts = merge_spans(spans, AGENT, max_break_sec, ["event_count", "logged_sec"])
     return shifts.withColumnsRenamed({"start_at": "shift_start", "end_at": "shift_end"})
 
@@ -38,7 +33,7 @@ def staffing_by_half_hour(spark: SparkSession, data_dir: str, slot_sec: int = 18
     work = (
         timed_work(read_table(spark, data_dir, "agent_log"))
         .withColumn("start", time_slot("event_time", 1))
-        .selectExpr("*", "pause_sec + wait_sec AS before_talk_sec", _LOGGED_SEC)
+        .selectExpr("*", "pause_sec + wait_sec AS before_talk_sec")
         .where("logged_sec > 0")
     )
     slots = f"sequence(start DIV {slot_sec:d}, (start + logged_sec - 1) DIV {slot_sec:d})"

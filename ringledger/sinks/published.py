@@ -34,6 +34,34 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return SharedPath(spark, f"{path}/_versions").last_match("*.json") is not None
 
 
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that were replaced or never published, for retention tooling to clear away.
+
+    Ask only while no job is writing to the table, since its staged folders would be listed too.
+    """
+    if not is_published(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    current = set(_latest_version(spark, path)["folders"])
+    current_writes = {folder.partition("/")[0] for folder in current}
+    obsolete = []
+    for write in SharedPath(spark, path).children():
+        if write.startswith("write=") and write not in current:
+            parts = _partition_folders(spark, path, write) if write in current_writes else [write]
+            obsolete += [f"{path}/{folder}" for folder in parts if folder not in current]
+    return obsolete
+
+
+def _latest_version(spark: SparkSession, path: str) -> dict[str, Any]:
+    if latest := SharedPath(spark, f"{path}/_versions").last_match("*.json"):
+        return json.loads(SharedPath(spark, f"{path}/_versions/{latest}").read_text())
+    return {"version": 0, "folders": [], "notes": {}}
+
+
+def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:
+    children = SharedPath(spark, f"{path}/{write}").children()
+    return [f"{write}/{name}" for name in children if "=" in name]
+
+
 def days_in(rows: DataFrame) -> list[date]:
     """The days that some rows fall on, which are the partitions that storing them touches."""
     return [row.log_date for row in rows.select("log_date").distinct().collect()]
@@ -67,13 +95,7 @@ class PublishedTable:
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.partition_by, self.file_format = partition_by, file_format
-        self.version = 0
-        self.folders: list[str] = []
-        self.notes: dict[str, Any] = {}
-        if latest := SharedPath(spark, f"{path}/_versions").last_match("*.json"):
-            state = json.loads(SharedPath(spark, f"{path}/_versions/{latest}").read_text())
-            self.version = int(latest.removesuffix(".json"))
-            self.folders, self.notes = state["folders"], state["notes"]
+        self._move_to(_latest_version(spark, path))
 
     def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
         """The current folders of some partitions, or all of them for None."""
@@ -111,17 +133,18 @@ class PublishedTable:
         write = f"write={uuid.uuid4().hex}"
         writer = self.file_format.writer(rows.selectExpr(*self.schema.names))
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{write}")
-        return self._folders_in(write)
+        return _partition_folders(self.spark, self.path, write) if self.partition_by else [write]
 
     def publish(self, staged: Sequence[str], retired: Iterable[str] = (), **notes: Any) -> None:
         """In one step, add the ``staged`` folders to the table and take out the ``retired``."""
         state = {
+            "version": self.version + 1,
             "folders": sorted(set(self.folders).difference(retired).union(staged)),
             "notes": {**self.notes, **notes},
         }
-        next_version = f"{self.path}/_versions/{self.version + 1:010d}.json"
+        next_version = f"{self.path}/_versions/{state['version']:010d}.json"
         SharedPath(self.spark, next_version).create_text(json.dumps(state))
-        self.version, self.folders, self.notes = self.version + 1, state["folders"], state["notes"]
+        self._move_to(state)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
@@ -145,11 +168,10 @@ class PublishedTable:
             staged += self.stage(self.balanced(lookup(stored, renewed, ["_key"], "left_anti")))
         self.publish(staged, retired, **notes)
 
-    def _folders_in(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        children = SharedPath(self.spark, f"{self.path}/{write}").children()
-        return [f"{write}/{name}" for name in children if name.startswith(self.partition_by[0])]
+    def _move_to(self, state: dict[str, Any]) -> None:
+        self.version: int = state["version"]
+        self.folders: list[str] = state["folders"]
+        self.notes: dict[str, Any] = state["notes"]
 
 
 class SiteDayTable(PublishedTable):

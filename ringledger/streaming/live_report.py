@@ -1,7 +1,5 @@
 """The daily report, kept current while both logs stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,13 +38,12 @@ class LiveReport:
             .groupBy("agent_id", "call_center", "log_date")
             .agg(*named(spelling="min(spelling)", **TOTALS))
         )
-        store = partial(self._store, agent_names(dialer_users))
-        return run_batches(totals, self.table, store, every)
+        report = as_report(totals.join(agent_names(dialer_users), AGENT))
+        return run_batches(report, self.table, self._store, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _store(self, names: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        rows = as_report(changed.join(names, AGENT))
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
         key = ["log_date", "call_center", fold("agent_id")]
-        self.table.upsert(self.table.balanced(rows), key, batch_id=batch_id)
+        self.table.upsert(self.table.balanced(changed), key, batch_id=batch_id)

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -108,6 +109,15 @@ def test_merged_spans_are_the_same_in_one_go_and_in_two(rows, records):
     assert_same_rows(merge(merge(rows.where("id < 150")).unionByName(rest)).collect(), expected)
 
 
+def test_covered_seconds_count_overlaps_once(rows, records):
+    expected = []
+    for key in "abc":
+        edges = sorted({r[edge] for r in group(records, key) for edge in ("start_at", "end_at")})
+        busy = [end - start for start, end in pairwise(edges) if open_at(records, key, start)]
+        expected.append((key, sum(busy, timedelta()) // timedelta(seconds=1)))
+    assert_same_rows(intervals.covered_seconds(rows, ["key"]).collect(), expected)
+
+
 def open_at(records, key, moment):
     return [r for r in records if r["key"] == key and r["start_at"] <= moment < r["end_at"]]
 

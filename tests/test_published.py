@@ -8,7 +8,7 @@ import pytest
 from ringledger.files import materialize, partition_folder, scratch_folder
 from ringledger.frames import from_records
 from ringledger.schemas import BIGINT, DATE, REPORT, TEXT, struct
-from ringledger.sinks.published import PublishedTable, SiteDayTable
+from ringledger.sinks.published import PublishedTable, SiteDayTable, obsolete_folders
 from ringledger.sinks.workbooks import Workbooks
 from ringledger.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -43,6 +43,17 @@ def test_replacing_can_empty_a_day_and_leaves_open_readers_alone(spark, tmp_path
     assert opened_before.count() == 2
 
 
+def test_replaced_and_abandoned_folders_are_listed_and_left_in_place(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    table.append(frame(spark, ("east", MONDAY, 1), ("east", TUESDAY, 2)))
+    [replaced] = table.folders_of([MONDAY])
+    table.replace(frame(spark, ("east", MONDAY, 3)), [MONDAY])
+    [abandoned] = table.stage(frame(spark, ("east", MONDAY, 4)))
+    listed = set(map(Path, obsolete_folders(spark, str(tmp_path))))
+    assert listed == {tmp_path / replaced, (tmp_path / abandoned).parent}
+    assert all(folder.exists() for folder in listed)
+
+
 def test_the_later_of_two_writers_fails(spark, tmp_path):
     first, second = (PublishedTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
     first.append(frame(spark, ("east", MONDAY, 1)))

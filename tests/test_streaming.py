@@ -86,6 +86,12 @@ def test_live_report_equals_the_batch_report(spark, inbox, awkward_dir):
     assert_same_rows(final, run_sql(awkward_dir, definition("daily_report")))
 
 
+def test_live_report_runs_with_an_empty_directory(spark, inbox, flags, empty_dir):
+    users = read_table(spark, empty_dir, "dialer_users")
+    inbox.feed(LiveReport, inbox.calls, inbox.events, users, flags)
+    assert inbox.deliver([call(1, "09:00")], [event(1, "09:00")]) == []
+
+
 def test_calls_land_once_however_far_apart_they_are_delivered(inbox, awkward_dir):
     inbox.feed(CallLanding, inbox.calls)
     calls = read_rows(awkward_dir, "call_log")
