@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.catalog import all_plans
 from ringledger.days import DayRange
 from ringledger.jobs import rebuild
-from ringledger.jobs.collection import CentralLogs, Collector, SiteQueries, SiteTables
+from ringledger.jobs.collection import (
+    CentralLogs,
+    Collector,
+    SiteQueries,
+    SiteTables,
+    Visit,
+    admitted,
+)
 from ringledger.jobs.fan_in import gather_logs
 from ringledger.jobs.nightly import NightlyLoad, audit_table
 from ringledger.operators.sites import EXCLUSIONS, Site
@@ -40,17 +47,17 @@ _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a day's report for every active site to the central table."""
-    _nightly(spark, args).load(args.date)
+    _fail_if_none_was_read(_nightly(spark, args).load(args.date))
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a day's report for the active sites that have none yet."""
-    _nightly(spark, args).resume(args.date)
+    _fail_if_none_was_read(_nightly(spark, args).resume(args.date))
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load some days again, replacing the rows of every site that can be read."""
-    _nightly(spark, args).replace(args.first, args.last)
+    _fail_if_none_was_read(_nightly(spark, args).replace(args.first, args.last))
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +123,12 @@ def plan(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _fail_if_none_was_read(visits: Sequence[Visit]) -> None:
+    """A few skipped sites are routine and audited. All of them point to a fault at this end."""
+    if visits and not admitted(visits):
+        raise SystemExit(f"none of {len(visits)} sites could be read; see load_audit")
+
+
 def _plan_arguments(function: Callable, settings: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Convert ``--set`` values by the annotated types of the plan's optional parameters."""
     parsers = {

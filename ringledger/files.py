@@ -30,6 +30,9 @@ class SharedPath:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

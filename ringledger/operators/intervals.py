@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringledger.files import materialize
 from ringledger.functions.expressions import named, over, sums
 from ringledger.functions.times import slot_start, time_slot
+from ringledger.operators.joins import broadcast_if_small
 from ringledger.operators.ordering import BLOCK_SEC
 
 
@@ -96,11 +97,11 @@ def with_open_members(
     placed = probes.withColumn("block", time_slot(time, BLOCK_SEC)).selectExpr(
         "*", f"{time} AS moment", "0 AS step", "0 AS tag_step", "true AS is_probe"
     )
-    # One row per block says which spans can matter. Once written, Spark knows how small that is.
+    # One row per block tells which spans can matter, and drops the others before the shuffle.
     asked = placed.groupBy(*block).agg(*named(earliest="min(moment)", latest="max(moment)"))
     pieces = (
         _per_block(spans)
-        .join(materialize(asked, "probes"), block)
+        .join(broadcast_if_small(materialize(asked, "probes")), block)
         .where("start_at <= latest AND earliest < end_at")
         .groupBy(*block, member, tag, "start_at")
         .agg(*named(end_at="max(end_at)"))

@@ -1,17 +1,35 @@
 """Attaching a table with few rows per key to rows in which one key may be very frequent.
 
-Neither join forces a broadcast. Spark sends the table to every task while it is below
-``spark.sql.autoBroadcastJoinThreshold``; what follows is about the shuffle beyond that.
+Spark sends the table to every task while it is below ``spark.sql.autoBroadcastJoinThreshold``. The
+lookups leave that decision to it, and take care of the shuffle beyond that size.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringledger.files import SharedPath
+
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 # Keys with at least this share of the rows are salted, so there are at most 100 of them.
 _HOT_SHARE = 0.01
 
 
+def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if the files behind it, or behind its ``sources``, are small.
+
+    The table must have no more rows than those. Without files there is no bound, and no mark.
+    """
+    files = [source.inputFiles() for source in sources or [table]]
+    sizes = (SharedPath(table.sparkSession, unquote(uri)).size() for uris in files for uri in uris)
+    is_small = all(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+    return F.broadcast(table) if is_small else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided join whose oversized partitions adaptive execution can split.
 

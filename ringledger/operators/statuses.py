@@ -1,14 +1,11 @@
-"""What a site's status codes mean, and looking that up for log rows.
-
-No join here carries a broadcast hint. Spark broadcasts the code lists while their size is below
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles them beyond it.
-"""
+"""What a site's status codes mean, and looking that up for log rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.codes import fold, is_yes
 from ringledger.functions.expressions import named
+from ringledger.operators.joins import broadcast_if_small
 
 STATUS = ["call_center", "status"]
 
@@ -37,18 +34,14 @@ def flags_by_status(
     system_statuses: DataFrame, campaign_statuses: DataFrame | None = None
 ) -> DataFrame:
     """One row per site and code. A flag set on any of a code's rows holds for the whole site."""
-    return (
-        status_listings(system_statuses, campaign_statuses)
-        .groupBy(*STATUS)
-        .agg(
-            *named(
-                is_human="bool_or(says_human)",
-                is_sale="bool_or(says_sale)",
-                is_system_sale="bool_or(says_sale AND in_system)",
-                is_campaign_sale="bool_or(says_sale AND NOT in_system)",
-            )
-        )
+    lists = [rows for rows in (system_statuses, campaign_statuses) if rows is not None]
+    flags = named(
+        is_human="bool_or(says_human)",
+        is_sale="bool_or(says_sale)",
+        is_system_sale="bool_or(says_sale AND in_system)",
+        is_campaign_sale="bool_or(says_sale AND NOT in_system)",
     )
+    return broadcast_if_small(status_listings(*lists).groupBy(*STATUS).agg(*flags), *lists)
 
 
 def with_flags(log: DataFrame, flags: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.days import DayRange
 from ringledger.functions.expressions import named, sums
 from ringledger.operators.directory import AGENT, agent_attribute, by_agent
-from ringledger.operators.joins import salted_lookup
+from ringledger.operators.joins import broadcast_if_small, salted_lookup
 from ringledger.operators.report import TOTALS, daily_report, reported_agent_days
 from ringledger.operators.statuses import STATUS, flags_by_status, status_listings, with_flags
 from ringledger.periods import REPORT_DATE
@@ -85,7 +85,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("total_calls", "human_answered_calls", "drop_calls", "booked_calls")
     return (
         with_flags(logs, flags_by_status(system, campaign))
-        .join(own_sales, own_code, "left")
+        .join(broadcast_if_small(own_sales, campaign), own_code, "left")
         .groupBy("call_center", "campaign_id", "log_date")
         .agg(
             *named(

@@ -41,6 +41,12 @@ def test_from_site_files_to_a_report_on_the_central_table(spark, awkward_dir, tm
     assert_same_rows([(tab.log_date, tab.row_count) for tab in tabs], run_sql(awkward_dir, sql))
 
 
+def test_a_load_that_reaches_no_site_fails(spark, awkward_dir, tmp_path):
+    data = write_tables(tmp_path, site_registry=read_rows(awkward_dir, "site_registry"))
+    with pytest.raises(SystemExit, match="none of 8 sites"):
+        run(f"load --data {data} --site-url jdbc:nowhere://{{server_ip}}")
+
+
 def test_a_stream_catches_up_and_ends(spark, empty_dir, tmp_path):
     write_rows(tmp_path / "call_log" / "1.parquet", "call_log", [call(1, "09:00")] * 2)
     run(f"stream landing --data {empty_dir} --inbox {tmp_path} --out {tmp_path}/landed")

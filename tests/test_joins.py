@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.operators import joins
 from ringledger.operators.joins import lookup, salted_lookup
 from tests.comparison import assert_same_rows
 
@@ -45,3 +46,17 @@ def test_adaptive_execution_can_split_a_lookup(sides, configure):
 def test_salting_spreads_a_hot_key_by_itself(sides, configure):
     configure("spark.sql.adaptive.enabled", "false")
     assert largest_task(salted_lookup(*sides, ["key"])) < 0.5 * ROWS
+
+
+def test_only_tables_from_small_files_are_marked_for_broadcast(spark, sides, tmp_path, monkeypatch):
+    rows, computed = sides
+    path = str(tmp_path / "100% é")
+    computed.write.parquet(path)
+
+    def is_broadcast(table):
+        joined = rows.join(joins.broadcast_if_small(table), "key")
+        return "Broadcast" in spark.sql("EXPLAIN SELECT * FROM {t}", t=joined).first()[0]
+
+    assert is_broadcast(spark.read.parquet(path)) and not is_broadcast(computed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert not is_broadcast(spark.read.parquet(path))

@@ -6,6 +6,7 @@ import pytest
 
 from ringledger.catalog import all_plans
 from ringledger.definitions import definition
+from ringledger.operators import joins
 from tests.comparison import assert_matches_sql
 
 PLANS = all_plans()
@@ -26,7 +27,8 @@ def explain(spark, awkward_dir, capsys, configure):
 
 
 @pytest.mark.parametrize("name", LAZY_PLANS)
-def test_no_forced_broadcast_no_cross_join_and_no_python(explain, configure, name):
+def test_no_unchecked_broadcast_no_cross_join_and_no_python(explain, configure, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not re.search("Broadcast|Cartesian|EvalPython", explain(name))
 
@@ -44,6 +46,11 @@ def test_the_report_reduces_the_logs_by_hashing_before_any_shuffle(explain):
     assert len(counting) == 2 and all("HashAggregate" in line for line in counting)
 
 
+def test_logs_are_never_shuffled_to_meet_the_status_lists(explain, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert explain("agent_performance").count("BroadcastHashJoin") == 2
+
+
 def test_a_single_figure_reads_only_its_own_log(explain):
     assert "agent_log" not in explain("drop_calls") and "call_log" not in explain("booked_calls")
 

@@ -9,7 +9,7 @@ import pytest
 from ringledger.plans.report.daily import agent_performance, report_rows
 from ringledger.schemas import SchemaError
 from tests.comparison import assert_same_rows
-from tests.datasets import DAY, call, event, rows_of, write_tables
+from tests.datasets import DAY, call, event, rows_of, write_rows, write_tables
 
 TABLES = {
     "dialer_users": rows_of(
@@ -114,6 +114,18 @@ def test_all_days_at_once_are_the_single_days_together(spark, tmp_path):
     assert_same_rows(report_rows(spark, data_dir).collect(), sum(days, []))
 
 
+def test_a_log_partitioned_by_day_is_read_for_that_day_only(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **TABLES)
+    by_day = tmp_path / "call_log.parquet"
+    by_day.unlink()
+    calls = [row for row in TABLES["call_log"] if row["call_date"].date() == DAY]
+    write_rows(by_day / "log_date=2024-01-15" / "calls.parquet", "call_log", calls)
+    # Made-up garbage, which would fail the report if it were opened.
+    (by_day / "log_date=2024-01-16").mkdir()
+    (by_day / "log_date=2024-01-16" / "calls.parquet").write_text("unreadable")
+    assert_same_rows(agent_performance(spark, data_dir).collect(), EXPECTED)
+
+
 def test_only_needed_columns_must_be_there(spark, tmp_path):
     data_dir, path = write_tables(tmp_path, **TABLES), tmp_path / "call_log.parquet"
     pq.write_table(pq.read_table(path).drop(["lead_id"]), path)
