@@ -165,6 +165,8 @@ def _collector(spark: SparkSession, args: argparse.Namespace) -> Collector:
 
     if args.site_url:
         return (SiteQueries if args.at_source else SiteTables)(spark, open_database)
+    if args.at_source:
+        raise SystemExit("--at-source needs --site-url")
     if args.site_folders:
         return SiteTables(spark, open_folder)
     return CentralLogs(spark, args.data, args.outages_at)
@@ -218,8 +220,6 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--at-source", action="store_true", help="let site databases aggregate")
     parser.add_argument("--agent-column", default="agent_id", help="site databases' login column")
     _add_pairs(parser, "--site-table", "what site databases call one of the five dialer tables")
-    parser.add_argument("--central-url", help="append to this database instead of the data folder")
-    parser.add_argument("--central-table", default="agent_performance", help="its table")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -234,9 +234,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (add(load), add(resume)):
         command.add_argument("--date", type=date.fromisoformat, help="the day (default: yesterday)")
+        command.add_argument("--central-url", help="append to a table in this database instead")
+        command.add_argument("--central-table", default="agent_performance", help="its table")
         _add_load_options(command)
 
     command = add(reload)
+    command.set_defaults(central_url=None)
     _add_days(command, required=True)
     _add_load_options(command)
 

@@ -35,7 +35,7 @@ def agent_features(history: DataFrame, last_cut: date) -> DataFrame:
         .selectExpr("*", f"explode(sequence({weeks_back} - {reach}, {weeks_back} + {reach})) AS n")
         .selectExpr("*", f"DATE '{last_cut}' - 7 * n AS cut", "datediff(cut, log_date) AS age")
         .where(f"n >= 0 AND age BETWEEN {1 - SPAN_DAYS} AND {SPAN_DAYS}")
-        .selectExpr(*AGENT, "cut", "age", "ln(1 + greatest(total_calls, 0)) AS load")
+        .selectExpr(*AGENT, "cut", "age", "log1p(total_calls) AS load")
     )
     presence = {
         "recent_days": "count_if(age > 0)",

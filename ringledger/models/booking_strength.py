@@ -7,12 +7,15 @@ from ringledger.files import materialize
 from ringledger.frames import cached
 from ringledger.functions.expressions import named, over
 from ringledger.operators.directory import AGENT, by_agent
+from ringledger.operators.joins import broadcast_if_small
 from ringledger.operators.logs import distinct_events
 from ringledger.operators.statuses import with_flags
 from ringledger.sources.tables import read_flags, read_table
 
 _CAMPAIGN = ["call_center", "campaign_id"]
-_PASSES_PER_PLAN = 5
+
+# Longer chains take more time to plan than writing the rates down does.
+_PASSES_PER_PLAN = 3
 _MAX_BROADCAST_CAMPAIGNS = 200_000
 
 
@@ -56,7 +59,7 @@ def campaign_adjusted_bookings(spark: SparkSession, data_dir: str, passes: int =
             if done % _PASSES_PER_PLAN == 0 or done == passes:
                 rates = materialize(rates, "rates")
     return (
-        cells.join(rates, _CAMPAIGN)
+        cells.join(broadcast_if_small(rates), _CAMPAIGN)
         .groupBy(*AGENT)
         .agg(
             *named(

@@ -31,15 +31,12 @@ def call_features(call_log: DataFrame, flags: DataFrame) -> DataFrame:
         "call_date",
         attempts=("sum", "1"),
         contacts=("sum", "int(is_human)"),
-    )
+    ).selectExpr("*", "least(contacts, 4) || ' of ' || least(attempts, 8) AS lead_record")
     of_nobody = calls.where("lead_id IS NULL")
-    return of_leads.unionByName(of_nobody, allowMissingColumns=True).selectExpr(
-        *CALL,
-        "call_date",
-        "is_human",
-        "campaign_id",
-        "string(hour(call_date)) AS hour",
-        "least(contacts, 4) || ' of ' || least(attempts, 8) AS lead_record",
+    return (
+        of_leads.unionByName(of_nobody, allowMissingColumns=True)
+        .selectExpr("*", "string(hour(call_date)) AS hour")
+        .select("call_id", "call_date", "is_human", *FEATURES)
     )
 
 

@@ -33,6 +33,7 @@ def status_sale_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     transition counts, whose number depends on its status codes and not on its calls.
     """
 
+    # A local function is sent along with the tasks, so executors need only NumPy and pandas.
     def solve_site(moves: pd.DataFrame) -> pd.DataFrame:
         ends = moves["next_status"].isna()
         states = (

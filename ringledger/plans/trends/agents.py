@@ -83,9 +83,11 @@ def agent_day_outliers(spark: SparkSession, data_dir: str, min_score: float = 5.
     site = ["call_center"]
     centered = with_median(histogram(days, site, "total_calls"), site, "total_calls", "site_median")
     distances = centered.selectExpr("*", "abs(total_calls - site_median) AS distance")
-    norms = with_median(distances, site, "distance", "site_mad")
-    return (
-        lookup(days, norms.select(*site, "site_median", "site_mad").distinct(), site)
-        .where(f"site_mad > 0 AND abs(total_calls - site_median) > {min_score} * site_mad")
-        .selectExpr("*", "(total_calls - site_median) / site_mad AS score")
+    unusual_counts = (
+        with_median(distances, site, "distance", "site_mad")
+        .where(f"site_mad > 0 AND distance > {min_score} * site_mad")
+        .select(*site, "total_calls", "site_median", "site_mad")
+    )
+    return lookup(days, unusual_counts, [*site, "total_calls"]).selectExpr(
+        *days.columns, "site_median", "site_mad", "(total_calls - site_median) / site_mad AS score"
     )

@@ -166,6 +166,9 @@ def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
             )
     if problems:
         raise SchemaError(f"{label}: {'; '.join(problems)}")
+    # A needless alias can keep Spark from reusing a shuffle, so fitting columns are left alone.
+    exact = set(rows.dtypes)
+    declared = [(field.name, field.dataType.simpleString()) for field in schema]
     return rows.selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        *(n if (n, kind) in exact else f"CAST({n} AS {kind}) AS {n}" for n, kind in declared)
     )

@@ -144,13 +144,14 @@ def test_calls_unlike_any_seen_before_get_a_score(spark, tmp_path):
 
 def test_a_call_sees_only_strictly_earlier_calls(spark, tmp_path):
     calls = [call(1, "09:00", "NI"), call(2, "09:00", "NI"), call(3, "09:01"), call(4, "11:00")]
+    calls.append(call(5, "12:00", lead_id=None))
     statuses = rows_of("system_statuses", ("east", "NI", "Y"))
     data_dir = write_tables(tmp_path, call_log=calls * 2, system_statuses=statuses)
     features = call_features(
         read_table(spark, data_dir, "call_log"), read_system_flags(spark, data_dir)
     )
     records = dict(features.select("call_id", "lead_record").collect())
-    assert records == {1: "0 of 0", 2: "0 of 0", 3: "2 of 2", 4: "2 of 3"}
+    assert records == {1: "0 of 0", 2: "0 of 0", 3: "2 of 2", 4: "2 of 3", 5: None}
 
 
 def test_attrition_model_ranks_leavers_first(spark, large_dir, tmp_path):
