@@ -84,7 +84,7 @@ def gather(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a stored table no longer uses. Nothing is deleted."""
+    """List the folders that a table no longer uses. Run it only while no job writes there."""
     for folder in obsolete_folders(spark, f"{args.data}/{args.table}"):
         print(folder)
 

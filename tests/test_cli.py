@@ -5,6 +5,9 @@ import pytest
 from ringledger.cli import main
 from ringledger.definitions import definition
 from ringledger.operators.dialer import REPORT_INPUTS
+from ringledger.schemas import LOG_TIMES
+from ringledger.sinks.database import DatabaseTable
+from ringledger.sources.database import Database
 from ringledger.sources.site_folders import deliver
 from ringledger.sources.tables import read_table
 from ringledger.streaming.landing import CallLanding
@@ -41,6 +44,15 @@ def test_from_site_files_to_a_report_on_the_central_table(spark, awkward_dir, tm
     assert_same_rows([(tab.log_date, tab.row_count) for tab in tabs], run_sql(awkward_dir, sql))
 
 
+def test_resuming_into_a_database_is_safe_to_repeat(spark, awkward_dir, tmp_path):
+    data = write_tables(tmp_path, **{t: read_rows(awkward_dir, t) for t in (*LOOKUPS, *LOG_TIMES)})
+    target = DatabaseTable(spark, Database.embedded(spark), "agent_performance")
+    target.create()
+    for _ in range(2):
+        run(f"resume --data {data} --date 2024-01-15 --central-url {target.database.url}")
+        assert_matches_sql(target.read().drop("id"), awkward_dir, definition("active_site_report"))
+
+
 def test_a_load_that_reaches_no_site_fails(spark, awkward_dir, tmp_path):
     data = write_tables(tmp_path, site_registry=read_rows(awkward_dir, "site_registry"))
     with pytest.raises(SystemExit, match="none of 8 sites"):
