@@ -15,6 +15,9 @@ CHUNK_BYTES = 4 * 2**20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Maps each byte to itself in lower case, or to a space if it is ASCII but no letter or digit.
+PLAIN_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slice batches evenly into about ``limit`` bytes of ``text`` or less. Texts stay whole."""
@@ -32,6 +35,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Replace each byte by its entry in a table that changes only ASCII. Null becomes empty."""
+    return pa.array([text.translate(table) for text in utf8(texts)], pa.binary()).view(pa.string())
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -23,8 +23,6 @@ from ringledger.llm.columns import let, neighbours, total
 from ringledger.llm.suffix_automaton import SuffixAutomaton
 from ringledger.llm.tables import keyed, restored, stored
 
-# Maps each byte to itself in lower case, or to a space if it separates words.
-_NORMALISED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _SPAN_FIELDS = "first_word", "stop_word", "start", "stop"
 SHARD_BYTES = 2 * 2**20
 
@@ -102,7 +100,7 @@ def _scan(rows: DataFrame, items: DataFrame, window: int, item_coverage: float)
             [
                 (item_id, words, min(window, math.ceil(item_coverage * len(words))))
                 for item_id, text in shard.value
-                if (words := text.encode().translate(_NORMALISED).split())
+                if (words := text.encode().translate(arrays.PLAIN_WORDS).split())
             ]
         )
         return (_scan_chunk(chunk, automaton) for chunk in arrays.chunks(batches))
@@ -120,7 +118,7 @@ def _scan(rows: DataFrame, items: DataFrame, window: int, item_coverage: float)
 def _scan_chunk(chunk: pa.RecordBatch, automaton: SuffixAutomaton) -> pa.RecordBatch:
     found = []
     for text in arrays.utf8(chunk["text"]):
-        normalised = text.translate(_NORMALISED)
+        normalised = text.translate(arrays.PLAIN_WORDS)
         words = normalised.split()
         longest, spans, item_ids = automaton.scan(words)
         located = _located(normalised, arrays.merged(spans)) if spans else []

@@ -1,15 +1,38 @@
 """The operators applied to the whole tables of a data folder, with digests in place of texts."""
 
+import os
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.columns import SPACE, text_or_empty
 from ringledger.llm.decontamination import find_contamination
 from ringledger.llm.host_quality import judge_documents
+from ringledger.llm.language_model import score_documents
+from ringledger.llm.near_dedup import find_near_duplicates
 from ringledger.llm.packing import pack_documents
 from ringledger.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from ringledger.llm.substring_dedup import remove_repeats
-from ringledger.llm.tables import read_table
+from ringledger.llm.surrogates import replace_personal_data
+from ringledger.llm.tables import in_fold, read_table
+from ringledger.llm.toxicity import score_toxicity
+
+KEY_VARIABLE = "RINGLEDGER_SURROGATE_KEY"
+# The documents that the models never learn from, as a number of folds and one of them.
+_TOXICITY_FOLD, _LANGUAGE_FOLD = (5, 0), (7, 2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the fold that is kept for measuring the toxicity classifier."""
+    return read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
+
+
+def surrogate_key() -> bytes:
+    """The key from the environment. Without one, a public key serves for trials, with a warning."""
+    if not os.environ.get(KEY_VARIABLE):
+        warnings.warn(f"{KEY_VARIABLE} is not set, so anyone can test guesses against surrogates")
+    return (os.environ.get(KEY_VARIABLE) or "public trial key").encode()
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +77,25 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and the verdicts at 0.5 and at its language's threshold."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, training_labels(spark, data_dir)).select(
+        "doc_id",
+        in_fold(*_TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many were put in."""
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), surrogate_key())
+    return replaced.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten words of a benchmark item, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -66,3 +108,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 75% of their five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by word counts and by a recurrent model of the corpus."""
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD))

@@ -66,7 +66,8 @@ def with_test_battery(tokens: DataFrame) -> DataFrame:
         }
     )
     p_values = {"p_random": _p_random(n, k), "p_ordinary": _p_ordinary(n, k)}
-    return measured.withColumns({name: F.when(k > 0, p) for name, p in p_values.items()}).drop("code")
+    if_encoded = {name: F.when(k > 0, p) for name, p in p_values.items()}
+    return measured.withColumns(if_encoded).drop("code")
 
 
 def discoveries(tests: DataFrame, p_value: str, strata: Sequence[str], rate: float) -> DataFrame:

@@ -47,7 +47,8 @@ def find_secrets(
     rows = keyed(docs)
     located = stored(_matches(rows, min_length), "secret-matches")
     shaped = located.where(F.col("kind") != RANDOM).drop("token")
-    tested = stored(with_test_battery(located.where(F.col("kind") == RANDOM)).drop("token"), "tests")
+    tokens = located.where(F.col("kind") == RANDOM)
+    tested = stored(with_test_battery(tokens).drop("token"), "tests")
     banded = tested.where("encoding IS NOT NULL").withColumn(
         "length_band", F.floor(2 * F.log2(F.col("stop") - F.col("start")))
     )
@@ -66,8 +67,8 @@ def _matches(rows: DataFrame, min_length: int) -> DataFrame:
 
     def steps(kind: str, pattern: str) -> Column:
         def step(token: Column, gap: Column) -> Column:
-            advance = F.length(gap) + F.length(token)
-            return F.struct(F.lit(kind).alias("kind"), token.alias("token"), advance.alias("advance"))
+            advance = (F.length(gap) + F.length(token)).alias("advance")
+            return F.struct(F.lit(kind).alias("kind"), token.alias("token"), advance)
 
         def with_gaps(tokens: Column) -> Column:
             gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))

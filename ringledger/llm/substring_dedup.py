@@ -121,7 +121,8 @@ class _Graph:
     ) -> pa.RecordBatch:
         key, start, source = keys[again], starts[again], sources[again]
         tiles = arrays.mixed(key.view(np.uint64)) + (start // self.tile_edges).view(np.uint64)
-        return _blocks(tiles % self.n_buckets, True, key, keys[source], starts[source] - start, start)
+        shift = starts[source] - start
+        return _blocks(tiles % self.n_buckets, True, key, keys[source], shift, start)
 
 
 def _blocks(buckets: np.ndarray, labelled: bool, *fields: np.ndarray) -> pa.RecordBatch:

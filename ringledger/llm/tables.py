@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.files import materialize
+from ringledger.operators.joins import broadcast_if_small
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -53,10 +54,14 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def restored(rows: DataFrame, like: DataFrame) -> DataFrame:
     """Undo `keyed`: the columns of ``like``, with whatever ``text`` the rows now have."""
-    return rows.select(
-        F.col("text" if name == "text" else f"others.c{place}").alias(name)
-        for place, name in enumerate(like.columns)
-    )
+    sources = ("text" if name == "text" else f"others.c{n}" for n, name in enumerate(like.columns))
+    return rows.select(*sources).toDF(*like.columns)
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `keyed` rows whose key is not in ``unwanted``. While the keys are few, no text moves."""
+    keys = stored(unwanted.select("row_key"), "keys")
+    return rows.join(broadcast_if_small(keys), "row_key", "anti")
 
 
 def in_fold(folds: int, fold: int) -> Column:

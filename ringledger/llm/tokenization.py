@@ -40,7 +40,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def token_sizes(definition: str) -> np.ndarray | None:
-    """The bytes in each token, if the tokenizer is plain byte-level BPE that splits before words."""
+    """The bytes in each token, if this is plain byte-level BPE that splits before words."""
     spec = json.loads(definition)
     splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
     if (
@@ -48,7 +48,8 @@ def token_sizes(definition: str) -> np.ndarray | None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or spec["normalizer"]
-        or any(spec["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
+        or spec["model"].get("continuing_subword_prefix")
+        or spec["model"].get("end_of_word_suffix")
         or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     ):
         return None
