@@ -36,11 +36,6 @@ class SharedPath:
     def children(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among the children matching a glob pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -52,9 +47,12 @@ class SharedPath:
         return child.toString()
 
     def read_text(self) -> str:
+        return self.read_start(self.size()).decode()
+
+    def read_start(self, n_bytes: int) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 

@@ -93,6 +93,10 @@ class CentralTable:
             self._write(survivors.where(_on_days(dates)), replacing=dates)
         return survivors
 
+    def compact(self) -> None:
+        """Merge the pieces that several loads of a day have left."""
+        self._table.compact()
+
     def _write(self, rows: DataFrame, replacing: Collection[date]) -> None:
         table = self._table
         if "merge_action" not in rows.columns:

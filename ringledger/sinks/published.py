@@ -11,10 +11,12 @@ only a folder that no version names. A table has one writer at a time: the later
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +30,12 @@ from ringledger.frames import no_rows
 from ringledger.operators.joins import lookup
 from ringledger.schemas import TEXT, extended
 
+Combiner = Callable[[DataFrame], DataFrame]
+
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a table has been published at ``path``."""
-    return SharedPath(spark, f"{path}/_versions").last_match("*.json") is not None
+    return _version_file(spark, path, 1).exists()
 
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -42,24 +46,44 @@ def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
     if not is_published(spark, path):
         raise FileNotFoundError(f"there is no table at {path}")
     current = set(_latest_version(spark, path)["folders"])
-    current_writes = {folder.partition("/")[0] for folder in current}
-    obsolete = []
-    for write in SharedPath(spark, path).children():
-        if write.startswith("write=") and write not in current:
-            parts = _partition_folders(spark, path, write) if write in current_writes else [write]
-            obsolete += [f"{path}/{folder}" for folder in parts if folder not in current]
-    return obsolete
+    in_use = {name.rsplit("/", up)[0] for name in current for up in range(name.count("/") + 1)}
+
+    def unused(folders: Iterable[str]) -> Iterator[str]:
+        for folder in folders:
+            if folder not in in_use:
+                yield f"{path}/{folder}"
+            elif folder not in current:
+                yield from unused(_partition_folders(spark, path, folder))
+
+    return list(unused(n for n in SharedPath(spark, path).children() if n.startswith("write=")))
+
+
+def _version_file(spark: SparkSession, path: str, version: int) -> SharedPath:
+    return SharedPath(spark, f"{path}/_versions/{version:010d}.json")
 
 
 def _latest_version(spark: SparkSession, path: str) -> dict[str, Any]:
-    if latest := SharedPath(spark, f"{path}/_versions").last_match("*.json"):
-        return json.loads(SharedPath(spark, f"{path}/_versions/{latest}").read_text())
+    """Versions have no gaps, so the last is found by bisection instead of by listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not _version_file(spark, path, version).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    if latest := bisect_left(range(1, beyond), True, key=is_missing):
+        return json.loads(_version_file(spark, path, latest).read_text())
     return {"version": 0, "folders": [], "notes": {}}
 
 
-def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:
-    children = SharedPath(spark, f"{path}/{write}").children()
-    return [f"{write}/{name}" for name in children if "=" in name]
+def _partition_folders(spark: SparkSession, path: str, folder: str) -> list[str]:
+    children = SharedPath(spark, f"{path}/{folder}").children()
+    return [f"{folder}/{name}" for name in children if "=" in name]
+
+
+def partition_of(folder: str) -> str:
+    """A folder's name without the write that it belongs to."""
+    return folder.partition("/")[2]
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -81,8 +105,10 @@ def days_of(folders: Iterable[str]) -> set[date | None]:
 class PublishedTable:
     """The table at ``path`` as of its latest version; a new table is empty.
 
-    Rows are read and replaced by *partition*, a value of the first ``partition_by`` column.
-    ``notes`` are a few values that are published together with the rows, such as the last id used.
+    Rows are replaced by *partition*, a value of the first ``depth`` columns of ``partition_by``.
+    ``notes`` are a few values that are published together with the rows, such as the last id used,
+    and ``details`` are such values for single folders. Where rows add to or overrule earlier ones,
+    ``combine`` folds any of a partition's rows together, as they are read or compacted.
     """
 
     def __init__(
@@ -92,26 +118,36 @@ class PublishedTable:
         schema: StructType,
         partition_by: Sequence[str] = ("log_date",),
         file_format: FileFormat = PARQUET,
+        depth: int = 1,
+        combine: Combiner | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.partition_by, self.file_format = partition_by, file_format
+        self._depth, self._combine = depth, combine or (lambda rows: rows)
         self._move_to(_latest_version(spark, path))
 
     def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
-        """The current folders of some partitions, or all of them for None."""
+        """The current folders for some values of the first partition column; for None, all."""
         if partitions is None:
             return self.folders
         names = {partition_folder(self.partition_by[0], value) for value in partitions}
-        return [folder for folder in self.folders if basename(folder) in names]
+        return [folder for folder in self.folders if folder.split("/")[1] in names]
 
     def superseded_by(self, staged: Iterable[str]) -> list[str]:
         """The current folders of the partitions that also have staged rows."""
-        names = {basename(folder) for folder in staged}
-        return [folder for folder in self.folders if basename(folder) in names]
+        names = set(map(partition_of, staged))
+        return [folder for folder in self.folders if partition_of(folder) in names]
+
+    def pieces(self, folders: Iterable[str] | None = None) -> dict[str, list[str]]:
+        """The current folders, or some of them, by partition. Each write adds one to its own."""
+        pieces = defaultdict(list)
+        for folder in self.folders if folders is None else folders:
+            pieces[partition_of(folder)].append(folder)
+        return pieces
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows. With ``partitions``, no other folder is even listed."""
-        return self.read_folders(self.folders_of(partitions))
+        return self._combine(self.read_folders(self.folders_of(partitions)))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, published or only staged."""
@@ -133,17 +169,28 @@ class PublishedTable:
         write = f"write={uuid.uuid4().hex}"
         writer = self.file_format.writer(rows.selectExpr(*self.schema.names))
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{write}")
-        return _partition_folders(self.spark, self.path, write) if self.partition_by else [write]
+        folders = [write]
+        for _ in self.partition_by[: self._depth]:
+            folders = [f for top in folders for f in _partition_folders(self.spark, self.path, top)]
+        return folders
 
-    def publish(self, staged: Sequence[str], retired: Iterable[str] = (), **notes: Any) -> None:
+    def publish(
+        self,
+        staged: Sequence[str],
+        retired: Iterable[str] = (),
+        details: Mapping[str, dict[str, Any]] | None = None,
+        **notes: Any,
+    ) -> None:
         """In one step, add the ``staged`` folders to the table and take out the ``retired``."""
+        folders = sorted(set(self.folders).difference(retired).union(staged))
+        details = {**self.details, **(details or {})}
         state = {
             "version": self.version + 1,
-            "folders": sorted(set(self.folders).difference(retired).union(staged)),
+            "folders": folders,
             "notes": {**self.notes, **notes},
+            "details": {folder: details[folder] for folder in folders if folder in details},
         }
-        next_version = f"{self.path}/_versions/{state['version']:010d}.json"
-        SharedPath(self.spark, next_version).create_text(json.dumps(state))
+        _version_file(self.spark, self.path, state["version"]).create_text(json.dumps(state))
         self._move_to(state)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -168,10 +215,35 @@ class PublishedTable:
             staged += self.stage(self.balanced(lookup(stored, renewed, ["_key"], "left_anti")))
         self.publish(staged, retired, **notes)
 
+    def compact(self, fan_in: int | None = None) -> None:
+        """Merge the pieces of each partition into one, and leave those with one piece untouched.
+
+        With ``fan_in``, pieces are merged only where that many stem from a similar number of
+        writes. Done after every batch, this keeps the pieces few and rewrites a row only rarely.
+        """
+        alike = defaultdict(list)
+        for folder in self.folders:
+            tier = int(math.log(self._writes_in(folder) + 0.5, fan_in)) if fan_in else 0
+            alike[partition_of(folder), tier].append(folder)
+        retired = [f for group in alike.values() if len(group) >= (fan_in or 2) for f in group]
+        if retired:
+            staged = self.stage(self.balanced(self._combine(self.read_folders(retired))))
+            pieces = self.pieces(retired)
+            details = {new: self.merged_details(pieces[partition_of(new)]) for new in staged}
+            self.publish(staged, retired, details)
+
+    def merged_details(self, folders: Sequence[str]) -> dict[str, Any]:
+        """The details of the folder that these are compacted into."""
+        return {"writes": sum(map(self._writes_in, folders))}
+
+    def _writes_in(self, folder: str) -> int:
+        return self.details.get(folder, {}).get("writes", 1)
+
     def _move_to(self, state: dict[str, Any]) -> None:
         self.version: int = state["version"]
         self.folders: list[str] = state["folders"]
         self.notes: dict[str, Any] = state["notes"]
+        self.details: dict[str, dict[str, Any]] = state.get("details", {})
 
 
 class SiteDayTable(PublishedTable):

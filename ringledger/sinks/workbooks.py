@@ -1,8 +1,13 @@
 """The report as CSV for people: a folder per monthly workbook, holding a folder per daily tab."""
 
+import csv
+import io
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.files import SharedPath
 from ringledger.formats import CSV
 from ringledger.functions.expressions import named, over
 from ringledger.functions.labels import parse_tab_title, tab_title, workbook_title
@@ -13,14 +18,17 @@ _TITLES = ("workbook_title", "tab_title")
 
 
 class Workbooks:
-    """The exported workbooks under ``path``."""
+    """The exported workbooks under ``path``.
+
+    Replaced tabs stay on disk, so the last file in ``index/`` lists the folder of each current one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = extended(REPORT, workbook_title=TEXT, tab_title=TEXT)
-        self._table = PublishedTable(spark, path, schema, _TITLES, CSV)
+        self._table = PublishedTable(spark, path, schema, _TITLES, CSV, depth=2)
 
     def export(self, report: DataFrame, base_title: str) -> None:
-        """Write a workbook for each month of ``report``, replacing any earlier one of its title."""
+        """Write a tab for each day of ``report``, in place of an earlier one. Other tabs stay."""
         table = self._table
         titled = report.withColumns(
             {
@@ -30,9 +38,10 @@ class Workbooks:
         )
         staged = table.stage(table.balanced(titled))
         table.publish(staged, table.superseded_by(staged))
+        self._write_index()
 
     def locations(self) -> list[str]:
-        """The folder of each current workbook."""
+        """The folder of each current tab."""
         return [f"{self._table.path}/{folder}" for folder in self._table.folders]
 
     def read(self) -> DataFrame:
@@ -57,3 +66,13 @@ class Workbooks:
             "total_calls",
             "name_chars",
         )
+
+    def _write_index(self) -> None:
+        table, text = self._table, io.StringIO()
+        tabs = (
+            [*(unquote(part.partition("=")[2]) for part in folder.split("/")[1:]), folder]
+            for folder in table.folders
+        )
+        csv.writer(text).writerows([[*_TITLES, "folder"], *sorted(tabs)])
+        index = SharedPath(table.spark, f"{table.path}/index/{table.version:010d}.csv")
+        index.create_text(text.getvalue())

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and only in the partitions that a write names."""
 
+import csv
 from datetime import date
 from pathlib import Path
 
@@ -85,10 +86,50 @@ def test_workbooks_keep_every_value_and_a_rerun_replaces_them(spark, awkward_dir
     Workbooks(spark, str(tmp_path)).export(history.where("year(log_date) = 2024"), "Night team")
     workbooks = Workbooks(spark, str(tmp_path))
     assert_same_rows(workbooks.read().select(*REPORT.names).collect(), history.collect())
-    [january] = [Path(folder) for folder in workbooks.locations() if "Jan-2024" in folder]
-    assert january.name == "workbook_title=Night team Jan-2024"
-    tab = next((january / "tab_title=08-Jan-2024").glob("*.csv"))
-    assert tab.read_text().startswith(",".join(REPORT.names) + "\n")
+    [tab] = [Path(folder) for folder in workbooks.locations() if "tab_title=08-Jan-2024" in folder]
+    assert tab.parent.name == "workbook_title=Night team Jan-2024"
+    assert next(tab.glob("*.csv")).read_text().startswith(",".join(REPORT.names) + "\n")
+
+
+def test_exporting_a_day_again_replaces_only_its_tab(spark, awkward_dir, tmp_path):
+    history = read_table(spark, awkward_dir, "report_history", REPORT.names)
+    history = history.where("log_date >= DATE '2024-01-08'")
+    redone = history.where("log_date = DATE '2024-01-14' AND call_center = 'east'")
+    for report in (history, redone):
+        Workbooks(spark, str(tmp_path)).export(report, "A/B")
+    expected = history.where("log_date != DATE '2024-01-14'").union(redone)
+    found = Workbooks(spark, str(tmp_path)).read().select(*REPORT.names)
+    assert_same_rows(found.collect(), expected.collect())
+
+    def records(path):
+        with path.open(newline="") as lines:
+            return list(csv.DictReader(lines))
+
+    index = {tab["tab_title"]: tab for tab in records(max(tmp_path.glob("index/*.csv")))}
+    files = (tmp_path / index["14-Jan-2024"]["folder"]).glob("*.csv")
+    assert sum(len(records(file)) for file in files) == redone.count()
+    assert index["08-Jan-2024"]["workbook_title"] == "A/B Jan-2024"
+    [replaced] = obsolete_folders(spark, str(tmp_path))
+    assert replaced.endswith("tab_title=14-Jan-2024")
+
+
+def test_compaction_leaves_one_piece_a_day_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    repeated, single = [("east", MONDAY, 1), ("", None, 2)], (None, TUESDAY, 3)
+    for rows in (repeated, repeated, repeated, [single]):
+        table.append(frame(spark, *rows))
+    before = table.pieces()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PublishedTable, "publish", lambda *_: 1 / 0)
+        table.compact()
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    assert table.pieces() == before
+    for _ in range(2):
+        table.compact()
+        assert (table.version, len(table.folders)) == (5, 3)
+    assert table.folders_of([TUESDAY]) == before[f"log_date={TUESDAY}"]
+    table.append(frame(spark, *repeated))
+    assert_same_rows(stored(spark, tmp_path), [*repeated * 4, single])
 
 
 def test_working_files_go_to_the_checkpoint_folder(spark):
