@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import IS_DROP
-from ringledger.functions.expressions import named
+from ringledger.functions.expressions import named, sums
 from ringledger.functions.times import as_instant, as_local_time
 from ringledger.operators.logs import CALL
 from ringledger.operators.statuses import with_flags
-from ringledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIME, struct
-from ringledger.sinks.published import PublishedTable
+from ringledger.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, struct
+from ringledger.sinks.published import PublishedTable, days_of
+from ringledger.streaming.buckets import SeenRows, buckets_around
 from ringledger.streaming.runner import run_batches
 
-_ALERTS = struct(
-    call_center=TEXT,
-    window_start=TIME,
-    window_end=TIME,
-    drop_calls=BIGINT,
-    answered_calls=BIGINT,
-    drop_rate=DOUBLE,
-    over_limit=BOOLEAN,
-    log_date=DATE,
+_ANSWERED = struct(
+    call_center=TEXT, call_id=BIGINT, call_date=TIME, status=TEXT, written_at=TIME, log_date=DATE
 )
+_WINDOW = {"call_center": TEXT, "window_start": TIME, "window_end": TIME, "log_date": DATE}
+_COUNTS = ("drop_calls", "answered_calls")
+_WINDOWS = struct(**_WINDOW, **dict.fromkeys(_COUNTS, BIGINT), is_alert=BOOLEAN, batch_id=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -36,67 +33,63 @@ class AlertRule:
 
     limit_percent: int = 3
     min_drops: int = 2
-    window: str = "1 hour"
-    slide: str = "15 minutes"
+    window_sec: int = 3600
+    slide_sec: int = 900
     max_lag_sec: int = 7200
 
 
-class DropAlerts:
-    """Sliding windows over watermarked, deduplicated calls, so that the state stays bounded.
+def _latest(windows: DataFrame) -> DataFrame:
+    figures = {name: f"max_by({name}, batch_id)" for name in (*_COUNTS, "is_alert")}
+    return windows.groupBy(*_WINDOW).agg(*named(batch_id="max(batch_id)", **figures))
+
 
-    Every window with enough drops is stored. Its alert stands while ``over_limit`` is true, and is
-    withdrawn if later calls bring the window back under the limit.
+class DropAlerts:
+    """Sliding windows whose counts are kept in a table, so that a call counts however late it is.
 
-    Rows are expected roughly in the order of ``written_at``. ``disorder_sec`` is how far one may
-    trail the newest row seen, and has to cover the sites' time zones and delivery delays; Spark
-    reports rows beyond it as ``numRowsDroppedByWatermark``. To replay old files in any order, pass
-    None, which keeps all state instead.
+    A batch adds its new calls to the windows that they fall in, and stores those again. An alert
+    stands while ``is_alert`` is true, and ends if later calls bring its window under the limit.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        rule: AlertRule = AlertRule(),
-        disorder_sec: int | None = 7 * 86400,
-    ):
-        self.rule, self.disorder_sec = rule, disorder_sec
-        self.table = PublishedTable(spark, path, _ALERTS)
+    def __init__(self, spark: SparkSession, path: str, rule: AlertRule = AlertRule()):
+        self.rule = rule
+        self.seen = SeenRows(spark, f"{path}/calls", _ANSWERED, CALL)
+        self.table = PublishedTable(spark, f"{path}/windows", _WINDOWS, combine=_latest)
+        self.tables = [self.seen, self.table]
 
     def start(
         self, call_log: DataFrame, flags: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        rule = self.rule
-        is_timely = f"abs(written_at - call_date) <= INTERVAL {rule.max_lag_sec:d} SECONDS"
+        is_timely = f"abs(written_at - call_date) <= INTERVAL {self.rule.max_lag_sec:d} SECONDS"
         answered = (
             with_flags(call_log.where(is_timely), flags)
             .where(f"is_human OR {IS_DROP}")
-            .withColumn("instant", as_instant("call_date"))
-            .select(*CALL, "instant", "status")
-        )
-        if self.disorder_sec is not None:
-            # The newest call can be a full lag ahead of its writing, and the oldest a lag behind.
-            delay_sec = 2 * rule.max_lag_sec + self.disorder_sec + 1
-            answered = answered.withWatermark("instant", f"{delay_sec} seconds")
-        windows = (
-            answered.dropDuplicates([*CALL, "instant"])
-            .groupBy("call_center", F.window("instant", rule.window, rule.slide))
-            .agg(*named(drop_calls=f"count_if({IS_DROP})", answered_calls="count(*)"))
-            .where(f"drop_calls >= {rule.min_drops:d}")
-            .withColumns({f"window_{e}": as_local_time(f"window.{e}") for e in ("start", "end")})
-            .selectExpr(
-                "*",
-                "drop_calls / answered_calls AS drop_rate",
-                f"100 * drop_calls > {rule.limit_percent} * answered_calls AS over_limit",
-                "to_date(window_start) AS log_date",
-            )
+            .withColumn("log_date", F.to_date("call_date"))
+            .select(*_ANSWERED.names)
         )
-        return run_batches(windows, self.table, self._store, every)
+        return run_batches(answered, self.tables, self._store, every)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self.table.read().where("over_limit").drop("over_limit", "log_date")
-
-    def _store(self, windows: DataFrame, batch_id: int) -> None:
-        key = ["call_center", "window_start"]
-        self.table.upsert(self.table.balanced(windows), key, batch_id=batch_id)
+        alerts = self.table.read().where("is_alert").drop("log_date", "is_alert", "batch_id")
+        return alerts.selectExpr("*", "drop_calls / answered_calls AS drop_rate")
+
+    def _store(self, answered: DataFrame, batch_id: int) -> None:
+        rule, (new, footprint) = self.rule, self.seen.append_unseen(answered, batch_id)
+        lengths = (f"{seconds:d} seconds" for seconds in (rule.window_sec, rule.slide_sec))
+        added = (
+            new.groupBy("call_center", F.window(as_instant("call_date"), *lengths))
+            .agg(*named(drop_calls=f"count_if({IS_DROP})", answered_calls="count(*)"))
+            .withColumns({f"window_{e}": as_local_time(f"window.{e}") for e in ("start", "end")})
+            .selectExpr("*", "to_date(window_start) AS log_date", f"{batch_id:d}L AS batch_id")
+        )
+        stored_days = days_of(self.table.folders)
+        days = [day for day in stored_days if buckets_around(footprint, day, day, rule.window_sec)]
+        over_limit = f"100 * drop_calls > {rule.limit_percent} * answered_calls"
+        touched = (
+            added.unionByName(self.table.read(days), allowMissingColumns=True)
+            .groupBy(*_WINDOW)
+            .agg(*sums(*_COUNTS), *named(batch_id="max(batch_id)"))
+            .where(f"batch_id = {batch_id:d}")
+            .selectExpr("*", f"drop_calls >= {rule.min_drops:d} AND {over_limit} AS is_alert")
+        )
+        self.table.append(touched, batch_id=batch_id)

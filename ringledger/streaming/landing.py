@@ -7,24 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.functions.times import missed_run
 from ringledger.operators.logs import CALL
 from ringledger.schemas import BOOLEAN, CALL_LOG, DATE, extended
-from ringledger.sinks.published import PublishedTable
-from ringledger.streaming.runner import append_unseen, run_batches
+from ringledger.streaming.buckets import SeenRows
+from ringledger.streaming.runner import run_batches
+
+_LANDED = extended(CALL_LOG, log_date=DATE, is_late=BOOLEAN)
 
 
 class CallLanding:
     """One row per call, by day. ``is_late`` marks the calls that missed their nightly run."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PublishedTable(spark, path, extended(CALL_LOG, log_date=DATE, is_late=BOOLEAN))
+        self.table = SeenRows(spark, path, _LANDED, CALL)
+        self.tables = [self.table]
 
     def start(self, call_log: DataFrame, every: str | None = None) -> StreamingQuery:
         dated = call_log.withColumns(
             {"log_date": F.to_date("call_date"), "is_late": missed_run("call_date")}
         )
-        return run_batches(dated, self.table, self._store, every)
+        return run_batches(dated, self.tables, self._store, every)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(*_LANDED.names)
 
     def _store(self, calls: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, calls, CALL, batch_id)
+        self.table.append_unseen(calls, batch_id)

@@ -2,27 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from ringledger.functions.codes import fold
-from ringledger.functions.expressions import named
-from ringledger.operators.directory import AGENT, agent_names, by_agent
+from ringledger.functions.expressions import named, sums
+from ringledger.operators.directory import AGENT, AGENT_DAY, agent_names
 from ringledger.operators.logs import both_logs
-from ringledger.operators.report import TOTALS, as_report
+from ringledger.operators.report import TOTALS, as_report, merge_spellings
 from ringledger.operators.statuses import with_flags
-from ringledger.schemas import REPORT
+from ringledger.schemas import BIGINT, DATE, TEXT, struct
 from ringledger.sinks.published import PublishedTable
 from ringledger.streaming.runner import run_batches
 
+_TOTALS = struct(
+    call_center=TEXT,
+    agent_id=TEXT,
+    log_date=DATE,
+    spelling=TEXT,
+    names=ArrayType(struct(full_name=TEXT)),
+    batch_id=BIGINT,
+    **dict.fromkeys(TOTALS, BIGINT),
+)
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    latest = named(names="max_by(names, batch_id)", batch_id="max(batch_id)")
+    return totals.groupBy(*AGENT_DAY).agg(*named(spelling="min(spelling)"), *latest, *sums(*TOTALS))
+
 
 class LiveReport:
-    """Spark's state holds the unrounded totals of each agent-day; a batch rewrites its own days.
+    """A batch appends the unrounded totals of its own rows; it reads and rewrites nothing stored.
 
-    There is no watermark, because a row corrects its day however late it comes. The state
-    therefore grows like the report, by one row per agent and day, and not like the logs.
+    An agent-day's totals are added up as the table is compacted, and the rest when it is read. So
+    a row corrects its day however late it comes, and Spark holds no state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PublishedTable(spark, path, REPORT)
+        self.table = PublishedTable(spark, path, _TOTALS, combine=_added_up)
+        self.tables = [self.table]
 
     def start(
         self,
@@ -32,18 +48,16 @@ class LiveReport:
         flags: DataFrame,
         every: str | None = None,
     ) -> StreamingQuery:
-        logs = both_logs(call_log, agent_log.selectExpr("*", "agent_id AS spelling"))
-        totals = (
-            with_flags(by_agent(logs.where("logged_at IS NOT NULL")), flags)
-            .groupBy("agent_id", "call_center", "log_date")
-            .agg(*named(spelling="min(spelling)", **TOTALS))
-        )
-        report = as_report(totals.join(agent_names(dialer_users), AGENT))
-        return run_batches(report, self.table, self._store, every)
+        names = named(names="collect_list(struct(full_name))")
+        directory = agent_names(dialer_users).groupBy(*AGENT).agg(*names)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+        def store(rows: DataFrame, batch_id: int) -> None:
+            totals = with_flags(rows, flags).groupBy(*AGENT_DAY).agg(*named(**TOTALS))
+            listed = merge_spellings(totals).join(directory, AGENT, "left")
+            self.table.append(listed.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+
+        logs = both_logs(call_log, agent_log).where("logged_at IS NOT NULL")
+        return run_batches(logs, self.tables, store, every)
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        key = ["log_date", "call_center", fold("agent_id")]
-        self.table.upsert(self.table.balanced(changed), key, batch_id=batch_id)
+    def read(self) -> DataFrame:
+        return as_report(self.table.read().selectExpr("*", "inline(names)"))

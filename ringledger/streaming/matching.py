@@ -1,16 +1,15 @@
 """Attaching the agent's record to each call while both logs stream in."""
 
-import math
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import fold
+from ringledger.operators.joins import lookup
 from ringledger.operators.logs import CALL, both_logs
 from ringledger.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIME, struct
-from ringledger.sinks.published import PublishedTable, days_of
-from ringledger.streaming.runner import append_unseen, run_batches
+from ringledger.sinks.published import PublishedTable
+from ringledger.streaming.buckets import SeenRows, buckets_around
+from ringledger.streaming.runner import run_batches
 
 _ARRIVALS = struct(
     call_center=TEXT,
@@ -51,14 +50,17 @@ class CallEventMatch:
     """An event matches the call that it names if their times are within ``tolerance_sec``.
 
     Either side may come first and the other arbitrarily late, so a stream-stream join could never
-    let go of its state. Arrivals are stored by day instead, and a batch is joined with the days
-    around it. Each pair is found once, in the batch that brings its second half, and appended.
+    let go of its state. Arrivals are stored by day, site and range of call ids instead, and a batch
+    reads only its own ranges on the days around it. Each pair is found once, in the batch that
+    brings its second half, and appended.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance_sec: int = 3600):
         self.tolerance_sec = tolerance_sec
         self.table = PublishedTable(spark, f"{path}/matches", _MATCHES)
-        self.seen = PublishedTable(spark, f"{path}/arrivals", _ARRIVALS)
+        key = ["call_center", "is_call", "row_id"]
+        self.seen = SeenRows(spark, f"{path}/arrivals", _ARRIVALS, key)
+        self.tables = [self.seen, self.table]
 
     def start(
         self, call_log: DataFrame, agent_log: DataFrame, every: str | None = None
@@ -70,7 +72,7 @@ class CallEventMatch:
             .selectExpr("*", "IF(is_call, call_id, event_id) AS row_id")
             .selectExpr(*_ARRIVALS.names)
         )
-        return run_batches(arrivals, self.table, self._store, every)
+        return run_batches(arrivals, self.tables, self._store, every)
 
     def read(self) -> DataFrame:
         """Every matched pair, and one row without an event for each call that has none so far."""
@@ -79,12 +81,13 @@ class CallEventMatch:
         return matches.unionByName(waiting, allowMissingColumns=True).drop("log_date")
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
-        arrived = append_unseen(self.seen, arrivals, ["call_center", "is_call", "row_id"], batch_id)
-        reach = math.ceil(self.tolerance_sec / 86400)
-        days = {day + timedelta(n) for day in days_of(arrived) for n in range(-reach, reach + 1)}
-        new = self.seen.read_folders(arrived)
-        old = self.seen.read_folders([f for f in self.seen.folders_of(days) if f not in arrived])
-        of_new_calls = _calls(new).join(_events(new.unionByName(old)), CALL)
-        of_old_calls = _calls(old).join(_events(new), CALL)
+        new, footprint = self.seen.append_unseen(arrivals, batch_id)
+        near = self.seen.look_up(
+            lambda day, _: buckets_around(footprint, day, day, self.tolerance_sec)
+        )
+        old = near.where(f"batch_id < {batch_id:d}")
+        # Many events may name one call, so they are the side that a lookup splits.
+        of_new_calls = lookup(_events(near), _calls(new), CALL)
+        of_old_calls = lookup(_events(new), _calls(old), CALL)
         in_time = f"abs(event_time - call_date) <= INTERVAL {self.tolerance_sec:d} SECONDS"
         self.table.append(of_new_calls.unionByName(of_old_calls).where(in_time), batch_id=batch_id)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.frames import no_rows
-from ringledger.functions.expressions import named
 from ringledger.schemas import TABLES
-from ringledger.sinks.published import PublishedTable, day_of
+from ringledger.sinks.published import PublishedTable
+
+# A day's pieces are merged when there are so many of a similar size.
+FAN_IN = 8
 
 
 def read_inbox(
@@ -34,50 +36,28 @@ def has_batch(table: PublishedTable, batch_id: int) -> bool:
 
 def run_batches(
     stream: DataFrame,
-    table: PublishedTable,
+    tables: Sequence[PublishedTable],
     store: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``store`` for each batch that ``table`` lacks; it must publish the ``batch_id``.
+    """Call ``store`` for each new batch, and keep the ``tables`` that it writes to compact.
 
-    With ``every``, such as ``"1 minute"``, the query runs until it is stopped. Without, it works
-    through what has arrived and ends.
+    ``store`` must end by publishing the ``batch_id`` in the last of them. With ``every``, such as
+    ``"1 minute"``, the query runs until it is stopped. Without, it ends when it has caught up.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            # A replayed batch still has to be computed, since that is what advances Spark's state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            # A stateful stream's session has adaptive execution switched off. A union belongs to
-            # the session of its first input, so this hands the batch back to the caller's.
-            store(no_rows(table.spark, batch.schema).unionByName(batch), batch_id)
+        if not has_batch(tables[-1], batch_id):
+            # A stream has a session of its own. A union belongs to the session of its first input,
+            # so this hands the batch back to the caller's, with its adaptive execution.
+            store(no_rows(tables[-1].spark, batch.schema).unionByName(batch), batch_id)
+        for table in tables:
+            table.compact(FAN_IN)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{table.path}/_checkpoint")
+        .start(checkpointLocation=f"{tables[-1].path}/_checkpoint")
     )
-
-
-def append_unseen(
-    table: PublishedTable, batch: DataFrame, key: Sequence[str], batch_id: int
-) -> list[str]:
-    """Append the log rows that a table by day does not have yet, and return their folders.
-
-    The table itself is the memory of what was seen, so a redelivery is recognized however late it
-    comes. Copies are identical, so a stored one can only be in a folder of the same day whose rows
-    reach up to its ``written_at``. While rows arrive in order, there is no such folder to read.
-    """
-    if not has_batch(table, batch_id):
-        times = named(first="string(min(written_at))", last="string(max(written_at))")
-        written = {row.log_date: row for row in batch.groupBy("log_date").agg(*times).collect()}
-        reach = table.notes.get("written_until", {})
-        rivals = [f for f in table.folders_of(written) if reach[f] >= written[day_of(f)].first]
-        unseen = batch.distinct().join(table.read_folders(rivals), list(key), "left_anti")
-        staged = table.stage(table.balanced(unseen))
-        reach = {**reach, **{folder: written[day_of(folder)].last for folder in staged}}
-        table.publish(staged, batch_id=batch_id, batch_folders=staged, written_until=reach)
-    return table.notes["batch_folders"]

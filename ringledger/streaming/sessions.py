@@ -1,18 +1,18 @@
 """Each agent's streamed calls, grouped into unbroken stretches of calling."""
 
-import math
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import IS_DROP, fold
+from ringledger.functions.expressions import sums
 from ringledger.operators.directory import AGENT, by_agent
 from ringledger.operators.intervals import merge_spans
 from ringledger.operators.logs import CALL
 from ringledger.schemas import BIGINT, CALL_LOG, DATE, TEXT, TIME, extended, struct, subset
-from ringledger.sinks.published import PublishedTable, days_of
-from ringledger.streaming.runner import append_unseen, run_batches
+from ringledger.streaming.buckets import BucketedTable, Extent, SeenRows, buckets_around
+from ringledger.streaming.runner import run_batches
 
 _CALL_COLUMNS = (*CALL, "agent_id", "call_date", "status", "written_at")
 _SESSIONS = struct(
@@ -26,19 +26,26 @@ _SESSIONS = struct(
 )
 
 
+def _netted(entries: DataFrame) -> DataFrame:
+    """Cancel each session that was withdrawn, with a ``sign`` of -1, against its entry."""
+    return entries.groupBy(*_SESSIONS.names).agg(*sums("sign")).where("sign != 0")
+
+
 class CallingSessions:
     """A call starts a new session if it begins more than ``gap_sec`` after the one before.
 
     Spark's session windows emit a session only after a watermark has closed it, and then drop its
-    late calls. Here sessions are stored under the day of their last call, and each batch is merged
-    into the days that it can reach, so that a late call can still join two sessions into one.
+    late calls. Here a batch looks up the stored sessions of its own agents near its own days. It
+    withdraws those that change and enters the new ones, so a late call can still join two into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_sec: int = 900):
         self.gap_sec = gap_sec
-        self.table = PublishedTable(spark, f"{path}/sessions", _SESSIONS)
+        entries = extended(_SESSIONS, sign=BIGINT)
+        self.table = BucketedTable(spark, f"{path}/sessions", entries, AGENT, "start_at", _netted)
         seen = extended(subset(CALL_LOG, _CALL_COLUMNS), log_date=DATE)
-        self.seen = PublishedTable(spark, f"{path}/calls", seen)
+        self.seen = SeenRows(spark, f"{path}/calls", seen, CALL, bucket_by=AGENT)
+        self.tables = [self.seen, self.table]
 
     def start(self, call_log: DataFrame, every: str | None = None) -> StreamingQuery:
         calls = (
@@ -46,27 +53,30 @@ class CallingSessions:
             .withColumn("status", fold("status"))
             .selectExpr(*_CALL_COLUMNS, "to_date(call_date) AS log_date")
         )
-        return run_batches(calls, self.table, self._store, every)
+        return run_batches(calls, self.tables, self._store, every)
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().drop("log_date")
+        sessions = self.table.read().drop("log_date", "sign")
         return sessions.withColumnsRenamed({"start_at": "first_call_at", "end_at": "last_call_at"})
 
     def _store(self, calls: DataFrame, batch_id: int) -> None:
-        arrived = append_unseen(self.seen, calls, CALL, batch_id)
-        if not arrived:
-            self.table.publish([], batch_id=batch_id)
-            return
-        single_calls = self.seen.read_folders(arrived).selectExpr(
+        new, footprint = self.seen.append_unseen(calls, batch_id)
+
+        def within_reach(last_day: date, starts: Extent) -> int:
+            first_day = date.fromisoformat(starts.first[:10])
+            return buckets_around(footprint, first_day, last_day, self.gap_sec)
+
+        single_calls = new.selectExpr(
             *AGENT,
             "call_date AS start_at",
             "call_date AS end_at",
             "1L AS calls",
             f"IF({IS_DROP}, 1L, 0L) AS drop_calls",
         )
-        reach = min(days_of(arrived)) - timedelta(days=math.ceil(self.gap_sec / 86400))
-        days = [day for day in days_of(self.table.folders) if day >= reach]
-        spans = self.table.read(days).drop("log_date").unionByName(single_calls)
+        stored = _netted(self.table.look_up(within_reach))
+        stored = stored.join(new.select(*AGENT).distinct(), AGENT, "left_semi")
+        spans = stored.select(*single_calls.columns).unionByName(single_calls)
         sessions = merge_spans(spans, AGENT, self.gap_sec, ["calls", "drop_calls"])
-        dated = sessions.selectExpr("*", "to_date(end_at) AS log_date")
-        self.table.replace(dated, days, batch_id=batch_id)
+        entered = sessions.selectExpr("*", "to_date(end_at) AS log_date", "1L AS sign")
+        withdrawn = stored.selectExpr(*_SESSIONS.names, "-1L AS sign")
+        self.table.add(_netted(entered.unionByName(withdrawn)), batch_id)

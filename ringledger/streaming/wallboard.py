@@ -42,6 +42,7 @@ class Wallboard:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PublishedTable(spark, path, _BOARD, partition_by=())
+        self.tables = [self.table]
 
     def start(
         self, agent_log: DataFrame, flags: DataFrame, every: str | None = None
@@ -57,7 +58,7 @@ class Wallboard:
                 day_booked="bigint(is_sale)",
             ),
         )
-        return run_batches(lines, self.table, self._store, every)
+        return run_batches(lines, self.tables, self._store, every)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_event_id")

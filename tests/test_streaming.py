@@ -1,7 +1,6 @@
 """Streaming jobs end up with the batch answer, however the rows arrive and wherever they stop."""
 
 from datetime import timedelta
-from functools import partial
 from itertools import count
 
 import pytest
@@ -9,17 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from ringledger.definitions import definition
 from ringledger.schemas import CALL_LOG, LOG_TIMES
-from ringledger.sinks.published import PublishedTable
+from ringledger.sinks.published import PublishedTable, days_of
 from ringledger.sources.tables import read_flags, read_table
 from ringledger.streaming.drop_alerts import DropAlerts
 from ringledger.streaming.landing import CallLanding
 from ringledger.streaming.live_report import LiveReport
 from ringledger.streaming.matching import CallEventMatch
-from ringledger.streaming.runner import read_inbox
+from ringledger.streaming.runner import FAN_IN, read_inbox
 from ringledger.streaming.sessions import CallingSessions
 from ringledger.streaming.wallboard import Wallboard
 from tests.comparison import assert_same_rows, run_sql
-from tests.datasets import at, call, event, read_rows, rows_of, write_rows, write_tables
+from tests.datasets import DAY, at, call, event, read_rows, rows_of, write_rows, write_tables
 
 
 class Inbox:
@@ -50,9 +49,22 @@ class Inbox:
                     self._run()
         return self._run().read().collect()
 
+    def open_job(self):
+        return self.job_class(self.spark, str(self.folder / "job"))
+
+    def folders(self):
+        return {folder for table in self.open_job().tables for folder in table.folders}
+
     def _run(self):
-        job = self.job_class(self.spark, str(self.folder / "job"))
-        job.start(*self.inputs).awaitTermination()
+        job, self.opened, read_folders = self.open_job(), set(), PublishedTable.read_folders
+
+        def record(table, folders):
+            self.opened.update(folders)
+            return read_folders(table, folders)
+
+        with self.monkeypatch.context() as patch:
+            patch.setattr(PublishedTable, "read_folders", record)
+            job.start(*self.inputs).awaitTermination()
         return job
 
     @staticmethod
@@ -167,13 +179,59 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_outgrown(inbox, flags, con
     assert_same_rows(inbox.deliver([*answered, drops[0]], stops=1), alerts[:1])
 
 
-def test_without_a_watermark_old_files_still_raise_their_alerts(inbox, flags):
-    inbox.feed(partial(DropAlerts, disorder_sec=None), inbox.calls, flags)
+def test_old_files_still_raise_their_alerts(inbox, flags):
+    inbox.feed(DropAlerts, inbox.calls, flags)
     for key in (1, 2):
         assert inbox.deliver([call(key, "2024-06-01 09:00", "NI")]) == []
     assert len(inbox.deliver([call(3, "09:00", "DROP"), call(4, "09:00", "DROP")])) == 4
 
 
+def test_alerts_are_the_same_however_the_log_is_cut(spark, inbox, awkward_dir, tmp_path):
+    flags, calls = read_flags(spark, awkward_dir), read_rows(awkward_dir, "call_log")
+    inbox.feed(DropAlerts, inbox.calls, flags)
+    calls.sort(key=lambda row: (row["call_center"], row["written_at"]), reverse=True)
+    for start in range(0, len(calls), 700):
+        in_batches = inbox.deliver(calls[start : start + 700])
+    at_once = DropAlerts(spark, str(tmp_path / "at-once"))
+    at_once.start(inbox.calls, flags).awaitTermination()
+    assert in_batches
+    assert_same_rows(in_batches, at_once.read().collect())
+
+
+@pytest.mark.parametrize("job", [LiveReport, CallingSessions, CallEventMatch])
+def test_a_late_row_leaves_other_days_and_buckets_alone(spark, inbox, flags, awkward_dir, job):
+    inputs = [inbox.calls, inbox.events, read_table(spark, awkward_dir, "dialer_users"), flags]
+    inbox.feed(job, *inputs[: {LiveReport: 4, CallingSessions: 1, CallEventMatch: 2}[job]])
+    other_days = [call(1, "2024-01-10 09:00"), call(2, "2024-01-20 09:00")]
+    inbox.deliver([*other_days, call(3, "09:00", call_center="west")])
+    unrelated = inbox.folders()
+    inbox.deliver([call(4, "09:00")], [event(4, "09:00", call_id=5)])
+    before = inbox.folders()
+    inbox.deliver([call(5, "09:05", written_at=at("2024-02-15 00:00"))])
+    assert not inbox.opened & unrelated
+    assert before < inbox.folders() and days_of(inbox.folders() - before) == {DAY}
+
+
+def test_a_late_call_finds_a_session_that_ends_days_later(inbox):
+    inbox.feed(CallingSessions, inbox.calls)
+    inbox.deliver([call(n, str(at("00:00") + n * timedelta(minutes=15))) for n in range(500)])
+    [session] = inbox.deliver([call(500, "00:01")])
+    assert session.calls == 501
+
+
+def test_many_small_batches_are_compacted_and_still_deduplicated(spark, inbox):
+    calls = [call(n, f"09:{n:02d}") for n in range(FAN_IN + 1)]
+    for row in calls:
+        write_rows(inbox.folder / "call_log" / f"call-{row['call_id']}.parquet", "call_log", [row])
+    inbox.feed(CallingSessions, read_inbox(spark, str(inbox.folder / "call_log"), "call_log", 1))
+    [session] = inbox.deliver(calls[:2])
+    for table in inbox.open_job().tables:
+        assert len(table.folders) == len(table.details) <= 2
+        table.compact()
+    assert len(inbox.folders()) == 2 and inbox.deliver(calls) == [session]
+    assert session.calls == len(calls)
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job(spark, inbox):
     CallLanding(spark, str(inbox.folder / "job")).table.publish([], batch_id=5)
     inbox.feed(CallLanding, inbox.calls)
