@@ -1,29 +1,44 @@
 """Gathering the log files of all active sites into two central log tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.frames import from_records, no_rows
 from ringledger.functions.expressions import named, sums
 from ringledger.operators.logs import LOG_NAME
 from ringledger.operators.sites import active_sites
 from ringledger.schemas import LOG_TIMES
-from ringledger.sources.site_folders import read_sites
+from ringledger.sources.site_folders import DELIVERY, delivered_files, read_files
 from ringledger.sources.tables import open_log, read_both_logs
 
 
 def gather_logs(registry: DataFrame, sites_root: str, data_dir: str) -> None:
-    """Copy every row in the active sites' folders to ``data_dir``, stamped with its site.
+    """Append the rows of the active sites' new files to ``data_dir``, stamped with their site.
 
-    A site-day found in the folders replaces the stored one, so a rerun doubles nothing, and what a
-    site no longer delivers stays stored. The rows are not shuffled: a file has one site and few
-    days, so each task writes to few folders as it is.
+    The list of the files taken is published together with their rows. So no file is parsed twice,
+    a rerun or a stop doubles nothing, and a site may keep or clear its old files. A file must not
+    change once delivered: the same name with another size or time counts as a new file.
     """
     spark = registry.sparkSession
     sites = [site.call_center for site in active_sites(registry)]
     for log_name, time_column in LOG_TIMES.items():
-        rows = read_sites(spark, sites_root, log_name, sites)
-        dated = rows.withColumn("log_date", F.to_date(time_column))
-        open_log(spark, data_dir, log_name).upsert(dated, key=["log_date", "call_center"])
+        log = open_log(spark, data_dir, log_name)
+        taken = no_rows(spark, DELIVERY)
+        if "taken" in log.notes:
+            taken = spark.read.schema(DELIVERY).parquet(f"{log.path}/{log.notes['taken']}")
+        listed = delivered_files(spark, sites_root, log_name, sites)
+        new = [file.asDict() for file in listed.join(taken, DELIVERY.names, "anti").collect()]
+        if not new:
+            continue
+        # A file has one site and few days, so each task writes to few folders without a shuffle.
+        rows = read_files(spark, sites_root, log_name, [file["path"] for file in new])
+        staged = log.stage(rows.withColumn("log_date", F.to_date(time_column)))
+        ledger = f"_taken/{uuid.uuid4().hex}"
+        taken = taken.union(from_records(spark, new, DELIVERY))
+        taken.hint("rebalance").write.parquet(f"{log.path}/{ledger}")
+        log.publish(staged, taken=ledger)
 
 
 def log_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
