@@ -69,7 +69,7 @@ CAMPAIGN_STATUSES = struct(
     call_center=TEXT, campaign_id=TEXT, status=TEXT, human_answered=TEXT, sale=TEXT
 )
 
-# The registry also holds logins and passwords. They are left undeclared, so no job can read them.
+# The registry also holds logins and passwords. They are left undeclared, so no result has them.
 SITE_REGISTRY = struct(
     sheet_row=BIGINT, call_center=TEXT, server_ip=TEXT, activate_report=TEXT, site_url=TEXT
 )
@@ -99,6 +99,7 @@ LOAD_AUDIT = struct(
     report_rows=BIGINT,
     error=TEXT,
     recorded_at=T.TimestampType(),
+    run_id=TEXT,
 )
 
 REPORT_TABS = struct(tab_id=BIGINT, workbook_id=BIGINT, tab_index=INT, title=TEXT)

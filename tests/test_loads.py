@@ -109,8 +109,10 @@ def test_resuming_after_a_stop_neither_loses_nor_doubles_a_site(spark, tmp_path,
     data_dir = three_sites(tmp_path)
     nightly(spark, data_dir, tmp_path, scheduled_run(DAY)).load(DAY)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
+        job = nightly(spark, data_dir, tmp_path)
+        patch.setattr(job.audit, "publish", job.audit.publish)
         patch.setattr(PublishedTable, "publish", stop)
-        nightly(spark, data_dir, tmp_path).resume(DAY)
+        job.resume(DAY)
     assert_same_rows(site_days(nightly(spark, data_dir, tmp_path)), [("east", DAY)])
     for _ in range(2):
         job = nightly(spark, data_dir, tmp_path)
@@ -146,6 +148,20 @@ def test_an_unwritable_central_table_fails_the_run(spark, tmp_path):
     (tmp_path / "central").write_text("a file where the table's folder should be")
     with pytest.raises(Py4JJavaError):
         job.load(DAY)
+    assert job.audit.read().where("step = 'query' AND ok").count() == 3
+
+
+def test_the_audit_outlasts_a_stop_just_after_the_rows_were_stored(spark, tmp_path, monkeypatch):
+    data_dir, append = three_sites(tmp_path), CentralTable.append
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CentralTable, "append", lambda *args: stop(append(*args)))
+        nightly(spark, data_dir, tmp_path).load(DAY)
+    job = nightly(spark, data_dir, tmp_path)
+    job.resume(DAY)
+    queries = job.audit.read().where("step = 'query'").collect()
+    outcomes = [(row.call_center, row.report_rows) for row in queries]
+    assert_same_rows(outcomes, [("east", 1), ("west", 1), ("north", 0), ("north", 0)])
+    assert len({row.run_id for row in queries}) == 2
 
 
 def test_a_table_cannot_be_opened_without_its_history(spark, tmp_path):
