@@ -15,17 +15,10 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-MICROS_PER_SECOND = 1_000_000
-
 # The dialer counts seconds in 16 bits and writes 65535 when a counter overflows.
 MAX_DURATION_SEC = 65534
 
 
-def to_microsecond(time: str) -> Column:
-    """Microseconds since the origin."""
-    return F.expr(f"(({time}) - {_ORIGIN}) DIV {_MICROSECOND}")
-
-
 def time_slot(time: str, slot_sec: int) -> Column:
     """The number of the slot of ``slot_sec`` seconds in which a time falls."""
     return F.expr(f"(({time}) - {_ORIGIN}) DIV INTERVAL {slot_sec:d} SECONDS")
@@ -47,7 +40,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def as_instant(time: str) -> Column:
-    """A site-local time read as if it were UTC, for watermarks, which need a zoned timestamp."""
+    """A site-local time read as if it were UTC, for time windows, which need a zoned timestamp."""
     return F.expr(f"timestamp_micros((({time}) - {_EPOCH}) DIV {_MICROSECOND})")
 
 

@@ -25,7 +25,7 @@ def check_events(agent_log: DataFrame, dialer_users: DataFrame) -> DataFrame:
     directory = listed_agents(dialer_users).withColumnRenamed("agent_id", "login")
     broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in RULES.items())
     return (
-        salted_lookup(events, directory, ["call_center", "login"], "left")
+        salted_lookup(events, directory, ["call_center", "login"], "left", row_id="event_id")
         .groupBy(*AGENT_LOG.names, *named(reasons=f"concat_ws(',', {broken})"))
         .agg(*named(copies="count(*)"))
     )

@@ -1,11 +1,11 @@
 """The chance that further dialing ends in a sale, by a lead's last outcome."""
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.functions.codes import fold
 from ringledger.functions.expressions import named
+from ringledger.models.absorption import FAILURE, GOAL, goal_chances
 from ringledger.operators.logs import LEAD, dated_lead_calls, distinct_calls
 from ringledger.operators.ordering import with_next
 from ringledger.operators.statuses import with_flags
@@ -29,8 +29,8 @@ def status_transitions(call_log: DataFrame) -> DataFrame:
 def status_sale_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outcome, the chance that dialing on ends in a sale: which leads to recycle.
 
-    Outcomes form an absorbing Markov chain, solved exactly per site. A task gets only a site's
-    transition counts, whose number depends on its status codes and not on its calls.
+    Outcomes form an absorbing Markov chain, solved per site. A task gets only a site's counts of
+    the pairs of codes that do follow each other, and needs memory in proportion to those.
     """
 
     # A local function is sent along with the tasks, so executors need only NumPy and pandas.
@@ -41,24 +41,11 @@ def status_sale_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupby(["call_center", "status", "is_sale"], as_index=False)[["calls", "last_calls"]]
             .sum()
         )
-        codes, onward = pd.Index(states["status"]), moves[~ends]
-        source = codes.get_indexer(onward["status"])
-        step = np.zeros((len(codes), len(codes)))
-        step[source, codes.get_indexer(onward["next_status"])] = onward["calls"]
-        step /= states["calls"].to_numpy()[:, None]
-
-        # Codes with no way to a sale stay out of the equations, so that they get exactly 0.
-        sold = states["is_sale"].to_numpy()
-        hopeful = sold.copy()
-        while (joining := ~hopeful & step[:, hopeful].any(axis=1)).any():
-            hopeful |= joining
-        unknown = hopeful & ~sold
-        chance = sold.astype(float)
-        chance[unknown] = np.linalg.solve(
-            np.eye(unknown.sum()) - step[np.ix_(unknown, unknown)],
-            step[np.ix_(unknown, sold)].sum(axis=1),
+        chances = goal_chances(
+            (row.status, GOAL if row.is_sale else FAILURE if end else row.next_status, row.calls)
+            for row, end in zip(moves.itertuples(), ends)
         )
-        return states.drop(columns="is_sale").assign(sale_chance=chance)
+        return states.drop(columns="is_sale").assign(sale_chance=states["status"].map(chances))
 
     transitions = status_transitions(read_table(spark, data_dir, "call_log"))
     flagged = with_flags(transitions, read_flags(spark, data_dir))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ringledger.files import materialize
 from ringledger.functions.expressions import named, over, sums
 from ringledger.functions.times import slot_start, time_slot
-from ringledger.operators.joins import broadcast_if_small
-from ringledger.operators.ordering import BLOCK_SEC
+from ringledger.operators.joins import broadcast_if_small, lookup
+
+# A group has at most 288 such blocks a day. The size affects the spread of work, never a result.
+BLOCK_SEC = 300
 
 
 def merge_spans(
@@ -94,7 +96,10 @@ def with_open_members(
     non-null ``tag`` as the probe. A span is open from its start, included, to its end, excluded.
     """
     block = [*keys, "block"]
-    placed = probes.withColumn("block", time_slot(time, BLOCK_SEC)).selectExpr(
+    # Probes that ask the same question are answered once, however many they are.
+    question = F.struct(*keys, tag, time).alias("question")
+    distinct = probes.select(*keys, tag, time).distinct()
+    placed = distinct.withColumn("block", time_slot(time, BLOCK_SEC)).selectExpr(
         "*", f"{time} AS moment", "0 AS step", "0 AS tag_step", "true AS is_probe"
     )
     # One row per block tells which spans can matter, and drops the others before the shuffle.
@@ -123,12 +128,12 @@ def with_open_members(
         open_members=f"sum(step) {over(block, 'moment')}",
         open_with_tag=f"IF({tag} IS NULL, 0, sum(tag_step) {over([tag, *block], 'moment')})",
     )
-    return (
+    answers = (
         placed.unionByName(changes, allowMissingColumns=True)
-        .select(*probes.columns, "is_probe", *levels)
+        .select(question, "is_probe", *levels)
         .where("is_probe")
-        .drop("is_probe")
     )
+    return lookup(probes.select("*", question), answers, ["question"]).drop("question", "is_probe")
 
 
 def _per_block(spans: DataFrame) -> DataFrame:

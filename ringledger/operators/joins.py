@@ -24,10 +24,14 @@ def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
 
     The table must have no more rows than those. Without files there is no bound, and no mark.
     """
-    files = [source.inputFiles() for source in sources or [table]]
-    sizes = (SharedPath(table.sparkSession, unquote(uri)).size() for uris in files for uri in uris)
-    is_small = all(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if _are_small(sources or [table]) else table
+
+
+def _are_small(sources: Sequence[DataFrame]) -> bool:
+    files = [source.inputFiles() for source in sources]
+    spark = sources[0].sparkSession
+    sizes = (SharedPath(spark, unquote(uri)).size() for uris in files for uri in uris)
+    return all(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,19 +45,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str = "0"
 ) -> DataFrame:
-    """A `lookup` for raw logs, which first finds the hot keys in one pass over the key columns.
+    """A `lookup` for raw logs. A table with small files, and no more rows than they, is broadcast.
 
-    The rows of a hot key stay spread over the tasks, and its table rows are repeated for each task.
+    Otherwise a pass over the key columns finds the hot keys. Their rows are spread over the tasks,
+    by their input task and by the column ``row_id``, and their table rows are repeated for each.
     """
+    if _are_small([table]):
+        return rows.join(F.broadcast(table), list(keys), how)
     sketch = rows.selectExpr(f"{_hash_of(keys)} AS key").freqItems(["key"], _HOT_SHARE)
     hot_hashes = sketch.first()[0]
     if not hot_hashes:
         return lookup(rows, table, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = f"{_hash_of(keys)} IN ({', '.join(map(str, hot_hashes))})"
-    own_salt = f"IF({is_hot}, spark_partition_id() % {salts}, 0)"
+    own_salt = f"IF({is_hot}, pmod(hash({row_id}, spark_partition_id()), {salts}), 0)"
     every_salt = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
     return _join_on_slots(rows, own_salt, table, every_salt, keys, how)
 

@@ -2,19 +2,17 @@
 
 A window over a whole group sorts it in a single task, and one test lead or one workbook can hold
 a large share of all rows. These operators cut each group into consecutive blocks, work on the
-blocks in parallel, and let only a summary of each block meet the rest of its group.
+blocks in parallel, and let only a summary of each block meet the rest of its group. Blocks are
+ranges of the whole sort order with about as many rows each, so even one instant can be split.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.files import materialize
 from ringledger.functions.expressions import named, over
-from ringledger.functions.times import MICROS_PER_SECOND, time_slot, to_microsecond
-
-# A group has at most 288 such blocks a day. The size affects the spread of work, never a result.
-BLOCK_SEC = 300
 
 # How the result over a row's own block combines with the result over the blocks before it.
 _COMBINE = {
@@ -27,45 +25,56 @@ Aggregate = tuple[str, str]
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Aggregate
+    rows: DataFrame, keys: Sequence[str], *order: str, **aggregates: Aggregate
 ) -> DataFrame:
-    """Add aggregates over the rows of the same group that have a strictly earlier time.
+    """Add aggregates over the rows of the same group that come strictly earlier in ``order``.
 
     An aggregate is ``sum``, ``min`` or ``max`` with a SQL expression, such as ``("sum", "1")``.
-    Over no rows a sum is 0 and the others are null. Rows with a null key or time are left out.
+    Over no rows a sum is 0 and the others are null. Rows with a null key or order are left out.
     """
-    return _scan(rows, keys, to_microsecond(time), aggregates)
+    return _scan(rows, keys, order, False, aggregates)
 
 
 def with_later(
-    rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Aggregate
+    rows: DataFrame, keys: Sequence[str], *order: str, **aggregates: Aggregate
 ) -> DataFrame:
     """Like `with_earlier`, over strictly later rows. With ``min`` this is a forward as-of join."""
-    return _scan(rows, keys, F.negative(to_microsecond(time)), aggregates)
+    return _scan(rows, keys, order, True, aggregates)
 
 
 def _scan(
-    rows: DataFrame, keys: Sequence[str], position: Column, aggregates: Mapping[str, Aggregate]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    backwards: bool,
+    aggregates: Mapping[str, Aggregate],
 ) -> DataFrame:
-    block = [*keys, "_block"]
-    before = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_block = over(block, "_position", before)
-    in_group = over(keys, "_block", before)
+    """Each row asks for its result, and gives its values only after all tied rows have asked."""
+    block = ["_block", *keys]
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sequence = "".join(f"{column} {'DESC' if backwards else 'ASC'}, " for column in order)
+    in_block, in_group = over(block, f"{sequence}_gives", before), over(keys, "_block", before)
     totals, nearby, carried, combined = {}, {}, {}, {}
     for name, (function, value) in aggregates.items():
-        totals[name] = f"{function}({value})"
-        nearby[f"_near_{name}"] = f"{function}({value}) {in_block}"
+        totals[name] = f"{function}(IF(_gives, {value}, NULL))"
+        nearby[f"_near_{name}"] = f"{totals[name]} {in_block}"
         carried[f"_far_{name}"] = f"{function}({name}) {in_group}"
         combined[name] = _COMBINE[function].format(f"_near_{name}", f"_far_{name}")
 
-    placed = (
-        rows.withColumn("_position", position)
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, "_position"]))
-        .selectExpr("*", f"_position DIV {BLOCK_SEC * MICROS_PER_SECOND} AS _block")
+    has_value = " OR ".join(f"({value}) IS NOT NULL" for _, value in aggregates.values())
+    direction, tiebreak = F.desc if backwards else F.asc, F.xxhash64(*rows.columns)
+    placed = materialize(
+        rows.dropna(subset=[*keys, *order])
+        .selectExpr("*", "explode(array(false, true)) AS _gives")
+        .where(f"NOT _gives OR {has_value}")
+        .repartitionByRange(*keys, *map(direction, order), "_gives", tiebreak)
+        .withColumn("_block", F.spark_partition_id()),
+        "blocks",
     )
     earlier_blocks = placed.groupBy(*block).agg(*named(**totals)).select(*block, *named(**carried))
     return (
         placed.select("*", *named(**nearby))
+        .where("NOT _gives")
         .join(earlier_blocks, block, "left")
         .select(*rows.columns, *named(**combined))
     )
@@ -78,10 +87,11 @@ def with_next(
 
     Only the first and the last row of each block are brought together per group.
     """
-    in_block = over([*keys, "_block"], f"{time}, {tiebreak}")
+    in_block = over(["_block", *keys], f"{time}, {tiebreak}")
     among_edges = over(["_inner_block", *keys], f"{time}, {tiebreak}")
     return (
-        rows.withColumn("_block", time_slot(time, BLOCK_SEC))
+        rows.repartitionByRange(*keys, time, tiebreak)
+        .withColumn("_block", F.spark_partition_id())
         .selectExpr(
             "*",
             f"lead({column}) {in_block} AS _next_in_block",

@@ -8,7 +8,7 @@ from ringledger.files import scratch_folder
 from ringledger.functions.codes import IS_DISCONNECTED, fold
 from ringledger.functions.expressions import named, over
 from ringledger.jobs.lead_sketches import LeadSketches
-from ringledger.operators.joins import salted_lookup
+from ringledger.operators.joins import lookup
 from ringledger.operators.logs import LEAD, dated_lead_calls, distinct_calls
 from ringledger.operators.ordering import first_rows
 from ringledger.operators.statuses import with_flags
@@ -54,7 +54,7 @@ def disconnected_redials(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = dated_lead_calls(read_table(spark, data_dir, "call_log"))
     calls = calls.withColumn("status", fold("status"))
     found = calls.where(IS_DISCONNECTED).groupBy(*LEAD).agg(*named(first_adc_at="min(call_date)"))
-    later = salted_lookup(calls, found, LEAD).where("call_date > first_adc_at")
+    later = lookup(calls, found, LEAD).where("call_date > first_adc_at")
     redials = distinct_calls(later, "lead_id", "first_adc_at", "call_date", "status")
     return redials.groupBy(*LEAD, "first_adc_at").agg(
         *named(

@@ -54,7 +54,7 @@ def booked_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
     events = by_agent(read_table(spark, data_dir, "agent_log").where("event_time IS NOT NULL"))
     names = agent_attribute(read_table(spark, data_dir, "dialer_users"), "full_name")
     bookings = with_flags(events, read_flags(spark, data_dir)).where("is_sale")
-    return salted_lookup(bookings, names, AGENT).selectExpr(
+    return salted_lookup(bookings, names, AGENT, row_id="event_id").selectExpr(
         "call_center",
         "event_id",
         "agent_id",

@@ -44,7 +44,8 @@ def agent_directory_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of listed agents, once for each of the agent's names."""
     events = by_agent(read_table(spark, data_dir, "agent_log"))
     names = agent_names(read_table(spark, data_dir, "dialer_users"))
-    return salted_lookup(events, names, AGENT).select(*AGENT, "full_name", "event_id", "event_time")
+    listed = salted_lookup(events, names, AGENT, row_id="event_id")
+    return listed.select(*AGENT, "full_name", "event_id", "event_time")
 
 
 def active_agent_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def metrics_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with all eight figures, left null where the logs have nothing to say."""
     dialer = read_dialer(spark, data_dir)
     joined = (
-        report.roster(dialer.agent_log, dialer.dialer_users)
-        .join(report.with_time_figures(report.event_totals(dialer)), AGENT_DAY, "left")
+        report.with_time_figures(report.event_totals(dialer))
         .join(report.call_totals(dialer), AGENT_DAY, "left")
+        .join(agent_names(dialer.dialer_users), AGENT)
     )
     return conform(joined, REPORT, "figures")
 

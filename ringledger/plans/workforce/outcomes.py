@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.codes import fold
+from ringledger.functions.codes import IS_DROP, fold
 from ringledger.functions.expressions import named, over
 from ringledger.functions.times import week_start
 from ringledger.operators.directory import AGENT, agent_attribute, by_agent
 from ringledger.operators.histograms import histogram, with_median, with_standing
-from ringledger.operators.statuses import STATUS, keep_flagged
+from ringledger.operators.logs import LEAD, dated_lead_calls, distinct_calls
+from ringledger.operators.ordering import with_later
+from ringledger.operators.statuses import STATUS, keep_flagged, with_flags
 from ringledger.sources.tables import read_flags, read_table
 
 
@@ -34,15 +36,16 @@ def agent_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each agent chose each outcome, beside the site's norm, and its median talk time."""
     events = by_agent(read_table(spark, data_dir, "agent_log")).withColumn("status", fold("status"))
     outcome = [*AGENT, "status"]
+    frequencies = histogram(events, outcome, "talk_sec")
     of_agents = (
-        with_median(histogram(events, outcome, "talk_sec"), outcome, "talk_sec", "middle")
+        with_median(frequencies, outcome, "talk_sec", "middle")
         .groupBy(*outcome)
         .agg(*named(log_rows="sum(frequency)", median_talk_sec="max(middle)"))
     )
     # An agent or a site has one row per status by now, so the windows are as small as that list.
     of_sites = (
-        events.groupBy(*STATUS)
-        .count()
+        frequencies.groupBy(*STATUS)
+        .agg(*named(count="sum(frequency)"))
         .selectExpr(
             "call_center AS site",
             "status AS code",
@@ -54,3 +57,32 @@ def agent_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(of_sites, F.expr("call_center = site AND status <=> code"))
         .select(*outcome, "log_rows", "agent_share", "site_share", "median_talk_sec")
     )
+
+
+def sale_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share each sale among the agents who spoke with the lead; the report credits only the closer.
+
+    A sale's contacts are itself and the lead's human-answered, undropped calls since its previous
+    sale. Each contact earns an equal part of the sale's ``credit``. A missing login is one agent.
+    """
+    calls = dated_lead_calls(read_table(spark, data_dir, "call_log"))
+    contacts = (
+        with_flags(calls, read_flags(spark, data_dir))
+        .where(f"is_sale OR is_human AND NOT {IS_DROP}")
+        .withColumn("agent_id", fold("agent_id"))
+    )
+    once = distinct_calls(contacts, "lead_id", "call_date", "agent_id", "is_sale")
+    # A lead's sales are numbered from its last. By the window, a sale has one row for each agent.
+    return (
+        with_later(once, LEAD, "call_date", "call_id", later_sales=("sum", "IF(is_sale, 1, NULL)"))
+        .selectExpr("*", "later_sales + int(is_sale) AS sale")
+        .where("sale > 0")
+        .groupBy(*LEAD, "sale", "agent_id")
+        .agg(*named(contacts="count(*)", closed="bool_or(is_sale)"))
+        .selectExpr("*", f"contacts / sum(contacts) {over(['sale', *LEAD])} AS share")
+        .groupBy(*AGENT)
+        .agg(
+            *named(closed_sales="count_if(closed)", assisted_sales="count_if(NOT closed)"),
+            *named(credit="sum(share)"),
+        )
+    )

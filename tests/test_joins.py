@@ -48,6 +48,12 @@ def test_salting_spreads_a_hot_key_by_itself(sides, configure):
     assert largest_task(salted_lookup(*sides, ["key"])) < 0.5 * ROWS
 
 
+def test_salting_spreads_a_hot_key_that_lies_in_one_input_task(sides, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows, table = sides
+    assert largest_task(salted_lookup(rows.coalesce(1), table, ["key"], row_id="value")) < ROWS / 2
+
+
 def test_only_tables_from_small_files_are_marked_for_broadcast(spark, sides, tmp_path, monkeypatch):
     rows, computed = sides
     path = str(tmp_path / "100% é")

@@ -3,10 +3,12 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringledger.frames import from_records
 from ringledger.operators import histograms, intervals, ordering
@@ -22,7 +24,7 @@ def records():
     chance = random.Random(3)
     rows = []
     for number in range(300):
-        offset = chance.randint(-40, 40) * ordering.BLOCK_SEC + chance.choice([0, 0, 1e-6, -1, 90])
+        offset = chance.randint(-40, 40) * intervals.BLOCK_SEC + chance.choice([0, 0, 1e-6, -1, 90])
         start = datetime(2024, 1, 15) + timedelta(seconds=offset)
         end = start + timedelta(seconds=chance.choice([0, 1, 1, 210, 300, 1500]))
         key, value = chance.choice("aaaabbc"), chance.choice([None, *range(-2, 9)])
@@ -69,6 +71,20 @@ def test_next_value(rows, records):
     assert_same_rows(found.select("id", "next_value").collect(), expected)
 
 
+def test_a_group_at_one_instant_is_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    size = 20_000
+    tied = spark.range(size).selectExpr("'a' AS key", "id", "DATE '2024-01-15' AS time")
+    for result, expected in (
+        (ordering.with_earlier(tied, ["key"], "time", n=("sum", "1")), [0] * size),
+        (ordering.with_later(tied, ["key"], "time", "id", n=("sum", "1")), range(size)[::-1]),
+        (ordering.with_next(tied, ["key"], "time", "id", "id"), [*range(1, size), None]),
+    ):
+        placed = result.select("id", result.columns[-1], F.spark_partition_id())
+        _, found, tasks = zip(*sorted(placed.collect()))
+        assert list(found) == list(expected) and max(Counter(tasks).values()) < 0.6 * size
+
+
 def test_positions(rows, records):
     blocked = rows.selectExpr("*", "to_date(start_at) AS day", "hour(start_at) AS hour")
     found = ordering.with_position(blocked, ["key"], ["day", "hour"], "start_at, id")
