@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +18,20 @@ from ringledger.jobs.collection import (
     Collector,
     SiteQueries,
     SiteTables,
+    Timeouts,
     Visit,
     admitted,
 )
 from ringledger.jobs.fan_in import gather_logs
 from ringledger.jobs.nightly import NightlyLoad, audit_table
 from ringledger.operators.sites import EXCLUSIONS, Site
+from ringledger.schemas import LOG_TIMES
 from ringledger.session import build_session
 from ringledger.sinks.database import DatabaseTable
 from ringledger.sinks.published import obsolete_folders
 from ringledger.sources import tables
 from ringledger.sources.database import Database, SiteDatabase
-from ringledger.sources.registry import read_registry_export
+from ringledger.sources.registry import LABELS, read_registry_export
 from ringledger.sources.site_folders import SiteFolder
 from ringledger.streaming.drop_alerts import DropAlerts
 from ringledger.streaming.landing import CallLanding
@@ -41,7 +43,14 @@ from ringledger.streaming.wallboard import Wallboard
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-_STREAMS = ("report", "landing", "alerts", "sessions", "matches", "wallboard")
+_STREAMS = {
+    "report": LiveReport,
+    "landing": CallLanding,
+    "alerts": DropAlerts,
+    "sessions": CallingSessions,
+    "matches": CallEventMatch,
+    "wallboard": Wallboard,
+}
 _VALUE_PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
@@ -83,6 +92,22 @@ def gather(spark: SparkSession, args: argparse.Namespace) -> None:
     gather_logs(_registry(spark, args), args.site_folders, args.data)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each day of a stored table into one piece. Run it only while no job writes there."""
+    if args.job:
+        stored = _STREAMS[args.job](spark, f"{args.data}/{args.table}").tables
+    elif args.table in LOG_TIMES:
+        stored = [tables.open_log(spark, args.data, args.table)]
+    elif args.table == "report_history":
+        stored = [tables.open_central(spark, args.data)]
+    elif args.table == "load_audit":
+        stored = [audit_table(spark, f"{args.data}/load_audit")]
+    else:
+        raise SystemExit(f"say with --job which streaming job keeps {args.table}")
+    for table in stored:
+        table.compact()
+
+
 def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a table no longer uses. Run it only while no job writes there."""
     for folder in obsolete_folders(spark, f"{args.data}/{args.table}"):
@@ -99,18 +124,16 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "report":
             users = tables.read_table(spark, args.data, "dialer_users")
             flags = tables.read_flags(spark, args.data)
-            job, inputs = LiveReport, [log("call_log"), log("agent_log"), users, flags]
-        case "landing":
-            job, inputs = CallLanding, [log("call_log")]
+            inputs = [log("call_log"), log("agent_log"), users, flags]
+        case "landing" | "sessions":
+            inputs = [log("call_log")]
         case "alerts":
-            job, inputs = DropAlerts, [log("call_log"), tables.read_system_flags(spark, args.data)]
-        case "sessions":
-            job, inputs = CallingSessions, [log("call_log")]
+            inputs = [log("call_log"), tables.read_system_flags(spark, args.data)]
         case "matches":
-            job, inputs = CallEventMatch, [log("call_log"), log("agent_log")]
+            inputs = [log("call_log"), log("agent_log")]
         case "wallboard":
-            job, inputs = Wallboard, [log("agent_log"), tables.read_flags(spark, args.data)]
-    job(spark, args.out).start(*inputs, every=args.every).awaitTermination()
+            inputs = [log("agent_log"), tables.read_flags(spark, args.data)]
+    _STREAMS[args.job](spark, args.out).start(*inputs, every=args.every).awaitTermination()
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,45 +153,55 @@ def _fail_if_none_was_read(visits: Sequence[Visit]) -> None:
 
 
 def _plan_arguments(function: Callable, settings: Sequence[tuple[str, str]]) -> dict[str, object]:
-    """Convert ``--set`` values by the annotated types of the plan's optional parameters."""
+    """Convert ``--set`` values by the annotated types of the plan's optional parameters.
+
+    A parameter that takes a sequence is set once for each of its values.
+    """
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    lists = {p.name for p in parameters if get_origin(p.annotation) is Sequence}
     parsers = {
         parameter.name: _VALUE_PARSERS[kind]
-        for parameter in list(inspect.signature(function).parameters.values())[2:]
+        for parameter in parameters
         for kind in get_args(parameter.annotation) or [parameter.annotation]
         if kind in _VALUE_PARSERS
     }
     if unknown := [name for name, _ in settings if name not in parsers]:
         raise SystemExit(f"{function.__name__} has no setting {unknown[0]}, only {list(parsers)}")
-    return {name: parsers[name](text) for name, text in settings}
+    values = {name: [parsers[n](text) for n, text in settings if n == name] for name, _ in settings}
+    return {name: given if name in lists else given[-1] for name, given in values.items()}
 
 
 def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.registry:
-        return read_registry_export(spark, args.registry)
+        labels = {**LABELS, **dict(args.label)}
+        return read_registry_export(spark, args.registry, labels, args.worksheet)
     return tables.read_table(spark, args.data, "site_registry")
 
 
-def _database(url: str, role: str) -> Database:
+def _database(url: str, role: str, query_timeout_sec: int = 0) -> Database:
     """Logins come from the environment, which keeps them out of command lines and job listings."""
     names = {setting: f"RINGLEDGER_{role}_{setting.upper()}" for setting in ("user", "password")}
     login = {setting: os.environ[name] for setting, name in names.items() if name in os.environ}
-    return Database(url, login)
+    return Database(url, login, query_timeout_sec)
 
 
 def _collector(spark: SparkSession, args: argparse.Namespace) -> Collector:
     def open_database(site: Site) -> SiteDatabase:
-        database = _database(args.site_url.format(server_ip=site.server_ip), "SITE")
+        url = args.site_url.format(server_ip=site.server_ip)
+        database = _database(url, "SITE", args.query_timeout)
         return SiteDatabase(spark, database, dict(args.site_table), args.agent_column)
 
     def open_folder(site: Site) -> SiteFolder:
         return SiteFolder(spark, args.site_folders, site.call_center)
 
+    timeouts = Timeouts(args.connect_timeout, args.query_timeout)
     if args.site_url:
-        return (SiteQueries if args.at_source else SiteTables)(spark, open_database)
+        collector = SiteQueries if args.at_source else SiteTables
+        return collector(spark, open_database, timeouts=timeouts)
     if args.at_source:
         raise SystemExit("--at-source needs --site-url")
     if args.site_folders:
-        return SiteTables(spark, open_folder)
+        return SiteTables(spark, open_folder, timeouts=timeouts)
     return CentralLogs(spark, args.data, args.outages_at)
 
 
@@ -204,6 +237,10 @@ def _add_days(parser: argparse.ArgumentParser, required: bool) -> None:
 
 def _add_registry(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--registry", help="CSV export of the site sheet (default: site_registry)")
+    tab = parser.add_mutually_exclusive_group()
+    tab.add_argument("--worksheet", help="the export is a workbook; read the tab with this title")
+    tab.add_argument("--worksheet-index", dest="worksheet", type=int, help="or at this position")
+    _add_pairs(parser, "--label", "a header label of the export, and the column that it stands for")
 
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
@@ -217,6 +254,9 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
         type=datetime.fromisoformat,
         help="read the gathered logs, as by default, but skip the sites that are down at this time",
     )
+    for step, default in (("connect", Timeouts.connect_sec), ("query", Timeouts.query_sec)):
+        purpose = f"seconds after which a site's {step} step fails (default: {default})"
+        parser.add_argument(f"--{step}-timeout", type=int, default=default, help=purpose)
     parser.add_argument("--at-source", action="store_true", help="let site databases aggregate")
     parser.add_argument("--agent-column", default="agent_id", help="site databases' login column")
     _add_pairs(parser, "--site-table", "what site databases call one of the five dialer tables")
@@ -255,6 +295,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--site-folders", required=True, help="the folder of the sites' folders")
     _add_registry(command)
 
+    command = add(compact)
+    command.add_argument("table", help="a table below the data folder")
+    command.add_argument("--job", choices=_STREAMS, help="the streaming job that keeps it, if any")
+
     add(obsolete).add_argument("table", help="a table below the data folder")
 
     command = add(stream)

@@ -33,3 +33,8 @@ def parse_tab_title(title: str) -> Column:
 def parse_typed_date(text: str) -> Column:
     """The date in a text like ``2024-03-01`` or ``2024-3-1``."""
     return F.when(F.rlike(text, F.lit(_TYPED_DATE)), F.try_to_date(text))
+
+
+def reported_day(run_date: str) -> Column:
+    """The day before a typed date, on which a run of that date reports; null if there is none."""
+    return F.date_sub(F.nullif(parse_typed_date(run_date), F.expr("DATE '0001-01-01'")), 1)

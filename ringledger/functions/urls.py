@@ -1,5 +1,8 @@
 """Reading and building the web addresses of dialers."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +18,25 @@ def host_of(address: str | Column) -> Column:
 def https_url(host: str | Column, path: str, arguments: Column) -> Column:
     """``https://host/path?`` followed by an array of arguments joined with ``&``, unescaped."""
     return F.concat(F.lit("https://"), host, F.lit(f"/{path}?"), F.array_join(arguments, "&"))
+
+
+@dataclass(frozen=True)
+class ExportPage:
+    """A dialer's export page. Its arguments come in this order, each just as it is given:
+
+    ``first_argument``, the day as ``query_date`` and ``end_date``, ``after_day``, those that the
+    data calls for, and ``further_arguments``.
+    """
+
+    path: str = "report.php"
+    first_argument: str = ""
+    after_day: Sequence[str] = ()
+    further_arguments: Sequence[str] = ()
+
+    def url(self, host: str, day: str, from_data: str) -> Column:
+        """The address for three columns: a host, a date, and an array of arguments or null."""
+        days = (F.concat(F.lit(f"{name}="), day) for name in ("query_date", "end_date"))
+        leading = F.array(F.lit(self.first_argument), *days, *map(F.lit, self.after_day))
+        trailing = F.array(*map(F.lit, self.further_arguments))
+        arguments = F.concat(leading, F.coalesce(from_data, F.array()), trailing)
+        return https_url(host, self.path, arguments)

@@ -1,13 +1,16 @@
 """The dialers' web addresses. Nothing is ever fetched from them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.days import DayRange
+from ringledger.files import scratch_folder
 from ringledger.functions.expressions import named
-from ringledger.functions.urls import host_of, https_url
+from ringledger.functions.urls import ExportPage, host_of
+from ringledger.jobs.export_queue import ExportQueue
 from ringledger.operators.sites import active_rows
 from ringledger.periods import FIRST_DAY, LAST_DAY
 from ringledger.sources.tables import read_table
@@ -34,6 +37,8 @@ def report_url_manifest(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
     page: str = "report.php",
+    first_argument: str = "",
+    further_arguments: Sequence[str] = (),
 ) -> DataFrame:
     """The export address for every active site and day, naming the campaigns that dialed on it."""
     campaigns = (
@@ -43,16 +48,32 @@ def report_url_manifest(
         .groupBy("call_center", "log_date")
         .agg(*named(groups="sort_array(collect_list('group[]=' || campaign_id))"))
     )
-    # The dialer's export page takes an empty first argument.
-    arguments = F.expr(
-        "array('', 'query_date=' || log_date, 'end_date=' || log_date) || coalesce(groups, array())"
-    )
+    export_page = ExportPage(page, first_argument, further_arguments=further_arguments)
     return (
         active_rows(read_table(spark, data_dir, "site_registry"))
         .withColumn("host", host_of("site_url"))
         .where("host IS NOT NULL")
         .withColumn("log_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(campaigns, ["call_center", "log_date"], "left")
-        .withColumn("url", https_url("host", page, arguments))
+        .withColumn("url", export_page.url("host", "log_date", "groups"))
         .select("sheet_row", "call_center", "log_date", "url")
     )
+
+
+def export_request_queue(
+    spark: SparkSession,
+    data_dir: str,
+    page: str = "report.php",
+    first_argument: str = "",
+    after_day: Sequence[str] = ("query_time=00:00:00", "end_time=23:59:59"),
+    further_arguments: Sequence[str] = ("users[]=--ALL--", "file_download=1"),
+    path: str | None = None,
+) -> DataFrame:
+    """Queue each requested address once under ``path``, and tell every request's outcome."""
+    queue = ExportQueue(spark, path or scratch_folder(spark, "export-queue"))
+    queue.refresh(
+        read_table(spark, data_dir, "export_requests"),
+        read_table(spark, data_dir, "dialer_users"),
+        ExportPage(page, first_argument, after_day, further_arguments),
+    )
+    return queue.read()

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.files import scratch_folder
-from ringledger.functions.labels import parse_tab_title, parse_typed_date, tab_title, workbook_title
+from ringledger.functions.labels import parse_tab_title, reported_day, tab_title, workbook_title
 from ringledger.operators.ordering import with_position
 from ringledger.sinks.workbooks import Workbooks
 from ringledger.sources.tables import read_table
@@ -19,7 +19,7 @@ def monthly_report_export(
     """Export the central table as monthly CSV workbooks under ``path``, and list their tabs."""
     workbooks = Workbooks(spark, path or scratch_folder(spark, "workbooks"))
     workbooks.export(read_table(spark, data_dir, "report_history"), base_title)
-    logger.info("the current workbooks are %s", workbooks.locations())
+    logger.info("the current tabs are %s", workbooks.locations())
     return workbooks.contents()
 
 
@@ -47,8 +47,7 @@ def report_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tab and workbook of each export request: those of the day before its run date."""
     return (
         read_table(spark, data_dir, "export_requests")
-        .withColumn("run_day", parse_typed_date("run_date"))
-        .selectExpr("*", "IF(run_day > DATE '0001-01-01', run_day - 1, NULL) AS log_date")
+        .withColumn("log_date", reported_day("run_date"))
         .withColumns(
             {
                 "day_label": tab_title("log_date"),

@@ -1,14 +1,12 @@
 """The hand-kept sheet of sites, read from its CSV export."""
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringledger.formats import CSV
 from ringledger.schemas import SITE_REGISTRY, conform
-
-logger = logging.getLogger(__name__)
+from ringledger.sources.worksheets import Worksheet
 
 # The title of the registry's worksheet, and its header labels with the column that each stands for.
 WORKSHEET = "Log In"
@@ -35,35 +33,29 @@ LABELS = {
 NEEDED_LABELS = tuple(label for label, column in LABELS.items() if column in SITE_REGISTRY.names)
 
 
-def undeclared(header: Iterable[str | None]) -> list[str]:
-    """The non-blank header cells that are neither a declared label nor a declared column name."""
-    known = {"sheet_row", *LABELS, *LABELS.values()}
-    return [cell for cell in header if cell and cell not in known]
-
+def read_registry_export(
+    spark: SparkSession,
+    path: str,
+    labels: Mapping[str, str] = LABELS,
+    worksheet: str | int | None = None,
+) -> DataFrame:
+    """Read the columns that jobs use, by their ``labels`` or names, with blank cells as empty text.
 
-def read_registry_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the columns that jobs use, by their header names, with blank cells as empty text.
-
-    Logins and passwords are never selected. Undeclared columns are logged and only a missing
-    needed one fails. A single file without ``sheet_row`` is numbered as the sheet shows it.
+    With ``worksheet``, a title or position, ``path`` is a workbook. The other declared columns,
+    passwords among them, are not in the result, but a filter such as an exclusion rule can still
+    name them. Undeclared columns are logged and only a missing needed one fails. A single file
+    without ``sheet_row`` is numbered as the sheet shows it.
     """
-    cells = CSV.reader(spark).load(path, header=False, mode="PERMISSIVE")
-    header = cells.first() or ()
-    # Of a repeated label, the leftmost column counts.
-    places: dict[str, str] = {}
-    for cell, place in zip(header, cells.columns):
-        places.setdefault(LABELS.get(cell, cell), place)
-    if "sheet_row" not in places and len(cells.inputFiles()) == 1:
-        places["sheet_row"] = "monotonically_increasing_id() + 2"
-
-    rows = CSV.reader(spark).schema(cells.schema).load(path, enforceSchema=True, mode="PERMISSIVE")
-    columns = [
-        f"CAST(coalesce(string({places[f.name]}), '') AS {f.dataType.simpleString()}) AS {f.name}"
-        for f in SITE_REGISTRY
-        if f.name in places
-    ]
-    registry = conform(rows.selectExpr(*columns), SITE_REGISTRY, "registry export")
-    # Only now is the first row known to be a header, and not a site's row with its passwords.
-    if unknown := undeclared(header):
-        logger.warning("the registry export has undeclared columns: %s", unknown)
+    if worksheet is None:
+        sheet = Worksheet(spark, path, "the registry export")
+    else:
+        sheet = Worksheet.pick(spark, path, worksheet)
+    names = {name: name for name in ("sheet_row", *labels.values())} | dict(labels)
+    cells = {names[label]: sheet.cell(label) for label in reversed(sheet.header) if label in names}
+    if "sheet_row" in cells:
+        cells["sheet_row"] = cells["sheet_row"].cast("long")
+    elif len(sheet.records.inputFiles()) == 1:
+        cells["sheet_row"] = F.monotonically_increasing_id() + 2
+    registry = conform(sheet.records.withColumns(cells), SITE_REGISTRY, "registry export")
+    sheet.report_undeclared(names)
     return registry

@@ -33,6 +33,8 @@ def test_from_site_files_to_a_report_on_the_central_table(spark, awkward_dir, tm
     run(f"gather --data {data} --site-folders {tmp_path}/sites")
     run(f"load --data {data} --date 2024-01-15")
     run(f"deduplicate --data {data}")
+    for table in ("call_log", "report_history", "load_audit"):
+        run(f"compact {table} --data {data}")
     assert_central_table_is("active_site_report")
     run(f"reload --data {data} --first 2024-01-01 --last 2024-02-29")
     assert_central_table_is("report_backfill")
@@ -63,6 +65,18 @@ def test_a_stream_catches_up_and_ends(spark, empty_dir, tmp_path):
     write_rows(tmp_path / "call_log" / "1.parquet", "call_log", [call(1, "09:00")] * 2)
     run(f"stream landing --data {empty_dir} --inbox {tmp_path} --out {tmp_path}/landed")
     assert CallLanding(spark, f"{tmp_path}/landed").read().count() == 1
+    write_rows(tmp_path / "call_log" / "2.parquet", "call_log", [call(2, "10:00")])
+    run(f"stream landing --data {empty_dir} --inbox {tmp_path} --out {tmp_path}/landed")
+    run(f"compact landed --job landing --data {tmp_path}")
+    landing = CallLanding(spark, f"{tmp_path}/landed")
+    assert (len(landing.table.folders), landing.read().count()) == (1, 2)
+
+
+def test_export_addresses_take_the_callers_arguments_in_order(spark, awkward_dir, tmp_path):
+    chosen = "--set first_argument=db=0 --set further_arguments=z=1 --set further_arguments=a[]=2"
+    run(f"plan report_url_manifest --data {awkward_dir} --out {tmp_path}/urls {chosen}")
+    urls = [row.url for row in spark.read.parquet(f"{tmp_path}/urls").collect()]
+    assert urls and all("php?db=0&query_date" in url and url.endswith("&z=1&a[]=2") for url in urls)
 
 
 def test_plan_settings_are_typed_and_checked(spark, awkward_dir, capsys):

@@ -40,6 +40,25 @@ def test_the_report_scans_each_log_once_for_one_day_of_few_columns(explain, log,
     assert "campaign_id" not in scan and "written_at" not in scan
 
 
+@pytest.mark.parametrize(
+    "name, log, scans",
+    [
+        ("metrics_left_join", "agent_log", 1),
+        ("agent_status_breakdown", "agent_log", 1),
+        ("agent_directory_join", "agent_log", 1),
+        ("booked_event_details", "agent_log", 1),
+        ("registry_coverage", "call_log", 1),
+        ("disconnected_redials", "call_log", 2),
+    ],
+)
+def test_how_often_a_log_is_read(spark, explain, configure, name, log, scans):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert sum(f"/{log}." in line for line in explain(name).splitlines()) == scans
+    last_job = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    explain(name)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == last_job
+
+
 def test_the_report_reduces_the_logs_by_hashing_before_any_shuffle(explain):
     lines = explain("agent_performance").splitlines()
     counting = [line for line in lines if "partial_count(1)" in line]

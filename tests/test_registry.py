@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from ringledger.operators.sites import EXCLUSIONS, Site, active_rows, active_sites, once_each
 from ringledger.schemas import SchemaError
 from ringledger.sources.registry import read_registry_export
+from ringledger.sources.worksheets import Worksheet, import_worksheet, tab_folder
 
 # A made-up export, passwords included, with the line ends that a spreadsheet writes.
 EXPORT = (
@@ -40,6 +43,51 @@ def test_rules_are_parameters(spark, tmp_path):
     assert active_sites(registry, reversed(EXCLUSIONS)) == active_sites(registry)
 
 
+def test_a_rule_may_read_a_column_that_the_result_lacks(spark, tmp_path):
+    registry = read_export(spark, tmp_path, EXPORT)
+    assert [site.sheet_row for site in active_sites(registry, [("ssh_password", "made-up")])] == [7]
+    assert "made-up" not in str(active_rows(registry, [("ssh_password", "")]).collect())
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_line_breaks_inside_cells_survive(spark, tmp_path, line_end):
+    cells = ["a\r\nb", "a\nb", "a\rb", "\r\n", "\r\na\r", '"\r\n"', "\n\r", "\r"]
+    quoted = ('"' + cell.replace('"', '""') + '"' for cell in cells)
+    lines = ["pr,Server IP,Activate Report,Dialer URL", *(f"{cell},,,{cell}" for cell in quoted)]
+    rows = read_export(spark, tmp_path, line_end.join(lines) + line_end).collect()
+    assert [row.call_center for row in rows] == [row.site_url for row in rows] == cells
+
+
+@pytest.fixture
+def workbook(tmp_path):
+    other_labels = "Site,Host,On,Web,Pin\nwest,192.0.2.9,Y,,made-up\neast,192.0.2.8,Y,,\n"
+    for index, (title, text) in enumerate({"Log In": EXPORT, "1/2": other_labels}.items()):
+        folder = Path(tab_folder(str(tmp_path), index, title))
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_bytes(text.encode())
+    return str(tmp_path)
+
+
+def test_the_labels_and_the_worksheet_are_parameters(spark, workbook):
+    labels = dict(Site="call_center", Host="server_ip", On="activate_report", Web="site_url")
+    for worksheet in ("1/2", 1):
+        sites = active_sites(read_registry_export(spark, workbook, labels, worksheet))
+        assert sites == [Site(2, "west", "192.0.2.9"), Site(3, "east", "192.0.2.8")]
+    for worksheet in ("log in", "1", 2):
+        with pytest.raises(FileNotFoundError):
+            Worksheet.pick(spark, workbook, worksheet)
+
+
+def test_any_worksheet_can_be_imported(spark, workbook, caplog):
+    sheet = Worksheet.pick(spark, workbook, 1)
+    imported = import_worksheet(sheet, ["Site", "Host", "On", "Pin"], [("Pin", "")], ["Site"])
+    assert imported.collect() == [("1/2", "west", False)]
+    assert "['Web']" in caplog.text and "made-up" not in caplog.text
+    for rules, kept in (([("pin", "")], ["Site"]), ([], ["pin"])):
+        with pytest.raises(SchemaError, match="pin is missing"):
+            import_worksheet(sheet, [], rules, kept)
+
+
 def test_a_missing_needed_column_fails(spark, tmp_path):
     with pytest.raises(SchemaError, match="server_ip is missing"):
         read_export(spark, tmp_path, EXPORT.replace("Server IP", "server ip"))
