@@ -36,7 +36,8 @@ def agent_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each agent chose each outcome, beside the site's norm, and its median talk time."""
     events = by_agent(read_table(spark, data_dir, "agent_log")).withColumn("status", fold("status"))
     outcome = [*AGENT, "status"]
-    frequencies = histogram(events, outcome, "talk_sec")
+    # The join implies this filter for one side only. With it on both, they share a single scan.
+    frequencies = histogram(events.where("call_center IS NOT NULL"), outcome, "talk_sec")
     of_agents = (
         with_median(frequencies, outcome, "talk_sec", "middle")
         .groupBy(*outcome)
