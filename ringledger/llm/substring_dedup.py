@@ -196,14 +196,14 @@ def _digests(paths: DataFrame, texts: DataFrame, window: int) -> DataFrame:
             starts, stops = chunk["spans"].flatten().flatten().to_numpy().reshape(-1, 2).T
             yield pa.record_batch([keys, starts, stops, digests], [*_SPAN, "digest"])
 
-    both = "stack(2, row_key, array(start, stop), source_key, array(start + shift, stop + shift))"
-    number = F.row_number().over(Window.partitionBy("row_key").orderBy("span"))
+    both = "stack(2, row_key, start, stop, source_key, start + shift, stop + shift)"
+    number = F.row_number().over(Window.partitionBy("row_key").orderBy("start", "stop"))
     wanted = (
-        paths.selectExpr(f"{both} AS (row_key, span)")
+        paths.selectExpr(f"{both} AS (row_key, start, stop)")
         .distinct()
         .withColumn("portion", F.floor(number / _SPANS_PER_ROW))
         .groupBy("row_key", "portion")
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(F.collect_list(F.array("start", "stop")).alias("spans"))
     )
     schema = "row_key long, start long, stop long, digest binary"
     return stored(texts.join(wanted, "row_key").mapInArrow(read, schema), "span-digests")
