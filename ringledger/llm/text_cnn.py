@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from ringledger.llm import arrays
 from ringledger.llm.learning import Adam, Weights, row_sums, sigmoid
 
-_STEM_LETTERS = 3, 5, 7
+_STEM_LETTERS = range(3, 8)
 _SEGMENT_WORDS = 32
 _SEGMENTS_AT_ONCE = 128
 _BATCH_TEXTS = 16
-# A row starts at zero unless its texts lean to one class by more than so many standard errors.
+# A row starts at zero unless its words lean to one class by more than so many standard errors.
 _SIGNIFICANT = 3.5
 
 
@@ -157,7 +157,7 @@ class TextCnn:
         """
         counts = np.zeros((2, len(self.embeddings)))
         for label, codes in zip(labels, np.split(texts.codes, texts.bounds[1:-1])):
-            counts[label, texts.rows[codes].ravel()] += 1
+            np.add.at(counts[label], texts.rows[np.unique(codes)].ravel(), 1.0)
         shares = (counts.sum(1, keepdims=True) + 1) / (counts.sum() + 2)
         expected = shares * counts.sum(0)
         deviance = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(0)
