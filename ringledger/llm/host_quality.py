@@ -52,7 +52,7 @@ def judge_documents(
     )
     rates = host_rates(judged).select("host", "host_documents", "host_rate")
     return (
-        salted_lookup(judged, rates, ["host"], "left")
+        salted_lookup(judged, rates, ["host"], "left", row_id="doc_id")
         .withColumn("host_rejected", (F.col("host_rate") > max_host_rate).eqNullSafe(True))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
     )
