@@ -193,13 +193,12 @@ def _train(
 
 def _scored(rows: DataFrame, model: Gru, lexicon: _Lexicon, masses: np.ndarray) -> DataFrame:
     """Each document's sums as if only the lexicon's words were known, and its other words."""
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
     def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, known = _tokens(chunk), shared.value
-        ranks, symbols = known.look_up(tokens.vocabulary)
-        counts = np.where(ranks >= 0, known.counts[ranks], 0)
-        shares = np.where(symbols < known.shortlist, 1, (counts + 1) / masses[symbols])
+        tokens = _tokens(chunk)
+        ranks, symbols = lexicon.look_up(tokens.vocabulary)
+        counts = np.where(ranks >= 0, lexicon.counts[ranks], 0)
+        shares = np.where(symbols < lexicon.shortlist, 1, (counts + 1) / masses[symbols])
         network = model.log_likelihoods(symbols[tokens.codes], tokens.bounds) / math.log(10)
 
         def total(by_word: np.ndarray) -> np.ndarray:

@@ -129,10 +129,8 @@ def _fitted(examples: DataFrame, steps: int) -> TextCnn:
 
 
 def _scored(rows: DataFrame, model: TextCnn) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
     def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        scores = shared.value.scores(shared.value.read(chunk["text"]))
+        scores = model.scores(model.read(chunk["text"]))
         return chunk.drop_columns("text").append_column("score", pa.array(scores))
 
     return rows.mapInArrow(
