@@ -22,7 +22,8 @@ def read_inbox(
     spark: SparkSession, inbox: str, log_name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream of a declared log."""
-    reader = spark.readStream.schema(TABLES[log_name])
+    # By default, Spark skips a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(TABLES[log_name]).option("maxFileAge", "100000d")
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 

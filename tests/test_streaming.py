@@ -1,5 +1,6 @@
 """Streaming jobs end up with the batch answer, however the rows arrive and wherever they stop."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -115,6 +116,15 @@ def test_calls_land_once_however_far_apart_they_are_delivered(inbox, awkward_dir
     assert_same_rows(landed, run_sql(awkward_dir, sql))
 
 
+def test_a_file_with_an_old_date_still_lands(inbox):
+    inbox.feed(CallLanding, inbox.calls)
+    inbox.deliver([call(1, "09:00")])
+    restored = inbox.folder / "call_log" / "restored.parquet"
+    write_rows(restored, "call_log", [call(2, "09:00")])
+    os.utime(restored, (86400, 86400))
+    assert len(inbox.deliver()) == 2
+
+
 def test_a_late_call_joins_two_sessions_across_midnight(inbox):
     inbox.feed(CallingSessions, inbox.calls)
     evening, night = call(1, "23:40", "drop"), call(2, "2024-01-16 00:10", agent_id="A1 ")
