@@ -56,22 +56,24 @@ class MinHash(NamedTuple):
         }
 
     def links(self, cell: pa.Table) -> pa.Table:
-        """Connect each row of a cell to the smallest key that it reaches through similar texts.
+        """Connect each ``component`` in a cell to the smallest that similar texts lead to.
 
         A row's candidates come from merging the posting lists of its ``prefix``, which skips the
         rows that it is already connected to. Its longer lists are not merged: the signatures tell
         the remaining collisions. Candidates with enough of them are compared by their whole sets.
         """
-        cell = cell.sort_by("row_key")
+        cell = cell.sort_by("component")
         signatures = pc.list_flatten(cell["signature"]).to_numpy().reshape(cell.num_rows, -1)
         sizes, sets = zip(*self._shingle_sets(cell["text"].combine_chunks()))
-        roots, postings = np.arange(cell.num_rows), defaultdict(int)
+        components = cell["component"].to_numpy()
+        roots, postings = np.searchsorted(components, components), defaultdict(int)
         for row, prefix in enumerate(cell["prefix"].to_numpy()):
             merged, own_bit = 0, 1 << row
             for token in prefix.tolist():
                 merged |= postings[token]
                 postings[token] |= own_bit
             candidates = _members(merged)
+            candidates = candidates[roots[candidates] != roots[row]]
             collisions = np.count_nonzero(signatures[candidates] == signatures[row], axis=1)
             waiting = candidates[collisions >= self.min_matches].tolist()
             while waiting:
@@ -81,8 +83,9 @@ class MinHash(NamedTuple):
                     low, high = sorted(roots[[row, other]])
                     roots[roots == high] = low
                     waiting = np.extract(roots[waiting] != low, waiting).tolist()
-        keys, linked = cell["row_key"].to_numpy(), roots != np.arange(len(roots))
-        return pa.table({"node": keys[linked], "root": keys[roots[linked]]})
+        nodes, firsts = np.unique(components, return_index=True)
+        links = pa.table({"node": nodes, "root": components[roots[firsts]]})
+        return links.filter(roots[firsts] != firsts)
 
     def _shingles(self, texts: pa.Array) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
         """The words, short texts padded; where shingles start; and which are each text's."""

@@ -6,8 +6,9 @@ are merged. No list is gathered in one task, and no pairs of documents are writt
 
 1. Documents with equal sets collapse into one. Those whose first coordinates collide too rarely
    with anything are done.
-2. The others are dealt to tiles of bounded size by a list of their prefix, and each tile is joined
-   with itself. That settles most lists, however many near copies they hold.
+2. The others are dealt to tiles of bounded size by a list of their prefix. Each tile is joined with
+   itself and with the first documents of its lists, its hubs. That settles most lists, however many
+   near copies they hold.
 3. Where a list still spans several tiles and components, its members outside the largest component
    meet all the others, a pair of tiles at a time.
 """
@@ -24,9 +25,9 @@ from ringledger.operators.joins import broadcast_if_small, lookup
 
 # A tile holds about ``tile_rows`` texts of this size or less, and fewer longer ones.
 _ROW_BYTES = 4096
-# The first tiles are smaller by this factor. One in as many rows also visits a parent tile, which
-# connects the tiles of a large group in a tree.
-_FAN_IN = 8
+# The first tiles are smaller by this factor, since it is their hubs that connect a large group.
+_FIRST_TILES = 8
+_HUBS_PER_ROW = 4
 
 
 def find_near_duplicates(
@@ -47,10 +48,9 @@ def find_near_duplicates(
     A null or blank text has no shingles and is linked with nothing. Rows with a null id come last,
     and of repeated rows one is kept. ``tile_rows`` affects only the cost.
     """
-    minhash = MinHash(shingle_words, min_percent, n_coordinates, miss_rate / 2)
-    members = _members(keyed(docs), minhash, tile_rows)
-    ids = members.where("row_key = component").selectExpr("component", "doc_id AS component_id")
-    return lookup(members, ids, ["component"]).selectExpr(
+    rows, minhash = keyed(docs), MinHash(shingle_words, min_percent, n_coordinates, miss_rate / 2)
+    ids = rows.selectExpr("row_key AS component", "doc_id AS component_id")
+    return lookup(_members(rows, minhash, tile_rows), ids, ["component"]).selectExpr(
         "doc_id", "n_shingles", "component_id", "row_key = component AS kept"
     )
 
@@ -86,13 +86,12 @@ def _members(rows: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     signed = stored(_sketched(texts, minhash, "row_key", "text"), "signatures")
     roots = _roots(signed, minhash, tile_rows).toDF("original", "root")
 
-    members = sketches.join(copies, "row_key", "left").selectExpr(
+    members = sketches.join(broadcast_if_small(copies), "row_key", "left").selectExpr(
         "row_key", "doc_id", "n_shingles", "coalesce(original, row_key) AS original"
     )
-    members = lookup(members, roots, ["original"], "left").selectExpr(
+    return lookup(members, broadcast_if_small(roots), ["original"], "left").selectExpr(
         "row_key", "doc_id", "n_shingles", "coalesce(root, original) AS component"
     )
-    return stored(members, "members")
 
 
 def _sketched(rows: DataFrame, minhash: MinHash, *kept: str) -> DataFrame:
@@ -108,26 +107,26 @@ def _sketched(rows: DataFrame, minhash: MinHash, *kept: str) -> DataFrame:
 
 
 def _prefixes(signed: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``prefix`` of each row that has enough postings in common with others, and an ``anchor``.
+    """The ``prefix`` of each row that has enough postings in common with others, and its ``hubs``.
 
-    Postings of one row alone come first in a prefix and lead nowhere, so they are left out. Rows
-    with the same anchor share lists with the same row.
+    Postings of one row alone come first in a prefix and lead nowhere, so they are left out.
     """
     postings = signed.select("row_key", F.posexplode("signature")).select(
         "row_key", F.xxhash64("pos", "col").alias("token")
     )
     lists = (
         postings.groupBy("token")
-        .agg(F.count("*").alias("size"), F.min(F.xxhash64("row_key")).alias("head"))
+        .agg(F.count("*").alias("size"), F.min("row_key").alias("head"))
         .where("size > 1")
     )
     rarest = F.slice("lists", 1, F.size("lists") - minhash.min_matches + 1)
+    hubs = F.slice(F.sort_array(F.array_distinct(rarest.head)), 1, _HUBS_PER_ROW)
     return (
         lookup(postings, lists, ["token"])
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_list(F.struct("size", "token", "head"))).alias("lists"))
         .where(F.size("lists") >= minhash.min_matches)
-        .select("row_key", rarest.token.alias("prefix"), F.array_min(rarest.head).alias("anchor"))
+        .select("row_key", rarest.token.alias("prefix"), hubs.alias("hubs"))
     )
 
 
@@ -135,20 +134,20 @@ def _roots(signed: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     """Each ``node`` among the signed rows that leads to a smaller one, and its ``root``."""
     weight = F.greatest(F.octet_length("text") / _ROW_BYTES, F.lit(1)).alias("weight")
     weighed = _prefixes(signed, minhash).join(signed.select("row_key", weight), "row_key")
-    rows = _tiled(stored(weighed, "prefixes"), F.col("anchor"), tile_rows / _FAN_IN)
-    contents = signed.drop("n_shingles", "digest").join(rows.select("row_key", "prefix"), "row_key")
-
-    is_envoy = (F.col("part") > 0) & (F.hash("row_key") % _FAN_IN == 0)
-    parent = F.xxhash64("group", F.floor(F.col("part") / _FAN_IN))
-    seats = rows.select("row_key", "tile").union(rows.where(is_envoy).select("row_key", parent))
-    roots = component_roots(_links(seats, contents, minhash), "node", "root")
-
-    labelled = rows.join(roots.toDF("row_key", "root"), "row_key", "left")
-    unsettled = _unsettled(labelled.withColumn("component", F.coalesce("root", "row_key")))
-    if unsettled.isEmpty():
-        return roots
-    further = stored(_links(_meetings(unsettled, tile_rows), contents, minhash), "links")
-    return component_roots(roots.union(further), "node", "root")
+    prefixed = stored(weighed, "prefixes")
+    contents = signed.drop("n_shingles", "digest").join(prefixed.drop("hubs", "weight"), "row_key")
+    rows = _tiled(prefixed, F.col("hubs")[0], tile_rows / _FIRST_TILES)
+    seated = rows.selectExpr("explode(array_append(hubs, row_key)) AS row_key", "tile").distinct()
+    links = stored(_links(seated.select("row_key", "row_key", "tile"), contents, minhash), "links")
+
+    # Two steps need not reach a component's smallest row. That costs comparisons, but no link.
+    steps = broadcast_if_small(links.groupBy("node").agg(F.min("root")))
+    labelled = rows.withColumn("component", F.col("row_key"))
+    for _ in range(2):
+        labelled = lookup(labelled, steps.toDF("component", "root"), ["component"], "left")
+        labelled = labelled.withColumn("component", F.coalesce("root", "component")).drop("root")
+    further = _links(_meetings(_unsettled(labelled), tile_rows), contents, minhash)
+    return component_roots(links.union(further), "node", "root")
 
 
 def _tiled(rows: DataFrame, group: Column, tile_weight: float) -> DataFrame:
@@ -161,9 +160,9 @@ def _tiled(rows: DataFrame, group: Column, tile_weight: float) -> DataFrame:
 
 
 def _links(seats: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links within cells. Each seat is the key of a row and a cell that it takes part in."""
+    """The links within cells. A seat is a row's key, its component so far, and a cell."""
     return (
-        seats.toDF("row_key", "cell")
+        seats.toDF("row_key", "component", "cell")
         .join(contents, "row_key")
         .repartition(shuffle_partitions(seats.sparkSession), "cell")
         .groupBy("cell")
@@ -190,7 +189,7 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
     posting = F.struct("token", (F.col("component") != F.col("largest")).alias("stray"))
     return stored(
         lookup(postings, lists, ["token"])
-        .groupBy("row_key", "anchor", "weight", "component")
+        .groupBy("row_key", "group", "weight", "component")
         .agg(F.collect_list(posting).alias("lists")),
         "unsettled",
     )
@@ -198,7 +197,7 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
 
 def _meetings(unsettled: DataFrame, tile_rows: int) -> DataFrame:
     """Seats in a cell for each two tiles of which one has a stray in a list of the other."""
-    group = F.expr("IF(array_contains(lists.stray, true), anchor, component)")
+    group = F.expr("IF(array_contains(lists.stray, true), group, component)")
     rows = _tiled(unsettled, group, tile_rows)
     postings = rows.select("tile", F.inline("lists"))
     strays = postings.where("stray").selectExpr("token", "tile AS other").distinct()
@@ -208,4 +207,4 @@ def _meetings(unsettled: DataFrame, tile_rows: int) -> DataFrame:
         .distinct()
         .select(F.xxhash64("tiles").alias("cell"), F.explode("tiles").alias("tile"))
     )
-    return lookup(rows, cells, ["tile"]).select("row_key", "cell")
+    return lookup(rows, cells, ["tile"]).select("row_key", "component", "cell")
