@@ -173,7 +173,7 @@ def _links(seats: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame
 def _unsettled(labelled: DataFrame) -> DataFrame:
     """The rows of the lists that span several components and several tiles, with those ``lists``.
 
-    A row is a ``stray`` in a list unless it belongs to the list's largest component.
+    A row has ``strayed`` into those of them whose largest component is not its own.
     """
     postings = labelled.withColumn("token", F.explode("prefix"))
     lists = (
@@ -186,23 +186,27 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
         )
         .where("is_open")
     )
-    posting = F.struct("token", (F.col("component") != F.col("largest")).alias("stray"))
+    strayed = F.collect_list(F.when(F.col("component") != F.col("largest"), F.col("token")))
     return stored(
         lookup(postings, lists, ["token"])
         .groupBy("row_key", "group", "weight", "component")
-        .agg(F.collect_list(posting).alias("lists")),
+        .agg(F.collect_list("token").alias("lists"), strayed.alias("strayed")),
         "unsettled",
     )
 
 
 def _meetings(unsettled: DataFrame, tile_rows: int) -> DataFrame:
     """Seats in a cell for each two tiles of which one has a stray in a list of the other."""
-    group = F.expr("IF(array_contains(lists.stray, true), group, component)")
+    group = F.expr("IF(size(strayed) > 0, group, component)")
     rows = _tiled(unsettled, group, tile_rows)
-    postings = rows.select("tile", F.inline("lists"))
-    strays = postings.where("stray").selectExpr("token", "tile AS other").distinct()
+
+    def postings(lists: str, tile: str) -> DataFrame:
+        tokens = F.array_distinct(F.flatten(F.collect_list(lists))).alias("tokens")
+        of_tiles = rows.groupBy("tile").agg(tokens)
+        return of_tiles.selectExpr("explode(tokens) AS token", f"tile AS {tile}")
+
     cells = (
-        lookup(postings.drop("stray").distinct(), strays, ["token"])
+        lookup(postings("lists", "tile"), postings("strayed", "other"), ["token"])
         .select(F.array_distinct(F.sort_array(F.array("tile", "other"))).alias("tiles"))
         .distinct()
         .select(F.xxhash64("tiles").alias("cell"), F.explode("tiles").alias("tile"))
