@@ -133,10 +133,10 @@ def _prefixes(signed: DataFrame, minhash: MinHash) -> DataFrame:
 def _roots(signed: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     """Each ``node`` among the signed rows that leads to a smaller one, and its ``root``."""
     weight = F.greatest(F.octet_length("text") / _ROW_BYTES, F.lit(1)).alias("weight")
-    weighed = _prefixes(signed, minhash).join(signed.select("row_key", weight), "row_key")
-    prefixed = stored(weighed, "prefixes")
-    contents = signed.drop("n_shingles", "digest").join(prefixed.drop("hubs", "weight"), "row_key")
-    rows = _tiled(prefixed, F.col("hubs")[0], tile_rows / _FIRST_TILES)
+    weighed = signed.select("row_key", "text", "signature", weight)
+    prefixed = stored(_prefixes(signed, minhash).join(weighed, "row_key"), "prefixes")
+    contents = prefixed.drop("hubs", "weight")
+    rows = _tiled(prefixed.drop("text", "signature"), F.col("hubs")[0], tile_rows / _FIRST_TILES)
     seated = rows.selectExpr("explode(array_append(hubs, row_key)) AS row_key", "tile").distinct()
     links = stored(_links(seated.select("row_key", "row_key", "tile"), contents, minhash), "links")
 
@@ -162,8 +162,7 @@ def _tiled(rows: DataFrame, group: Column, tile_weight: float) -> DataFrame:
 def _links(seats: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
     """The links within cells. A seat is a row's key, its component so far, and a cell."""
     return (
-        seats.toDF("row_key", "component", "cell")
-        .join(contents, "row_key")
+        lookup(seats.toDF("row_key", "component", "cell"), contents, ["row_key"])
         .repartition(shuffle_partitions(seats.sparkSession), "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: minhash.links(cell), "node long, root long")
