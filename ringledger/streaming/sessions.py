@@ -1,8 +1,10 @@
 """Each agent's streamed calls, grouped into unbroken stretches of calling."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.codes import IS_DROP, fold
@@ -73,8 +75,14 @@ class CallingSessions:
             "1L AS calls",
             f"IF({IS_DROP}, 1L, 0L) AS drop_calls",
         )
-        stored = _netted(self.table.look_up(within_reach))
-        stored = stored.join(new.select(*AGENT).distinct(), AGENT, "left_semi")
+        # Only of the sessions near a new call is every entry and withdrawal sure to be looked up.
+        margin = math.ceil(self.gap_sec / 86400)
+        touched = new.selectExpr("call_center AS site", "agent_id AS login", "log_date AS day")
+        is_near = F.expr(
+            "call_center = site AND agent_id = login"
+            f" AND day BETWEEN to_date(start_at) - {margin} AND log_date + {margin}"
+        )
+        stored = _netted(self.table.look_up(within_reach)).join(touched.distinct(), is_near, "semi")
         spans = stored.select(*single_calls.columns).unionByName(single_calls)
         sessions = merge_spans(spans, AGENT, self.gap_sec, ["calls", "drop_calls"])
         entered = sessions.selectExpr("*", "to_date(end_at) AS log_date", "1L AS sign")

@@ -229,6 +229,15 @@ def test_a_late_call_finds_a_session_that_ends_days_later(inbox):
     assert session.calls == 501
 
 
+def test_a_withdrawn_session_that_is_read_by_the_way_stays_withdrawn(inbox):
+    inbox.feed(CallingSessions, inbox.calls)
+    inbox.deliver([call(1, "09:00"), call(2, "09:00", agent_id="b2")])
+    inbox.deliver([call(3, "09:05")])
+    inbox.deliver([call(4, "09:10"), call(5, "09:05", agent_id="b2")])
+    sessions = inbox.deliver([call(6, "2024-01-20 09:00"), call(7, "09:10", agent_id="b2")])
+    assert sorted((s.agent_id, s.calls) for s in sessions) == [("A1", 1), ("A1", 3), ("B2", 3)]
+
+
 def test_many_small_batches_are_compacted_and_still_deduplicated(spark, inbox):
     calls = [call(n, f"09:{n:02d}") for n in range(FAN_IN + 1)]
     for row in calls:
