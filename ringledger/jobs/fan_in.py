@@ -25,6 +25,8 @@ def gather_logs(registry: DataFrame, sites_root: str, data_dir: str) -> None:
     sites = [site.call_center for site in active_sites(registry)]
     for log_name, time_column in LOG_TIMES.items():
         log = open_log(spark, data_dir, log_name)
+        if not log.version:
+            log.publish([])
         taken = no_rows(spark, DELIVERY)
         if "taken" in log.notes:
             taken = spark.read.schema(DELIVERY).parquet(f"{log.path}/{log.notes['taken']}")
