@@ -51,7 +51,6 @@ SHAPES = {
 NAME = "name"
 # The endings that tell the gender of a Russian or Greek surname.
 _NAME_SHAPE = Shape(r"\p{L}+?", trail="(?iu:(?:ов|ев|ин)а?|ский|ская|ος|ου|ης|η|ας)?")
-KINDS = [*SHAPES, NAME]
 
 # Common given names that are no ordinary words, by script and by the gender that they suggest.
 GIVEN_NAMES = {
