@@ -31,6 +31,13 @@ class Texts(NamedTuple):
     bounds: np.ndarray
     rows: np.ndarray
 
+    def followed_by(self, more: "Texts") -> "Texts":
+        return Texts(
+            np.concatenate([self.codes, more.codes + len(self.rows)]),
+            np.concatenate([self.bounds, more.bounds[1:] + len(self.codes)]),
+            np.concatenate([self.rows, more.rows]),
+        )
+
     def pick(self, texts: np.ndarray) -> "Texts":
         sizes = self.bounds[texts + 1] - self.bounds[texts]
         codes = self.codes[arrays.ranges(self.bounds[texts], sizes)]

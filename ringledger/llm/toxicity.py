@@ -5,6 +5,7 @@ Every document is scored whole. All labelled documents outside the sample then s
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ringledger.frames import from_records
 from ringledger.llm import arrays
 from ringledger.llm.tables import keyed, restored, stored, without
-from ringledger.llm.text_cnn import TextCnn
+from ringledger.llm.text_cnn import TextCnn, Texts
 from ringledger.operators.joins import broadcast_if_small, lookup
 
 MAX_TRAINING_BYTES = 24 * 2**20
@@ -34,9 +35,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, ``lang``, ``threshold`` and ``rejected``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, and a document with several
-    is toxic if any says so. The fit takes ``steps`` batches from at most ``max_training_bytes`` of
-    whole texts. Without examples of both classes, every text gets the smoothed share of toxic ones.
+    ``docs`` needs ``lang``, and ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored,
+    and a document with several is toxic if any says so. The fit takes ``steps`` batches from at
+    most ``max_training_bytes`` of whole texts. Without examples of both classes, every text gets
+    the smoothed share of toxic ones.
 
     A null text is scored as an empty one. Equal texts get equal scores. A language that is null,
     or has no labels outside the sample, has the threshold 0.5.
@@ -123,7 +125,8 @@ def _fitted(examples: DataFrame, steps: int) -> TextCnn:
     table = examples.select("doc_id", "text", "toxic").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     model = TextCnn()
-    texts = model.read(table["text"].combine_chunks())
+    parts = (model.read(chunk["text"]) for chunk in arrays.chunks(table.to_batches()))
+    texts = reduce(Texts.followed_by, parts, model.read(pa.array([], pa.string())))
     model.fit(texts, table["toxic"].to_numpy().astype(int), steps)
     return model
 
