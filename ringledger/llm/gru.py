@@ -5,16 +5,18 @@ symbols, and another the symbol within it. Every document ends with `END`, which
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from ringledger.llm import arrays
-from ringledger.llm.learning import Adam, Weights, row_sums, sigmoid
+from ringledger.llm.learning import Adam, Weights, row_sums
 
 END = 0
 _SCORED_AT_ONCE = 4096
+# Keeps the odds against a token finite in single precision.
+_MAX_LOG_ODDS = 70
 
 
 class _Pass(NamedTuple):
@@ -27,6 +29,19 @@ class _Pass(NamedTuple):
     after: np.ndarray
 
 
+class _Softmax(NamedTuple):
+    """The ``odds`` of some ``rows`` of the output against the right one, for some ``tokens``.
+
+    They are the exponentials of the products of ``options`` and ``states``.
+    """
+
+    tokens: slice
+    rows: slice
+    options: np.ndarray
+    states: np.ndarray
+    odds: np.ndarray
+
+
 class Gru:
     """Starts as the unigram model of the symbols' ``counts``, which must be positive."""
 
@@ -70,10 +85,11 @@ class Gru:
             widths = running[steps]
             places = firsts[arrays.ranges(0, widths)] + steps.repeat(widths)
             states = self._forward(inputs[places], widths, state).after
-            window = np.zeros(len(places))
-            for tokens, options, chosen in self._choices(symbols[places]):
-                window[tokens] += self._softmax(states[tokens], options, chosen)[1]
-            logs[places], state = window, states[-widths[-1] :]
+            order, state = self._by_class(symbols[places]), states[-widths[-1] :]
+            places, inverse_chances = places[order], np.ones(len(places))
+            for softmax in self._softmaxes(states.take(order, 0), symbols[places]):
+                inverse_chances[softmax.tokens] *= softmax.odds.sum(0)
+            logs[places] = -np.log(inverse_chances)
         return np.add.reduceat(logs, bounds[:-1])
 
     def learn(
@@ -95,15 +111,7 @@ class Gru:
         """The gradients of the mean surprise in a window of steps by lanes, and its last state."""
         (steps, lanes), inputs, weights = inputs.shape, inputs.ravel(), self.weights
         run = self._forward(inputs, np.full(steps, lanes), state)
-        found = {name: np.zeros_like(weights[name]) for name in ("output", "bias")}
-        by_state = np.zeros_like(run.after)
-        for tokens, options, chosen in self._choices(targets.ravel()):
-            states = run.after[tokens]
-            errors, _ = self._softmax(states, options, chosen)
-            errors[chosen, np.arange(len(chosen))] -= 1
-            found["output"][options], found["bias"][options] = errors @ states, errors.sum(1)
-            by_state[tokens] += errors.T @ weights["output"][options]
-
+        found, by_state = self._output_gradients(run.after, targets.ravel())
         update, reset, candidate = run.gates
         by_candidate = (1 - update) * (1 - candidate * candidate)
         by_gate = np.empty_like(run.gates)
@@ -132,35 +140,65 @@ class Gru:
         embedded, is_first = self.weights["embeddings"].take(inputs, 0), inputs == END
         gates = embedded @ self.weights["input"]
         before, recalled, after = np.empty_like(gates)
-        for start, stop in pairwise(arrays.bounds_of(widths).tolist()):
-            old, gate = before[start:stop], gates[:, start:stop]
-            old[:] = state[: stop - start]
-            old[is_first[start:stop]] = 0
-            memory = old @ self.weights["recurrent"]
-            gate[:2] = sigmoid(gate[:2] + memory[:2])
-            gate[2] = np.tanh(gate[2] + gate[1] * memory[2])
-            recalled[start:stop] = memory[2]
-            after[start:stop] = state = gate[2] + gate[0] * (old - gate[2])
+        with np.errstate(over="ignore"):
+            for start, stop in pairwise(arrays.bounds_of(widths).tolist()):
+                old, gate = before[start:stop], gates[:, start:stop]
+                old[:] = state[: stop - start]
+                old[is_first[start:stop]] = 0
+                memory = old @ self.weights["recurrent"]
+                np.reciprocal(np.exp(-(gate[:2] + memory[:2])) + 1, out=gate[:2])
+                candidate = np.tanh(gate[1] * memory[2] + gate[2], out=gate[2])
+                recalled[start:stop] = memory[2]
+                state = np.add((old - candidate) * gate[0], candidate, out=after[start:stop])
         return _Pass(embedded, before, gates, recalled, after)
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple]:
-        """For each softmax: the tokens that need it, its rows of the output, and the right ones."""
-        classes = self._classes[targets]
-        yield slice(None), slice(len(self._classes), None), classes
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        members = pairwise(arrays.bounds_of(np.bincount(classes)).tolist())
-        for (start, stop), (first, last) in zip(members, pairwise(self._class_bounds.tolist())):
-            if start < stop and last - first > 1:
-                yield order[start:stop], slice(first, last), targets[order[start:stop]] - first
-
-    def _softmax(
-        self, states: np.ndarray, options: slice, chosen: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A column of probabilities for each state, and the logarithm of the chosen one."""
-        odds = self.weights["output"][options] @ states.T
-        odds += self.weights["bias"][options, None]
-        odds -= odds.max(0)
-        logs = odds[chosen, np.arange(len(chosen))]
-        totals = np.exp(odds, out=odds).sum(0)
-        odds /= totals
-        return odds, logs - np.log(totals)
+    def _by_class(self, targets: np.ndarray) -> np.ndarray:
+        return np.argsort(self._classes[targets].astype(np.uint16), kind="stable")
+
+    def _softmaxes(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Softmax]:
+        """The softmax over the classes, then those within them, for targets in order of class.
+
+        Two further columns let one matrix product add the bias and subtract the right one's logit.
+        """
+        ones, classes = np.ones_like(self.weights["bias"]), self._classes[targets]
+        options = np.column_stack([self.weights["output"], self.weights["bias"], ones])
+        members = starmap(slice, pairwise(arrays.bounds_of(np.bincount(classes)).tolist()))
+        within = zip(members, starmap(slice, pairwise(self._class_bounds.tolist())))
+        among = [(slice(None), slice(len(self._classes), None))]
+        for right, groups in ((len(self._classes) + classes, among), (targets, within)):
+            extended = np.zeros((len(states), options.shape[1]), states.dtype)
+            extended[:, :-2], extended[:, -2] = states, 1
+            extended[:, -1] = -np.einsum("ij,ij->i", extended, options.take(right, 0))
+            for tokens, rows in groups:
+                own_options, own_states = options[rows], extended[tokens]
+                logits = own_options @ own_states.T
+                np.minimum(logits, _MAX_LOG_ODDS, out=logits)
+                yield _Softmax(tokens, rows, own_options, own_states, np.exp(logits, out=logits))
+
+    def _output_gradients(
+        self, states: np.ndarray, targets: np.ndarray
+    ) -> tuple[Weights, np.ndarray]:
+        """By the output's weights and by each state: what is expected, less what was right."""
+        order, output = self._by_class(targets), self.weights["output"]
+        states, targets, hidden = states.take(order, 0), targets[order], output.shape[1]
+        n_symbols = len(self._classes)
+        right = output[:n_symbols] + output[n_symbols + self._classes]
+        by_state = -np.pad(right, ((0, 0), (0, 2))).take(targets, 0)
+        by_option = np.zeros((len(output), hidden + 2), output.dtype)
+        for tokens, rows, options, extended, odds in self._softmaxes(states, targets):
+            sums = odds.T @ options
+            scale = (1 / sums[:, -1]).repeat(hidden + 2).reshape(sums.shape)
+            by_state[tokens] += sums * scale
+            np.matmul(odds, extended * scale, out=by_option[rows])
+
+        def with_classes(by_symbol: np.ndarray) -> np.ndarray:
+            return np.concatenate([by_symbol, np.add.reduceat(by_symbol, self._class_bounds[:-1])])
+
+        counts = np.bincount(targets, minlength=n_symbols).astype(output.dtype)
+        found = {
+            "output": by_option[:, :hidden] - with_classes(row_sums(targets, states, n_symbols)),
+            "bias": by_option[:, hidden] - with_classes(counts),
+        }
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found, by_state[:, :hidden].take(back, 0)
