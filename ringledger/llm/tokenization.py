@@ -88,12 +88,9 @@ class Encoder:
         kept = min(len(self._known), _MAX_REMEMBERED)
         encoded = pc.dictionary_encode(pa.concat_arrays([self._known[:kept], segments]))
         self._known, new = encoded.dictionary, encoded.dictionary[kept:]
-        words, found = new.to_pylist(), []
-        for start in range(0, len(words), _SEGMENTS_PER_CALL):
-            call = [words[start : start + _SEGMENTS_PER_CALL]]
-            found += self._tokenizer.encode_batch_fast(
-                call, is_pretokenized=True, add_special_tokens=False
-            )[0].ids
+        found = []
+        for run in _joined(new):
+            found += self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
         ids, used = np.array(found, np.uint32), self._bounds[kept]
         byte_ends = np.cumsum(pc.binary_length(new).to_numpy())
         ends = np.searchsorted(arrays.bounds_of(self._sizes[ids]), byte_ends)
@@ -102,6 +99,14 @@ class Encoder:
         return encoded.indices.to_numpy()[kept:]
 
 
+def _joined(segments: pa.Array) -> list[str]:
+    """String segments together wherever no token can reach across, since each call has its cost."""
+    follows = pc.match_substring_regex(segments, r"^ [\pL\pN]").to_numpy(zero_copy_only=False)
+    follows[::_SEGMENTS_PER_CALL] = False
+    runs = pa.ListArray.from_arrays(np.append(np.flatnonzero(~follows), len(follows)), segments)
+    return pc.binary_join(runs, pa.scalar("", segments.type)).to_pylist()
+
+
 def _segments(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that a word follows. Also returns where each text's segments start."""
     joined = b"".join(texts)
