@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ringledger.llm import arrays
 from ringledger.llm.columns import let, neighbours, total
 from ringledger.llm.suffix_automaton import SuffixAutomaton
-from ringledger.llm.tables import keyed, restored, stored
+from ringledger.llm.tables import keyed, restored, stored, without
+from ringledger.operators.joins import broadcast_if_small
 
 _SPAN_FIELDS = "first_word", "stop_word", "start", "stop"
 SHARD_BYTES = 2 * 2**20
@@ -60,16 +61,17 @@ def decontaminate(
     """
     rows = keyed(docs)
     limits = window, item_coverage, shard_bytes
-    hits = _hits(rows, benchmark, *limits).where("n_hit > 0").drop("doc_id")
+    found = _hits(rows, benchmark, *limits).where("n_hit > 0")
+    hits = stored(found.select("row_key", "n_words", "n_hit", "spans"), "contaminated")
+    curable = hits.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     edited = stored(
-        rows.join(hits.where(F.col("n_hit") <= max_hit_share * F.col("n_words")), "row_key")
+        rows.join(broadcast_if_small(curable), "row_key")
         .withColumn("text", _without(F.col("text"), F.col("spans")))
         .select(*rows.columns),
         "decontaminated",
     )
     hit_again = _hits(edited, benchmark, *limits).where("n_hit > 0")
-    clean = rows.join(hits, "row_key", "anti").union(edited.join(hit_again, "row_key", "anti"))
-    return restored(clean, docs)
+    return restored(without(rows, hits).union(without(edited, hit_again)), docs)
 
 
 def _hits(
