@@ -29,6 +29,8 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         bounds = np.unique(np.searchsorted(ends, shares, side="right"))
         for start, stop in zip(bounds, bounds[1:]):
             yield batch.slice(start, stop - start)
+            # Arrow would hold on to what the chunk needed, also while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

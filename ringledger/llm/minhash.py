@@ -99,7 +99,8 @@ class MinHash(NamedTuple):
     def _shingle_sets(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
         """Each text's number of shingles, and as bits those that recur here, compared exactly."""
         words, starts, bounds = self._shingles(texts)
-        spelled = words.codes[starts[:, None] + np.arange(self.width)]
+        pa.default_memory_pool().release_unused()
+        spelled = np.lib.stride_tricks.sliding_window_view(words.codes, self.width)[starts]
         kind = pa.binary(spelled.itemsize * self.width)
         shingles = pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(spelled)])
         codes = pc.dictionary_encode(shingles).indices.to_numpy()
