@@ -19,6 +19,8 @@ from ringledger.llm import arrays
 from ringledger.llm.tables import shuffle_partitions, stored
 from ringledger.llm.tokenization import Encoder, shared_tokenizer, token_sizes
 
+# Smaller than usual, since the tokenizer and its remembered words need room too.
+_CHUNK_BYTES = 3 * 2**19
 _SLOT_FIELDS = "length", "first_rank", "stop_rank", "first_sequence", "copies", "first_offset"
 
 
@@ -126,7 +128,7 @@ def _pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | N
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value, sizes)
-        for chunk in arrays.chunks(batches):
+        for chunk in arrays.chunks(batches, _CHUNK_BYTES):
             pieces = []
             for row, text_ids in enumerate(encoder.encode(chunk["text"])):
                 ids = text_ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little")

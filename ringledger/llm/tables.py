@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from ringledger.files import materialize
 from ringledger.operators.joins import broadcast_if_small
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text is held several times outside the heap, by the executor and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7500k",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,12 +23,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     The table outlives any executor, and a job needs the disk of its largest step, not of all.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

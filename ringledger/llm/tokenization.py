@@ -15,7 +15,7 @@ from ringledger.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_TOKENIZER_BYTES = 64 * 2**20
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 180_000
 _SEGMENTS_PER_CALL = 256
 
 # Whether no white-space character begins with this byte in UTF-8.
