@@ -1,5 +1,6 @@
 """Tables in which a batch finds the few stored rows that concern it, without reading the rest."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringledger.formats import SORTED_PARQUET
 from ringledger.functions.expressions import named
 from ringledger.schemas import BIGINT, INT, extended
 from ringledger.sinks.published import Combiner, PublishedTable, day_of
@@ -22,6 +24,11 @@ _EVERY_BUCKET = 2**BUCKETS - 1
 # A site numbers its calls as it dials them, so a batch has few such ranges, and an old one others.
 CALL_RANGE = ["call_center", "call_id DIV 4096"]
 
+# The rows that one task sorts and writes. The number affects the spread of work, never a result.
+TASK_ROWS = 400_000
+# A batch with more deliveries per row than this sheds its copies before they can meet in one task.
+_MANY_DELIVERIES = 1.1
+
 
 class Extent(NamedTuple):
     """Where some rows of a day lie: their buckets as bits, and their earliest and latest time."""
@@ -57,7 +64,8 @@ class BucketedTable(PublishedTable):
         time: str,
         combine: Combiner | None = None,
     ):
-        super().__init__(spark, path, extended(schema, bucket=INT), combine=combine)
+        bucketed = extended(schema, bucket=INT)
+        super().__init__(spark, path, bucketed, file_format=SORTED_PARQUET, combine=combine)
         self._bucket = F.expr(f"pmod(hash({', '.join(bucket_by)}), {BUCKETS})")
         self._time = time
 
@@ -70,10 +78,12 @@ class BucketedTable(PublishedTable):
         days = rows.groupBy("log_date").agg(F.collect_set(self._bucket), *times).collect()
         return {day: Extent(sum(1 << n for n in buckets), *times) for day, buckets, *times in days}
 
-    def add(self, rows: DataFrame, batch_id: int, within: Footprint | None = None) -> None:
-        """Append a batch's rows. A footprint that is known to cover them saves measuring it."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows."""
         staged = self.stage(self.balanced(rows))
-        within = within or self.footprint(self.read_folders(staged))
+        self._publish_batch(staged, batch_id, self.footprint(self.read_folders(staged)))
+
+    def _publish_batch(self, staged: Sequence[str], batch_id: int, within: Footprint) -> None:
         details = {new: {"extent": within[day_of(new)], "batch": batch_id} for new in staged}
         self.publish(staged, details=details, batch_id=batch_id)
 
@@ -126,8 +136,36 @@ class SeenRows(BucketedTable):
                 arriving = footprint.get(day)
                 return arriving.buckets if arriving and arriving.first <= stored.last else 0
 
-            unseen = batch.distinct().join(self.look_up(rivals), self._key, "left_anti")
-            self.add(unseen.selectExpr("*", f"{batch_id:d}L AS batch_id"), batch_id, footprint)
+            unseen = self._arranged_unseen(batch, self.look_up(rivals), batch_id)
+            self._publish_batch(self.stage(unseen), batch_id, footprint)
         folders = [folder for folder in self.folders if self.details[folder]["batch"] == batch_id]
         extents = {day_of(folder): Extent(*self.details[folder]["extent"]) for folder in folders}
         return self.read_folders(folders).where(f"batch_id = {batch_id:d}"), extents
+
+    def _arranged_unseen(self, batch: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's distinct rows whose key is not ``stored``, arranged for writing.
+
+        In the order of the files a row lies next to its copies, so one shuffle serves for both.
+        """
+        keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*self._key)))
+        size, different = batch.agg(F.count("*"), keys).first()
+        if size > _MANY_DELIVERIES * different:
+            batch = batch.distinct()
+        tasks = max(1, math.ceil((size + stored.count()) / TASK_ROWS))
+
+        place = ["log_date", "bucket", *self._key]
+        content = ", ".join(["batch_id", *(name for name in batch.columns if name not in place)])
+        same_key = f"PARTITION BY {', '.join(place)} ORDER BY {content}"
+        marks = named(
+            _first_batch=f"first(batch_id) OVER ({same_key} ROWS UNBOUNDED PRECEDING)",
+            _is_copy=f"struct({content}) <=> lag(struct({content})) OVER ({same_key})",
+        )
+        known = stored.select(*place, "batch_id").dropna(subset=self._key)
+        return (
+            batch.withColumns({"bucket": self._bucket, "batch_id": F.lit(batch_id).cast(BIGINT)})
+            .unionByName(known, allowMissingColumns=True)
+            .repartitionByRange(tasks, *place)
+            .select("*", *marks)
+            .where(f"_first_batch = {batch_id:d} AND NOT _is_copy")
+            .sortWithinPartitions(*place)
+        )

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringledger.formats import SORTED_PARQUET
+from ringledger.frames import cached
 from ringledger.functions.codes import fold
+from ringledger.functions.expressions import named
 from ringledger.operators.joins import lookup
 from ringledger.operators.logs import CALL, both_logs
 from ringledger.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIME, struct
@@ -33,17 +36,30 @@ _MATCHES = struct(
     log_date=DATE,
 )
 
+# A set of calls is kept as one number for each 64 consecutive ids, with a bit for each call.
+_ID_GROUP = "shiftright(call_id, 6)"
+_ID_BIT = "shiftleft(1L, int(call_id & 63))"
 
-def _calls(arrivals: DataFrame) -> DataFrame:
+
+def _calls(arrivals: DataFrame, *more: str) -> DataFrame:
     return arrivals.where("is_call").selectExpr(
-        *CALL, "logged_at AS call_date", "status AS call_status", "log_date"
+        *CALL, "logged_at AS call_date", "status AS call_status", "log_date", *more
     )
 
 
-def _events(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("NOT is_call").selectExpr(
-        *CALL, "row_id AS event_id", "logged_at AS event_time", "status AS event_status", "wait_sec"
-    )
+def _events(arrivals: DataFrame, *more: str) -> DataFrame:
+    renamed = ("row_id AS event_id", "logged_at AS event_time", "status AS event_status")
+    return arrivals.where("NOT is_call").selectExpr(*CALL, *renamed, "wait_sec", *more)
+
+
+class _Matches(PublishedTable):
+    """The pairs by day, in the order of their calls, in which they take the least room."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _MATCHES, file_format=SORTED_PARQUET)
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        return super().balanced(rows).sortWithinPartitions("log_date", *CALL)
 
 
 class CallEventMatch:
@@ -51,13 +67,13 @@ class CallEventMatch:
 
     Either side may come first and the other arbitrarily late, so a stream-stream join could never
     let go of its state. Arrivals are stored by day, site and range of call ids instead, and a batch
-    reads only its own ranges on the days around it. Each pair is found once, in the batch that
-    brings its second half, and appended.
+    reads only its own ranges on the days around it, of which it joins the rows of the calls that it
+    names. Each pair is found once, in the batch that brings its second half, and appended.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance_sec: int = 3600):
         self.tolerance_sec = tolerance_sec
-        self.table = PublishedTable(spark, f"{path}/matches", _MATCHES)
+        self.table = _Matches(spark, f"{path}/matches")
         key = ["call_center", "is_call", "row_id"]
         self.seen = SeenRows(spark, f"{path}/arrivals", _ARRIVALS, key)
         self.tables = [self.seen, self.table]
@@ -77,7 +93,9 @@ class CallEventMatch:
     def read(self) -> DataFrame:
         """Every matched pair, and one row without an event for each call that has none so far."""
         matches = self.table.read()
-        waiting = _calls(self.seen.read()).join(matches.select(*CALL).distinct(), CALL, "left_anti")
+        # Going by their small files, Spark would broadcast millions of matched calls.
+        matched = matches.select(*CALL).distinct().hint("merge")
+        waiting = _calls(self.seen.read()).join(matched, CALL, "left_anti")
         return matches.unionByName(waiting, allowMissingColumns=True).drop("log_date")
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -85,9 +103,19 @@ class CallEventMatch:
         near = self.seen.look_up(
             lambda day, _: buckets_around(footprint, day, day, self.tolerance_sec)
         )
-        old = near.where(f"batch_id < {batch_id:d}")
-        # Many events may name one call, so they are the side that a lookup splits.
-        of_new_calls = lookup(_events(near), _calls(new), CALL)
-        of_old_calls = lookup(_events(new), _calls(old), CALL)
+        old = near.where(f"batch_id < {batch_id:d}").selectExpr("*", f"{_ID_GROUP} AS id_group")
+        groups = new.groupBy("call_center", *named(id_group=_ID_GROUP))
+        with cached(groups.agg(*named(id_bits=f"bit_or({_ID_BIT})"))) as named_calls:
+            # Knowing their size, Spark can send them to the old rows instead of shuffling those.
+            named_calls.count()
+            marked = lookup(old, named_calls, ["call_center", "id_group"])
+            concerned = marked.where(f"(id_bits & {_ID_BIT}) != 0").select(*new.columns)
+            pairs = self._new_pairs(new.unionByName(concerned), batch_id)
+            self.table.append(pairs, batch_id=batch_id)
+
+    def _new_pairs(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        events = _events(arrivals, f"batch_id = {batch_id:d} AS is_new_event")
+        calls = _calls(arrivals, f"batch_id = {batch_id:d} AS is_new_call")
         in_time = f"abs(event_time - call_date) <= INTERVAL {self.tolerance_sec:d} SECONDS"
-        self.table.append(of_new_calls.unionByName(of_old_calls).where(in_time), batch_id=batch_id)
+        # Many events may name one call, so they are the side that a lookup splits.
+        return lookup(events, calls, CALL).where(f"(is_new_event OR is_new_call) AND {in_time}")

@@ -1,6 +1,7 @@
 """Streaming jobs end up with the batch answer, however the rows arrive and wherever they stop."""
 
 import os
+import re
 from datetime import timedelta
 from itertools import count
 
@@ -11,6 +12,7 @@ from ringledger.definitions import definition
 from ringledger.schemas import CALL_LOG, LOG_TIMES
 from ringledger.sinks.published import PublishedTable, days_of
 from ringledger.sources.tables import read_flags, read_table
+from ringledger.streaming import buckets
 from ringledger.streaming.drop_alerts import DropAlerts
 from ringledger.streaming.landing import CallLanding
 from ringledger.streaming.live_report import LiveReport
@@ -167,6 +169,40 @@ def test_either_side_of_a_match_may_come_first(inbox):
     assert_same_rows(final, expected)
 
 
+def test_a_batch_is_shuffled_once_to_be_stored_and_joined_once(
+    inbox, configure, monkeypatch, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inbox.feed(CallEventMatch, inbox.calls, inbox.events)
+    inbox.deliver([call(1, "09:00")], [event(20, "09:00", call_id=2)])
+    plans, stage = [], PublishedTable.stage
+
+    def explain_and_stage(table, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(table, rows)
+
+    monkeypatch.setattr(PublishedTable, "stage", explain_and_stage)
+    pairs = inbox.deliver([call(1, "09:00"), call(2, "09:00")], [event(10, "09:00", call_id=1)])
+    assert sorted((pair.call_id, pair.event_id) for pair in pairs) == [(1, 10), (2, 20)]
+    arrivals, matches = plans
+    assert arrivals.count("Exchange") == 1
+    assert len(re.findall(r"Join \[[^\]]*call_id", matches)) == 1
+
+
+def test_matches_are_the_same_when_many_tasks_store_a_batch(inbox, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 50)
+    inbox.feed(CallEventMatch, inbox.calls, inbox.events)
+    ids = [-(2**63), *range(-70, 70), 2**63 - 1]
+    calls = [call(key, "09:00") for key in ids]
+    events = [event(n, "09:30", call_id=key) for n, key in enumerate(ids * 2)]
+    inbox.deliver(calls[::2], events[::3])
+    inbox.deliver([*calls[::3], calls[3]], events[1::3])
+    pairs = inbox.deliver([*calls, *[calls[1]] * 500], events[2::3])
+    expected = sorted((row["call_id"], row["event_id"]) for row in events)
+    assert sorted((pair.call_id, pair.event_id) for pair in pairs) == expected
+
+
 def test_a_late_event_never_displaces_a_newer_one_on_the_board(inbox, flags):
     inbox.feed(Wallboard, inbox.events, flags)
     inbox.deliver(events=[event(1, "2024-01-14 09:00", "SALE"), event(3, "10:00", None)])
