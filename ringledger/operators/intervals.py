@@ -4,12 +4,14 @@ None of them pairs rows with each other, and none sorts a whole site or agent in
 cut into blocks, and rows are reduced within their block first.
 """
 
+import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.files import materialize
+from ringledger.files import SharedPath, materialize
 from ringledger.functions.expressions import named, over, sums
 from ringledger.functions.times import slot_start, time_slot
 from ringledger.operators.joins import broadcast_if_small, lookup
@@ -17,6 +19,9 @@ from ringledger.operators.joins import broadcast_if_small, lookup
 # A group has at most 288 such blocks a day. The size affects the spread of work, never a result.
 BLOCK_SEC = 300
 
+# The share of the spans' files that one task sorts. It never affects a result either.
+TASK_BYTES = 8 * 2**20
+
 
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], gap_sec: int, totals: Sequence[str]
@@ -117,8 +122,10 @@ def with_open_members(
         return f"least(greatest(start_at, {_latest_earlier_end([*group, *block])}), end_at)"
 
     edges = "stack(3, opens, 1, 0, opens_tag, 0, 1, end_at, -1, -1) AS (moment, step, tag_step)"
+    tasks = _sorting_tasks(spans)
     changes = (
-        pieces.selectExpr("*", f"{uncovered_from(member)} AS opens")
+        pieces.repartition(tasks, member, *block)
+        .selectExpr("*", f"{uncovered_from(member)} AS opens")
         .selectExpr("*", f"{uncovered_from(tag, member)} AS opens_tag")
         .selectExpr(*block, tag, edges)
         .groupBy(*block, tag, "moment")
@@ -130,12 +137,25 @@ def with_open_members(
     )
     answers = (
         placed.unionByName(changes, allowMissingColumns=True)
+        .repartition(tasks, *block)
         .select(question, "is_probe", *levels)
         .where("is_probe")
     )
     return lookup(probes.select("*", question), answers, ["question"]).drop("question", "is_probe")
 
 
+def _sorting_tasks(spans: DataFrame) -> int:
+    """A number of tasks that grows with the files behind the spans; without files, the session's.
+
+    Left to itself, Spark fills a task by compressed bytes, however often it then sorts the rows.
+    """
+    spark = spans.sparkSession
+    if not (files := spans.inputFiles()):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = sum(SharedPath(spark, unquote(uri)).size() for uri in files)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+
+
 def _per_block(spans: DataFrame) -> DataFrame:
     """A copy of each span for every ``block`` that it touches, which makes blocks independent."""
     touched = F.sequence(time_slot("start_at", BLOCK_SEC), time_slot("end_at", BLOCK_SEC))

@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
+import os
 import re
 
 import pytest
 
 from ringledger.catalog import all_plans
 from ringledger.definitions import definition
-from ringledger.operators import joins
+from ringledger.operators import intervals, joins
 from tests.comparison import assert_matches_sql
 
 PLANS = all_plans()
@@ -87,3 +88,15 @@ def test_results_do_not_depend_on_the_session(spark, awkward_dir, configure, nam
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, definition(name))
+
+
+def test_waits_are_sorted_by_more_tasks_as_their_log_grows(
+    spark, explain, awkward_dir, monkeypatch
+):
+    name, least = "drops_with_waiting_agents", 3 * spark.sparkContext.defaultParallelism
+    share = os.path.getsize(f"{awkward_dir}/agent_log.parquet") // least
+    monkeypatch.setattr(intervals, "TASK_BYTES", share, raising=False)
+    shuffle_for_window = r"Window .*\n(?:.*(?:Sort|Project) .*\n)+.*Exchange \w+\(.*, (\d+)\), "
+    tasks = re.findall(shuffle_for_window, explain(name))
+    assert len(tasks) == 2 and min(map(int, tasks)) >= least
+    assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, definition(name))
