@@ -68,8 +68,12 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``peak_at`` is the first start that reaches the peak. A span is no longer open at its end.
     """
+    # Spans that start in one block share most of their moments. Brought together first, they leave
+    # a task few moments to hold, and Spark still splits a crowded block over several tasks.
     moments = (
-        spans.selectExpr(*keys, "stack(2, start_at, 1, end_at, -1) AS (moment, step)")
+        spans.select(*keys, "start_at", "end_at", time_slot("start_at", BLOCK_SEC).alias("block"))
+        .hint("rebalance", *keys, "block")
+        .selectExpr(*keys, "stack(2, start_at, 1, end_at, -1) AS (moment, step)")
         .groupBy(*keys, "moment")
         .agg(*named(change="sum(step)", starts="count_if(step > 0)"))
         .withColumn("block", time_slot("moment", BLOCK_SEC))

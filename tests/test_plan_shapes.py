@@ -100,3 +100,9 @@ def test_waits_are_sorted_by_more_tasks_as_their_log_grows(
     tasks = re.findall(shuffle_for_window, explain(name))
     assert len(tasks) == 2 and min(map(int, tasks)) >= least
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, definition(name))
+
+
+def test_calls_are_gathered_by_block_before_their_moments_are_counted(explain):
+    below_moments = explain("peak_concurrent_calls").partition("Generate stack")[2]
+    source = re.search("(Exchange|Aggregate).*", below_moments)[0]
+    assert re.match("Exchange.*block.*REBALANCE", source)
