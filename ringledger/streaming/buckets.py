Read each batch of stream_call_landing twice, not four times

Symptom: Storing a batch scanned it four times, and the stored rows it might repeat three times.
Evidence: Separate passes found its days and buckets, counted its copies, sampled range bounds and shuffled it: 21,744,332 rows read for 2,779,778 delivered calls.
Fix: One count per day and bucket now gives the footprint, the share of copies and the range bounds; a crowded bucket is still split by key. Copies are compared by column, so sorted rows get narrower despite the added task number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 628 s, shuffle 1.51 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3197 -> 2525 s, shuffle 8.49 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 19.90 -> 12.07 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 838 -> 632 s, shuffle 1.53 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -1,14 +1,17 @@
 """Tables in which a batch finds the few stored rows that concern it, without reading the rest."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +32,9 @@ TASK_ROWS = 400_000
 # A batch with more deliveries per row than this sheds its copies before they can meet in one task.
 _MANY_DELIVERIES = 1.1
 
+# A cell is one bucket of one day. This numbers the cells in the order in which they are stored.
+_CELL = f"coalesce(unix_date(log_date), 0) * {BUCKETS}L + bucket"
+
 
 class Extent(NamedTuple):
     """Where some rows of a day lie: their buckets as bits, and their earliest and latest time."""
@@ -48,6 +54,36 @@ def buckets_around(footprint: Footprint, first: date, last: date, margin_sec: in
     return reduce(or_, (extent.buckets for extent in near), 0)
 
 
+def _range_bounds(sizes: Mapping[int, int], tasks: int) -> Iterator[float]:
+    """The cuts between equal shares of the rows. 7.25 is a quarter of the way through cell 7."""
+    cells = sorted(sizes)
+    running = list(accumulate(sizes[cell] for cell in cells))
+    for task in range(1, tasks):
+        rows = running[-1] * task / tasks
+        at = bisect_left(running, rows)
+        yield cells[at] + 1 - (running[at] - rows) / sizes[cells[at]]
+
+
+def _in_ranges(
+    rows: DataFrame, key: Sequence[str], sizes: Mapping[int, int], tasks: int
+) -> DataFrame:
+    """Shuffle rows into equal ranges of cells, numbered in ``_task``. A cell is split by ``key``.
+
+    To find the bounds between several ranges, ``repartitionByRange`` would scan all rows once more.
+    The cells' ``sizes`` give them for nothing, and affect only how even the ranges are.
+    """
+    if tasks == 1:
+        return rows.withColumn("_task", F.lit(0)).repartitionByRange(1, "log_date", "bucket", *key)
+    within_cell = F.pmod(F.xxhash64(*key), F.lit(2**16)) / 2**16
+    bounds = [-math.inf, *_range_bounds(sizes, tasks), math.inf]
+    return (
+        Bucketizer(splits=bounds, inputCol="_position", outputCol="_range")
+        .transform(rows.withColumn("_position", F.expr(_CELL) + within_cell))
+        .selectExpr(*rows.columns, "int(_range) AS _task")
+        .repartitionById(tasks, "_task")
+    )
+
+
 class BucketedTable(PublishedTable):
     """A table by day that batches only add to. Its files are sorted by a hash of ``bucket_by``.
 
@@ -73,15 +109,29 @@ class BucketedTable(PublishedTable):
         arranged = super().balanced(rows.withColumn("bucket", self._bucket))
         return arranged.sortWithinPartitions("log_date", "bucket")
 
-    def footprint(self, rows: DataFrame) -> Footprint:
+    def cells(self, rows: DataFrame, *totals: Column) -> list[Row]:
+        """Each day's buckets that have rows, with their first and last time and any ``totals``."""
         times = named(first=f"string(min({self._time}))", last=f"string(max({self._time}))")
-        days = rows.groupBy("log_date").agg(F.collect_set(self._bucket), *times).collect()
-        return {day: Extent(sum(1 << n for n in buckets), *times) for day, buckets, *times in days}
+        by_cell = rows.withColumn("bucket", self._bucket).groupBy("log_date", "bucket")
+        return by_cell.agg(*named(number=_CELL), *times, *totals).collect()
+
+    def footprint(self, cells: Iterable[Row]) -> Footprint:
+        days = defaultdict(list)
+        for cell in cells:
+            days[cell.log_date].append(cell)
+        return {
+            day: Extent(
+                sum(1 << cell.bucket for cell in own),
+                min((cell.first for cell in own if cell.first), default=None),
+                max((cell.last for cell in own if cell.last), default=None),
+            )
+            for day, own in days.items()
+        }
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's rows."""
         staged = self.stage(self.balanced(rows))
-        self._publish_batch(staged, batch_id, self.footprint(self.read_folders(staged)))
+        self._publish_batch(staged, batch_id, self.footprint(self.cells(self.read_folders(staged))))
 
     def _publish_batch(self, staged: Sequence[str], batch_id: int, within: Footprint) -> None:
         details = {new: {"extent": within[day_of(new)], "batch": batch_id} for new in staged}
@@ -130,41 +180,47 @@ class SeenRows(BucketedTable):
         whose rows reach up to its ``written_at``. While rows arrive in order, there is none.
         """
         if not has_batch(self, batch_id):
-            footprint = self.footprint(batch)
+            keys = f"approx_count_distinct(xxhash64({', '.join(self._key)}))"
+            cells = self.cells(batch, *named(deliveries="count(*)", different=keys))
+            footprint = self.footprint(cells)
 
             def rivals(day: date | None, stored: Extent) -> int:
                 arriving = footprint.get(day)
                 return arriving.buckets if arriving and arriving.first <= stored.last else 0
 
-            unseen = self._arranged_unseen(batch, self.look_up(rivals), batch_id)
+            unseen = self._arranged_unseen(batch, cells, self.look_up(rivals), batch_id)
             self._publish_batch(self.stage(unseen), batch_id, footprint)
         folders = [folder for folder in self.folders if self.details[folder]["batch"] == batch_id]
         extents = {day_of(folder): Extent(*self.details[folder]["extent"]) for folder in folders}
         return self.read_folders(folders).where(f"batch_id = {batch_id:d}"), extents
 
-    def _arranged_unseen(self, batch: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    def _arranged_unseen(
+        self, batch: DataFrame, cells: Sequence[Row], stored: DataFrame, batch_id: int
+    ) -> DataFrame:
         """The batch's distinct rows whose key is not ``stored``, arranged for writing.
 
         In the order of the files a row lies next to its copies, so one shuffle serves for both.
         """
-        keys = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*self._key)))
-        size, different = batch.agg(F.count("*"), keys).first()
-        if size > _MANY_DELIVERIES * different:
+        size = sum(cell.deliveries for cell in cells)
+        if sheds_copies := size > _MANY_DELIVERIES * sum(cell.different for cell in cells):
             batch = batch.distinct()
-        tasks = max(1, math.ceil((size + stored.count()) / TASK_ROWS))
+        sizes = Counter(dict(stored.groupBy(F.expr(_CELL)).count().collect()))
+        tasks = max(1, math.ceil((size + sizes.total()) / TASK_ROWS))
+        for cell in cells:
+            sizes[cell.number] += cell.different if sheds_copies else cell.deliveries
 
         place = ["log_date", "bucket", *self._key]
-        content = ", ".join(["batch_id", *(name for name in batch.columns if name not in place)])
-        same_key = f"PARTITION BY {', '.join(place)} ORDER BY {content}"
+        content = ["batch_id", *(name for name in batch.columns if name not in place)]
+        same_key = f"PARTITION BY {', '.join(place)}, _task ORDER BY {', '.join(content)}"
         marks = named(
             _first_batch=f"first(batch_id) OVER ({same_key} ROWS UNBOUNDED PRECEDING)",
-            _is_copy=f"struct({content}) <=> lag(struct({content})) OVER ({same_key})",
+            _is_copy=" AND ".join(f"{name} <=> lag({name}) OVER ({same_key})" for name in content),
         )
         known = stored.select(*place, "batch_id").dropna(subset=self._key)
         return (
             batch.withColumns({"bucket": self._bucket, "batch_id": F.lit(batch_id).cast(BIGINT)})
             .unionByName(known, allowMissingColumns=True)
-            .repartitionByRange(tasks, *place)
+            .transform(_in_ranges, self._key, sizes, tasks)
             .select("*", *marks)
             .where(f"_first_batch = {batch_id:d} AND NOT _is_copy")
             .sortWithinPartitions(*place)

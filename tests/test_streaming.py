@@ -5,6 +5,7 @@ import re
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -67,7 +68,9 @@ class Inbox:
 
         with self.monkeypatch.context() as patch:
             patch.setattr(PublishedTable, "read_folders", record)
-            job.start(*self.inputs).awaitTermination()
+            query = job.start(*self.inputs)
+            query.awaitTermination()
+        self.rows_read = sum(batch.numInputRows for batch in query.recentProgress)
         return job
 
     @staticmethod
@@ -118,6 +121,45 @@ def test_calls_land_once_however_far_apart_they_are_delivered(inbox, awkward_dir
     assert_same_rows(landed, run_sql(awkward_dir, sql))
 
 
+def test_a_batch_is_read_once_to_be_sized_and_once_to_be_stored(inbox, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 50)
+    inbox.feed(CallLanding, inbox.calls)
+    calls = [call(1000 * n, f"2024-01-1{n % 3} 09:00") for n in range(200)]
+    assert len(inbox.deliver(calls)) == len(calls)
+    assert inbox.rows_read == 2 * len(calls)
+
+
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_a_crowded_bucket_is_shared_evenly_among_tasks(inbox, monkeypatch, copies):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 1000)
+    inbox.feed(CallLanding, inbox.calls)
+    calls = [call(key, "09:00") for key in (*range(3000), *range(5000, 5_005_000, 5000))]
+    assert len(inbox.deliver([*calls, *[calls[-1]] * copies])) == len(calls)
+    files = [pq.read_metadata(file).num_rows for file in inbox.folder.glob("job/*/*/*.parquet")]
+    assert len(files) == (len(calls) + copies) // 1000
+    assert max(files) < 1.2 * len(calls) / len(files)
+
+
+def test_odd_calls_land_when_many_tasks_store_a_batch(inbox, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 3)
+    inbox.feed(CallLanding, inbox.calls)
+    assert inbox.deliver() == []
+    keyless = [{**call(1, "09:00"), "call_id": None}, call(2, "09:00", call_center=None)]
+    keyed = [
+        call(3, "09:00", "NI"),
+        call(3, "09:00", None),
+        call(4, None),
+        call(4, "1970-01-01 09:00"),
+        call(5, "1969-12-31 09:00", "", call_center=""),
+        {**call(9000, "09:00"), "written_at": None},
+    ]
+    inbox.deliver([*keyless, *keyed] * 2)
+    landed = inbox.deliver([*keyless, *keyed, call(3, "09:00", "SALE")])
+    # Without a whole key, a row cannot be recognised in a later batch.
+    expected = [tuple(row.get(name) for name in CALL_LOG.names) for row in [*keyless * 2, *keyed]]
+    assert_same_rows([row[: len(CALL_LOG)] for row in landed], expected)
+
+
 def test_a_file_with_an_old_date_still_lands(inbox):
     inbox.feed(CallLanding, inbox.calls)
     inbox.deliver([call(1, "09:00")])
