Scan only the arrivals that stream_call_event_match can pair

Symptom: Each side of the join decoded both logs, and a batch searched its own new files for earlier arrivals.
Evidence: Calls and events shared Parquet pages, so one scan read 1,867,107 rows to keep 931,685; pairing and the final read took 33.0 million rows.
Fix: Arrivals are sorted by log within each day, so a scan skips the other log's pages, and only folders that can hold earlier batches are searched. Tables written before stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1750 -> 1369 s, shuffle 6.13 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7566 -> 5702 s, shuffle 44.00 -> 44.12 GB, spill 1.37 -> 1.38 GB, read 34.93 -> 21.90 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 1007 -> 1141 MB; with hot keys, at 1 GB of input CPU 1798 -> 1417 s, shuffle 5.95 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -89,6 +89,7 @@ class BucketedTable(PublishedTable):
 
     Each folder is published with the `Extent` of its rows in the column ``time``. A lookup opens
     only the folders that have a wanted bucket, and Parquet's statistics skip their other rows.
+    The columns ``kept_apart`` come before the bucket in a file's order, so they skip rows as well.
     """
 
     def __init__(
@@ -99,15 +100,17 @@ class BucketedTable(PublishedTable):
         bucket_by: Sequence[str],
         time: str,
         combine: Combiner | None = None,
+        kept_apart: Sequence[str] = (),
     ):
         bucketed = extended(schema, bucket=INT)
         super().__init__(spark, path, bucketed, file_format=SORTED_PARQUET, combine=combine)
         self._bucket = F.expr(f"pmod(hash({', '.join(bucket_by)}), {BUCKETS})")
         self._time = time
+        self._order = ["log_date", *kept_apart, "bucket"]
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         arranged = super().balanced(rows.withColumn("bucket", self._bucket))
-        return arranged.sortWithinPartitions("log_date", "bucket")
+        return arranged.sortWithinPartitions(*self._order)
 
     def cells(self, rows: DataFrame, *totals: Column) -> list[Row]:
         """Each day's buckets that have rows, with their first and last time and any ``totals``."""
@@ -137,10 +140,23 @@ class BucketedTable(PublishedTable):
         details = {new: {"extent": within[day_of(new)], "batch": batch_id} for new in staged}
         self.publish(staged, details=details, batch_id=batch_id)
 
-    def look_up(self, wanted: Callable[[date, Extent], int]) -> DataFrame:
-        """The rows in the buckets that are ``wanted`` of each folder, and perhaps others."""
+    def folders_before(self, batch_id: int) -> list[str]:
+        """The folders that can have rows of earlier batches, as any compacted folder can."""
+        return [
+            folder
+            for folder in self.folders
+            if self.details[folder]["batch"] < batch_id or self._writes_in(folder) > 1
+        ]
+
+    def look_up(
+        self, wanted: Callable[[date, Extent], int], among: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows in the buckets that are ``wanted`` of each folder, and perhaps others.
+
+        With ``among``, no other folder is opened.
+        """
         folders_by_buckets = defaultdict(list)
-        for folder in self.folders:
+        for folder in self.folders if among is None else among:
             extent = Extent(*self.details[folder]["extent"])
             if (buckets := wanted(day_of(folder), extent)) & extent.buckets:
                 saves = 2 * (buckets & extent.buckets).bit_count() < extent.buckets.bit_count()
@@ -160,7 +176,10 @@ class BucketedTable(PublishedTable):
 
 
 class SeenRows(BucketedTable):
-    """Every log row once. As the table is the memory, a redelivery is known however late it is."""
+    """Every log row once. As the table is the memory, a redelivery is known however late it is.
+
+    Columns that are ``kept_apart`` must be part of the ``key``.
+    """
 
     def __init__(
         self,
@@ -169,8 +188,10 @@ class SeenRows(BucketedTable):
         schema: StructType,
         key: Sequence[str],
         bucket_by: Sequence[str] = CALL_RANGE,
+        kept_apart: Sequence[str] = (),
     ):
-        super().__init__(spark, path, extended(schema, batch_id=BIGINT), bucket_by, "written_at")
+        stored = extended(schema, batch_id=BIGINT)
+        super().__init__(spark, path, stored, bucket_by, "written_at", kept_apart=kept_apart)
         self._key = list(key)
 
     def append_unseen(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Footprint]:
@@ -209,7 +230,7 @@ class SeenRows(BucketedTable):
         for cell in cells:
             sizes[cell.number] += cell.different if sheds_copies else cell.deliveries
 
-        place = ["log_date", "bucket", *self._key]
+        place = [*self._order, *(name for name in self._key if name not in self._order)]
         content = ["batch_id", *(name for name in batch.columns if name not in place)]
         same_key = f"PARTITION BY {', '.join(place)}, _task ORDER BY {', '.join(content)}"
         marks = named(

@@ -75,7 +75,8 @@ class CallEventMatch:
         self.tolerance_sec = tolerance_sec
         self.table = _Matches(spark, f"{path}/matches")
         key = ["call_center", "is_call", "row_id"]
-        self.seen = SeenRows(spark, f"{path}/arrivals", _ARRIVALS, key)
+        # Each side of a join scans the arrivals for one log, and can then skip the other's pages.
+        self.seen = SeenRows(spark, f"{path}/arrivals", _ARRIVALS, key, kept_apart=["is_call"])
         self.tables = [self.seen, self.table]
 
     def start(
@@ -101,8 +102,13 @@ class CallEventMatch:
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
         new, footprint = self.seen.append_unseen(arrivals, batch_id)
         near = self.seen.look_up(
-            lambda day, _: buckets_around(footprint, day, day, self.tolerance_sec)
+            lambda day, _: buckets_around(footprint, day, day, self.tolerance_sec),
+            among=self.seen.folders_before(batch_id),
         )
+        if not near.inputFiles():
+            # Going by its small files, Spark would broadcast one side of a large batch.
+            self.table.append(self._new_pairs(new.hint("merge"), batch_id), batch_id=batch_id)
+            return
         old = near.where(f"batch_id < {batch_id:d}").selectExpr("*", f"{_ID_GROUP} AS id_group")
         groups = new.groupBy("call_center", *named(id_group=_ID_GROUP))
         with cached(groups.agg(*named(id_bits=f"bit_or({_ID_BIT})"))) as named_calls:

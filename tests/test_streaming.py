@@ -245,6 +245,56 @@ def test_matches_are_the_same_when_many_tasks_store_a_batch(inbox, monkeypatch):
     assert sorted((pair.call_id, pair.event_id) for pair in pairs) == expected
 
 
+def test_stored_calls_and_events_lie_apart_also_after_compaction(inbox):
+    inbox.feed(CallEventMatch, inbox.calls, inbox.events)
+    for first in (0, 1):
+        ids = range(first, 100_000, 5000)
+        inbox.deliver([call(n, "09:00") for n in ids], [event(n, "09:00", call_id=n) for n in ids])
+    inbox.open_job().seen.compact()
+    files = list(inbox.folder.glob("job/arrivals/*/*/*.parquet"))
+    assert len(files) == 3
+    for file in files:
+        is_call = pq.ParquetFile(file).read(["is_call"])["is_call"].to_pylist()
+        assert is_call == sorted(is_call)
+
+
+def test_a_batch_without_earlier_arrivals_is_scanned_once_for_each_side(inbox, monkeypatch, capsys):
+    inbox.feed(CallEventMatch, inbox.calls, inbox.events)
+    append = PublishedTable.append
+
+    def explain_and_append(table, rows, **notes):
+        rows.explain()
+        append(table, rows, **notes)
+
+    monkeypatch.setattr(PublishedTable, "append", explain_and_append)
+    [pair] = inbox.deliver([call(1, "09:00")], [event(10, "09:00", call_id=1)])
+    assert pair.event_id == 10
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+
+
+def test_odd_rows_match_when_arrivals_are_compacted_during_a_stop(inbox, monkeypatch):
+    inbox.feed(CallEventMatch, inbox.calls, inbox.events)
+    calls = [call(1, "09:00", None), call(1, "09:00", "NI"), call(2, "09:00", call_center=None)]
+    inbox.deliver([*calls, *calls, call(3, None), call(None, "09:00")])
+    events = [
+        event(1, "09:00", "", call_id=1),
+        event(None, "09:00", None, call_id=1),
+        event(2, "09:00", call_id=2, call_center=None),
+        event(3, None, call_id=1),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(PublishedTable, "append", lambda *args, **notes: 1 / 0)
+        inbox.deliver(events=events * 2)
+    inbox.open_job().seen.compact()
+    expected = [
+        ("east", 1, event_id, at("09:00"), call_status, event_status, 0)
+        for call_status in (None, "NI")
+        for event_id, event_status in ((1, ""), (None, None))
+    ]
+    assert_same_rows(inbox.deliver(), [*expected, (None, 2, None, at("09:00"), "NA", None, None)])
+
+
 def test_a_late_event_never_displaces_a_newer_one_on_the_board(inbox, flags):
     inbox.feed(Wallboard, inbox.events, flags)
     inbox.deliver(events=[event(1, "2024-01-14 09:00", "SALE"), event(3, "10:00", None)])
